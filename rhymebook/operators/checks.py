@@ -25,7 +25,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rhymebook.functions import vocabulary as V
-from rhymebook.sources.parse import FIELD_COUNT, parse_headword_lines, parse_small_rhyme_lines
+from rhymebook.sources.parse import (FIELD_COUNT, PARSED_LINES_SQL_CTES, parse_headword_lines,
+                                     parse_small_rhyme_lines)
 
 FINDING_COLUMNS = ["table_name", "source_file", "line_no", "rule", "column_name", "value", "severity"]
 
@@ -204,3 +205,59 @@ def error_lines(report: DataFrame) -> DataFrame:
     return (report.where(F.col("severity") == ERROR)
             .groupBy("table_name", "source_file", "line_no")
             .agg(F.sort_array(F.collect_set("rule")).alias("rules")))
+
+
+# Reference SQL (DuckDB dialect) for the findings report, used to test the checks.
+FINDINGS_SQL_CTES = PARSED_LINES_SQL_CTES + r""",
+findings AS (
+  SELECT 'small_rhymes' AS table_name, source_file, line_no, 'field_count' AS rule, NULL AS column_name,
+         line AS value, 'error' AS severity FROM sr WHERE parse_error IS NOT NULL
+  UNION ALL
+  SELECT 'small_rhymes', source_file, line_no, 'not_null', 'small_rhyme_id', id_text, 'error'
+  FROM sr WHERE parse_error IS NULL AND small_rhyme_id IS NULL
+  UNION ALL
+  SELECT 'small_rhymes', source_file, line_no, 'unique', 'small_rhyme_id', CAST(small_rhyme_id AS VARCHAR), 'error'
+  FROM sr WHERE parse_error IS NULL AND small_rhyme_id IN (
+    SELECT small_rhyme_id FROM sr WHERE parse_error IS NULL AND small_rhyme_id IS NOT NULL
+    GROUP BY small_rhyme_id HAVING count(*) > 1)
+  UNION ALL
+  SELECT 'small_rhymes', source_file, line_no, 'length', c.name, c.value, c.severity
+  FROM sr, (VALUES ('initial', 'error'), ('rhyme', 'error'), ('upper_speller', 'error'),
+                   ('lower_speller', 'error'), ('tone', 'warning')) AS cols(name, severity),
+       LATERAL (SELECT cols.name AS name, cols.severity AS severity,
+                  CASE cols.name WHEN 'initial' THEN initial WHEN 'rhyme' THEN rhyme
+                    WHEN 'upper_speller' THEN upper_speller WHEN 'lower_speller' THEN lower_speller
+                    ELSE tone END AS value) AS c
+  WHERE parse_error IS NULL AND c.value IS NOT NULL AND length(c.value) <> 1
+  UNION ALL
+  SELECT 'small_rhymes', source_file, line_no, 'allowed', 'openness', openness, 'error'
+  FROM sr WHERE parse_error IS NULL AND openness NOT IN ('開', '合')
+  UNION ALL
+  SELECT 'small_rhymes', source_file, line_no, 'allowed', 'chongniu', chongniu, 'error'
+  FROM sr WHERE parse_error IS NULL AND chongniu NOT IN ('A', 'B')
+  UNION ALL
+  SELECT 'small_rhymes', source_file, line_no, 'range', 'division', division_text, 'error'
+  FROM sr WHERE parse_error IS NULL AND NOT (division BETWEEN 1 AND 4)
+  UNION ALL
+  SELECT 'headwords', source_file, line_no, 'field_count', NULL, line, 'error' FROM hw WHERE parse_error IS NOT NULL
+  UNION ALL
+  SELECT 'headwords', source_file, line_no, 'not_null', 'small_rhyme_id', id_text, 'error'
+  FROM hw WHERE parse_error IS NULL AND small_rhyme_id IS NULL
+  UNION ALL
+  SELECT 'headwords', source_file, line_no, 'reference', 'small_rhyme_id', CAST(small_rhyme_id AS VARCHAR), 'warning'
+  FROM hw WHERE parse_error IS NULL AND small_rhyme_id IS NOT NULL AND small_rhyme_id NOT IN (
+    SELECT small_rhyme_id FROM sr WHERE parse_error IS NULL AND small_rhyme_id IS NOT NULL))
+"""
+
+_FINDING_COLUMNS_SQL = "table_name, source_file, line_no, rule, column_name, value, severity"
+
+VALIDATION_REPORT_SQL = f"WITH {FINDINGS_SQL_CTES} SELECT {_FINDING_COLUMNS_SQL} FROM findings"
+CHECK_UNIQUE_IDS_SQL = f"WITH {FINDINGS_SQL_CTES} SELECT {_FINDING_COLUMNS_SQL} FROM findings WHERE rule = 'unique'"
+CHECK_REQUIRED_FIELDS_SQL = (f"WITH {FINDINGS_SQL_CTES} SELECT {_FINDING_COLUMNS_SQL} FROM findings "
+                             "WHERE rule = 'not_null'")
+CHECK_FIELD_LENGTHS_SQL = f"WITH {FINDINGS_SQL_CTES} SELECT {_FINDING_COLUMNS_SQL} FROM findings WHERE rule = 'length'"
+CHECK_ALLOWED_VALUES_SQL = (f"WITH {FINDINGS_SQL_CTES} SELECT {_FINDING_COLUMNS_SQL} FROM findings "
+                            "WHERE rule = 'allowed'")
+CHECK_DIVISION_RANGE_SQL = f"WITH {FINDINGS_SQL_CTES} SELECT {_FINDING_COLUMNS_SQL} FROM findings WHERE rule = 'range'"
+CHECK_ORPHAN_HEADWORDS_SQL = (f"WITH {FINDINGS_SQL_CTES} SELECT {_FINDING_COLUMNS_SQL} FROM findings "
+                              "WHERE rule = 'reference'")

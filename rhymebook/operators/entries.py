@@ -203,3 +203,45 @@ def find_exceptions(small_rhyme: DataFrame, context: str = "韻", attribute: str
     rare = pairs.where(F.col("pair_rows") * one_in <= F.col("context_rows"))
     cond = full[context].eqNullSafe(rare[context]) & full[attribute].eqNullSafe(rare[attribute])
     return full.join(rare, cond, "inner").select(full["*"], rare["pair_rows"], rare["context_rows"])
+
+
+POLYPHONIC_HEADWORDS_SQL = """
+WITH f AS (
+  SELECT h.headword, s.small_rhyme_id,
+    s.initial || coalesce(s.openness, '')
+      || CASE s.division WHEN 1 THEN '一' WHEN 2 THEN '二' WHEN 3 THEN '三' WHEN 4 THEN '四' END
+      || coalesce(s.chongniu, '') || s.rhyme || s.tone AS description
+  FROM headword h JOIN small_rhyme s ON h.small_rhyme_id = s.small_rhyme_id
+  WHERE h.headword <> '')
+SELECT headword, count(DISTINCT small_rhyme_id) AS readings,
+  coalesce(list_sort(list(DISTINCT description) FILTER (WHERE description IS NOT NULL)), []) AS descriptions
+FROM f GROUP BY headword HAVING count(DISTINCT small_rhyme_id) >= 2
+"""
+
+# Unicode White_Space characters, listed as code point ranges.
+_WHITE_SPACE_CLASS = r"[\x{9}-\x{D}\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+HEADWORD_TEXT_ANOMALIES_SQL = f"""
+SELECT headword_id, issue, small_rhyme_id, headword, gloss FROM (
+  SELECT *, 'empty_headword' AS issue FROM headword WHERE headword = ''
+  UNION ALL
+  SELECT *, 'multi_character_headword' FROM headword
+  WHERE length(regexp_replace(headword, '^{_WHITE_SPACE_CLASS}+|{_WHITE_SPACE_CLASS}+$', '', 'g')) >= 2
+  UNION ALL
+  SELECT *, 'padded_headword' FROM headword WHERE regexp_matches(headword, '^{_WHITE_SPACE_CLASS}|{_WHITE_SPACE_CLASS}$')
+  UNION ALL
+  SELECT *, 'padded_gloss' FROM headword WHERE regexp_matches(gloss, '^{_WHITE_SPACE_CLASS}|{_WHITE_SPACE_CLASS}$'))
+"""
+
+INITIAL_DIVISION_TABLE_SQL = """
+SELECT initial AS "母", count(*) FILTER (WHERE division = 1) AS "一", count(*) FILTER (WHERE division = 2) AS "二",
+  count(*) FILTER (WHERE division = 3) AS "三", count(*) FILTER (WHERE division = 4) AS "四"
+FROM small_rhyme GROUP BY initial
+"""
+
+RHYME_OPENNESS_TABLE_SQL = """
+SELECT rhyme AS "韻", CASE division WHEN 1 THEN '一' WHEN 2 THEN '二' WHEN 3 THEN '三' WHEN 4 THEN '四' END AS "等",
+  count(*) FILTER (WHERE openness = '開') AS "開", count(*) FILTER (WHERE openness = '合') AS "合",
+  count(*) FILTER (WHERE openness IS NULL) AS "中立"
+FROM small_rhyme GROUP BY 1, 2
+"""

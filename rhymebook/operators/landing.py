@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from rhymebook.functions.columns import strip_one_cr
 from rhymebook.operators.checks import HEADWORDS, SMALL_RHYMES
-from rhymebook.sources.parse import (HEADWORD_FIELDS, SMALL_RHYME_FIELDS, data_lines, parse_small_rhyme_lines)
+from rhymebook.sources.parse import (HEADWORD_FIELDS, PARSED_LINES_SQL_CTES, SMALL_RHYME_FIELDS, data_lines,
+                                     parse_small_rhyme_lines)
 
 
 def exact_duplicate_lines(rhyme_lines: DataFrame, headword_lines: DataFrame) -> DataFrame:
@@ -59,6 +60,13 @@ def conflicting_rhyme_versions(rhyme_lines: DataFrame) -> DataFrame:
             .where(F.col("versions") >= 2))
 
 
+CONFLICTING_RHYME_VERSIONS_SQL = "WITH " + PARSED_LINES_SQL_CTES + """
+SELECT small_rhyme_id, count(*) AS lines, count(DISTINCT line) AS versions
+FROM sr WHERE parse_error IS NULL AND small_rhyme_id IS NOT NULL
+GROUP BY small_rhyme_id HAVING count(DISTINCT line) >= 2
+"""
+
+
 def file_manifest(rhyme_lines: DataFrame, headword_lines: DataFrame) -> DataFrame:
     """One row per landed file: arrival, line counts, line endings, header and malformed lines.
 

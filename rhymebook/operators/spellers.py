@@ -146,3 +146,42 @@ def learn_rhyme_from_lower_speller(small_rhyme: DataFrame) -> DataFrame:
     return targets.join(model, "lower_speller").select(
         "small_rhyme_id", "rhyme", "lower_speller", F.col("label.r").alias("predicted_rhyme"),
         F.col("label.d").alias("predicted_division"), "support", "training_rows")
+
+
+LEARN_INITIAL_FROM_UPPER_SPELLER_SQL = """
+WITH known AS (SELECT * FROM (VALUES ('幫'),('滂'),('並'),('明'),('端'),('透'),('定'),('泥'),('來'),('知'),('徹'),('澄'),
+  ('孃'),('精'),('清'),('從'),('心'),('邪'),('莊'),('初'),('崇'),('生'),('俟'),('章'),('昌'),('常'),('書'),('船'),('日'),
+  ('見'),('溪'),('羣'),('疑'),('影'),('曉'),('匣'),('云'),('以')) AS k(initial)),
+ordinals AS (SELECT initial, row_number() OVER () AS ordinal FROM known),
+counts AS (
+  SELECT s.upper_speller, s.initial, count(*) AS n FROM small_rhyme s
+  WHERE s.upper_speller IS NOT NULL AND s.initial IN (SELECT initial FROM known) GROUP BY 1, 2),
+ranked AS (
+  SELECT c.*, row_number() OVER (PARTITION BY c.upper_speller ORDER BY c.n DESC, o.ordinal) AS rn,
+    sum(c.n) OVER (PARTITION BY c.upper_speller) AS total
+  FROM counts c JOIN ordinals o ON c.initial = o.initial)
+SELECT s.small_rhyme_id, s.initial, s.upper_speller, r.initial AS predicted_initial, r.n AS support,
+  CAST(r.total AS BIGINT) AS training_rows
+FROM small_rhyme s JOIN ranked r ON s.upper_speller = r.upper_speller AND r.rn = 1
+WHERE s.initial NOT IN (SELECT initial FROM known)
+"""
+
+LEARN_RHYME_FROM_LOWER_SPELLER_SQL = """
+WITH ordered AS (SELECT unnest(['東','冬','鍾','江','支','脂','之','微','魚','虞','模','齊','祭','泰','佳','皆','夬','灰','咍',
+  '廢','眞','臻','文','欣','元','魂','痕','寒','刪','山','仙','先','蕭','宵','肴','豪','歌','麻','陽','唐','庚','耕','清','青',
+  '蒸','登','尤','侯','幽','侵','覃','談','鹽','添','咸','銜','嚴','凡']) AS rhyme),
+ordinals AS (SELECT rhyme, row_number() OVER () AS ordinal FROM ordered),
+known AS (SELECT rhyme FROM ordered UNION ALL SELECT * FROM (VALUES ('諄'), ('桓'), ('戈')) AS t(rhyme)),
+counts AS (
+  SELECT s.lower_speller, s.rhyme, s.division, count(*) AS n FROM small_rhyme s
+  WHERE s.lower_speller IS NOT NULL AND s.rhyme IN (SELECT rhyme FROM known) GROUP BY 1, 2, 3),
+ranked AS (
+  SELECT c.*, row_number() OVER (PARTITION BY c.lower_speller
+      ORDER BY c.n DESC, o.ordinal NULLS LAST, c.rhyme, c.division) AS rn,
+    sum(c.n) OVER (PARTITION BY c.lower_speller) AS total
+  FROM counts c LEFT JOIN ordinals o ON c.rhyme = o.rhyme)
+SELECT s.small_rhyme_id, s.rhyme, s.lower_speller, r.rhyme AS predicted_rhyme, r.division AS predicted_division,
+  r.n AS support, CAST(r.total AS BIGINT) AS training_rows
+FROM small_rhyme s JOIN ranked r ON s.lower_speller = r.lower_speller AND r.rn = 1
+WHERE s.rhyme NOT IN (SELECT rhyme FROM known)
+"""

@@ -264,3 +264,47 @@ def upsert_small_rhymes(spark: SparkSession, rhyme_lines: DataFrame, table_dir:
     merged.sortWithinPartitions("small_rhyme_id").write.mode("errorifexists").parquet(folder)
     write_marker(spark, folder)
     return spark.read.parquet(folder)
+
+
+REGISTER_VIEWS_SQL = """
+SELECT 'small_rhymes' AS name, count(*) AS rows FROM small_rhyme
+UNION ALL SELECT '小韻', count(*) FROM small_rhyme
+UNION ALL SELECT 'headwords', count(*) FROM headword
+UNION ALL SELECT 'headword', count(*) FROM headword
+UNION ALL SELECT 'small_rhymes_full', count(*) FROM small_rhyme
+UNION ALL SELECT '小韻全', count(*) FROM small_rhyme
+UNION ALL SELECT 'headwords_full', count(*) FROM headword h JOIN small_rhyme s ON h.small_rhyme_id = s.small_rhyme_id
+UNION ALL SELECT '字頭全', count(*) FROM headword h JOIN small_rhyme s ON h.small_rhyme_id = s.small_rhyme_id
+"""
+
+EXPORT_VIEWS_SQL = """
+SELECT '小韻全' AS view, count(*) AS rows FROM small_rhyme
+UNION ALL SELECT '字頭全', count(*) FROM headword h JOIN small_rhyme s ON h.small_rhyme_id = s.small_rhyme_id
+"""
+
+BUILD_DATASET_QUARANTINE_SQL = "WITH " + checks.FINDINGS_SQL_CTES + """,
+bad AS (
+  SELECT table_name, source_file, line_no, list_sort(list(DISTINCT rule)) AS rules
+  FROM findings WHERE severity = 'error' GROUP BY table_name, source_file, line_no),
+raw AS (
+  SELECT 'small_rhymes' AS table_name, source_file, line_no, line FROM sr
+  UNION ALL SELECT 'headwords', source_file, line_no, line FROM hw)
+SELECT b.table_name, b.source_file, b.line_no, r.line, b.rules
+FROM bad b JOIN raw r ON b.table_name = r.table_name AND b.source_file = r.source_file AND b.line_no = r.line_no
+"""
+
+# Valid small-rhyme lines: no error finding other than 'unique'.
+LOADABLE_SMALL_RHYMES_SQL_CTES = checks.FINDINGS_SQL_CTES + """,
+row_errors AS (
+  SELECT DISTINCT source_file, line_no FROM findings
+  WHERE table_name = 'small_rhymes' AND severity = 'error' AND rule <> 'unique'),
+loadable AS (SELECT sr.* FROM sr ANTI JOIN row_errors USING (source_file, line_no))
+"""
+
+UPSERT_SMALL_RHYMES_SQL = "WITH " + LOADABLE_SMALL_RHYMES_SQL_CTES + """
+SELECT source_file, line_no, small_rhyme_id, initial, openness, division, chongniu, rhyme, tone, upper_speller,
+       lower_speller
+FROM (SELECT *, row_number() OVER (PARTITION BY small_rhyme_id
+                                   ORDER BY received_at DESC, source_file DESC, line_no DESC) AS rn FROM loadable)
+WHERE rn = 1
+"""

@@ -114,3 +114,57 @@ def read_headwords(lines: DataFrame) -> DataFrame:
     parsed = number_entries(parse_headword_lines(lines))
     return parsed.select("source_file", "line_no", "headword_id", "small_rhyme_id", "headword", "gloss",
                          "parse_error")
+
+
+# Reference SQL (DuckDB dialect) over tables named rhyme_lines and headword_lines,
+# used to test the parsers. The CTEs give parsed small-rhyme and headword lines.
+PARSED_LINES_SQL_CTES = r"""
+sr_lines AS (
+  SELECT source_file, line_no, received_at, regexp_replace(line, '\r$', '') AS line
+  FROM rhyme_lines WHERE line_no >= 2),
+sr_split AS (SELECT *, string_split(line, ',') AS f FROM sr_lines),
+sr AS (
+  SELECT source_file, line_no, received_at, line,
+    CASE WHEN len(f) = 8 AND regexp_matches(f[1], '^\s*[+-]?[0-9]+\s*$') THEN TRY_CAST(trim(f[1]) AS BIGINT) END
+      AS small_rhyme_id,
+    CASE WHEN len(f) = 8 THEN f[2] END AS initial,
+    CASE WHEN len(f) = 8 THEN nullif(f[3], '') END AS openness,
+    CASE WHEN len(f) = 8 THEN CAST(instr('〇一二三四', f[4]) - 1 AS INTEGER) END AS division,
+    CASE WHEN len(f) = 8 THEN nullif(f[5], '') END AS chongniu,
+    CASE WHEN len(f) = 8 THEN f[6] END AS rhyme,
+    CASE WHEN len(f) = 8 THEN f[7] END AS tone,
+    CASE WHEN len(f) = 8 AND f[8] <> '' THEN substr(f[8], 1, 1) END AS upper_speller,
+    CASE WHEN len(f) = 8 AND f[8] <> '' THEN substr(f[8], 2, 1) END AS lower_speller,
+    CASE WHEN len(f) <> 8 THEN 'field_count' END AS parse_error,
+    CASE WHEN len(f) = 8 THEN f[1] END AS id_text,
+    CASE WHEN len(f) = 8 THEN f[4] END AS division_text
+  FROM sr_split),
+hw_lines AS (
+  SELECT source_file, line_no, received_at, regexp_replace(line, '\r$', '') AS line
+  FROM headword_lines WHERE line_no >= 2),
+hw_split AS (SELECT *, string_split(line, ',') AS f FROM hw_lines),
+hw AS (
+  SELECT source_file, line_no, received_at, line,
+    row_number() OVER (ORDER BY source_file, line_no) AS headword_id,
+    CASE WHEN len(f) = 3 AND regexp_matches(f[1], '^\s*[+-]?[0-9]+\s*$') THEN TRY_CAST(trim(f[1]) AS BIGINT) END
+      AS small_rhyme_id,
+    CASE WHEN len(f) = 3 THEN f[2] END AS headword,
+    CASE WHEN len(f) = 3 THEN f[3] END AS gloss,
+    CASE WHEN len(f) <> 3 THEN 'field_count' END AS parse_error,
+    CASE WHEN len(f) = 3 THEN f[1] END AS id_text
+  FROM hw_split)
+"""
+
+READ_SMALL_RHYMES_SQL = "WITH " + PARSED_LINES_SQL_CTES + """
+SELECT source_file, line_no, small_rhyme_id, initial, openness, division, chongniu, rhyme, tone, upper_speller,
+       lower_speller, parse_error FROM sr
+"""
+
+READ_HEADWORDS_SQL = "WITH " + PARSED_LINES_SQL_CTES + """
+SELECT source_file, line_no, headword_id, small_rhyme_id, headword, gloss, parse_error FROM hw
+"""
+
+NUMBER_HEADWORD_LINES_SQL = """
+SELECT source_file, line_no, row_number() OVER (ORDER BY source_file, line_no) AS headword_id
+FROM headword_lines WHERE line_no >= 2
+"""
