@@ -92,8 +92,10 @@ def _headword_row_findings(rules: Iterable[str]) -> list[Column]:
 def _explode_findings(parsed: DataFrame, table_name: str, findings: list[Column]) -> DataFrame:
     if not findings:
         return _empty_findings(parsed)
-    arr = F.filter(F.array(*findings), lambda x: x.isNotNull())
-    return (parsed.select("source_file", "line_no", F.explode(arr).alias("f"))
+    # Explode first and drop the empty slots after: a generator keeps the stage
+    # code-generated, where a lambda filter on the array would not.
+    return (parsed.select("source_file", "line_no", F.explode(F.array(*findings)).alias("f"))
+            .where(F.col("f").isNotNull())
             .select(F.lit(table_name).alias("table_name"), "source_file", "line_no",
                     "f.rule", "f.column_name", "f.value", "f.severity"))
 

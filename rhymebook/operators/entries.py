@@ -152,8 +152,8 @@ def headword_text_anomalies(headword: DataFrame) -> DataFrame:
         F.when(C.has_edge_white_space(h), F.lit("padded_headword")),
         F.when(C.has_edge_white_space(g), F.lit("padded_gloss")),
     )
-    return (headword.select("headword_id", F.explode(F.filter(issues, lambda x: x.isNotNull())).alias("issue"),
-                            "small_rhyme_id", "headword", "gloss"))
+    return (headword.select("headword_id", F.explode(issues).alias("issue"), "small_rhyme_id", "headword", "gloss")
+            .where(F.col("issue").isNotNull()))
 
 
 def approx_top_characters(headword: DataFrame, k: int = 100) -> DataFrame:
