@@ -263,3 +263,59 @@ CHECK_ALLOWED_VALUES_SQL = (f"WITH {FINDINGS_SQL_CTES} SELECT {_FINDING_COLUMNS_
 CHECK_DIVISION_RANGE_SQL = f"WITH {FINDINGS_SQL_CTES} SELECT {_FINDING_COLUMNS_SQL} FROM findings WHERE rule = 'range'"
 CHECK_ORPHAN_HEADWORDS_SQL = (f"WITH {FINDINGS_SQL_CTES} SELECT {_FINDING_COLUMNS_SQL} FROM findings "
                               "WHERE rule = 'reference'")
+
+
+# ---------------------------------------------------------------------------
+# General constraint checks over any table with source_file and line_no
+# columns; each returns findings in the report schema.
+
+def _report(df: DataFrame, table_name: str, rule: str, column_name: str | None, value, severity: str) -> DataFrame:
+    return df.select(F.lit(table_name).alias("table_name"), "source_file", "line_no", F.lit(rule).alias("rule"),
+                     F.lit(column_name).cast("string").alias("column_name"), value.cast("string").alias("value"),
+                     F.lit(severity).alias("severity"))
+
+
+def check_unique(df: DataFrame, key: str, table_name: str, severity: str = ERROR) -> DataFrame:
+    """Every row whose non-null ``key`` occurs on two or more rows (primary key)."""
+    keyed = df.where(F.col(key).isNotNull())
+    repeated = keyed.groupBy(key).count().where(F.col("count") > 1).select(key)
+    return _report(keyed.join(repeated, key, "left_semi"), table_name, UNIQUE, key, F.col(key), severity)
+
+
+def check_not_null(df: DataFrame, columns: list[str], table_name: str, severity: str = ERROR) -> DataFrame:
+    """One finding per (row, column) where a required column is NULL."""
+    out = None
+    for c in columns:
+        part = _report(df.where(F.col(c).isNull()), table_name, NOT_NULL, c, F.lit(None), severity)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def check_length(df: DataFrame, columns: list[str], n: int, table_name: str, severity: str = ERROR) -> DataFrame:
+    """One finding per (row, column) whose non-null text is not ``n`` code points long."""
+    out = None
+    for c in columns:
+        part = _report(df.where(F.col(c).isNotNull() & (F.length(c) != n)), table_name, LENGTH, c, F.col(c), severity)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def check_allowed(df: DataFrame, column: str, values: list[str], table_name: str,
+                  severity: str = ERROR) -> DataFrame:
+    """Rows whose non-null value is outside the allowed set (exact, case-sensitive)."""
+    c = F.col(column)
+    return _report(df.where(c.isNotNull() & ~c.isin(list(values))), table_name, ALLOWED, column, c, severity)
+
+
+def check_range(df: DataFrame, column: str, lo: int, hi: int, table_name: str, severity: str = ERROR) -> DataFrame:
+    """Rows whose value is outside lo..hi inclusive."""
+    c = F.col(column)
+    return _report(df.where(~c.between(lo, hi)), table_name, RANGE, column, c, severity)
+
+
+def check_references(child: DataFrame, parent: DataFrame, key: str, table_name: str,
+                     severity: str = WARNING) -> DataFrame:
+    """Child rows whose non-null ``key`` matches no parent row (foreign key)."""
+    parents = parent.where(F.col(key).isNotNull()).select(key).distinct()
+    orphans = child.where(F.col(key).isNotNull()).join(parents, key, "left_anti")
+    return _report(orphans, table_name, REFERENCE, key, F.col(key), severity)

@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rhymebook.sources.parse import number_entries, read_headwords, read_small_rhymes
+
 
 def read_line_files(spark: SparkSession, path: str) -> DataFrame:
     """Every physical line of the text files under ``path`` with its 1-based line number."""
@@ -35,3 +37,22 @@ def read_line_files(spark: SparkSession, path: str) -> DataFrame:
     numbered = scan.join(splits, ["source_file", "split_start"])
     return numbered.select("source_file", (F.col("_offset") + F.col("_row") - F.col("_first") + 1).alias("line_no"),
                            "line", "received_at")
+
+
+def number_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Data lines of the files under ``path`` with their gapless entry number in file order.
+
+    Returns (source_file, line_no, line, received_at, headword_id): the rank of
+    each data line when all data lines are ordered by file path, then line.
+    """
+    return number_entries(read_line_files(spark, path).where(F.col("line_no") >= 2))
+
+
+def read_small_rhyme_files(spark: SparkSession, path: str) -> DataFrame:
+    """Parse every small-rhyme data line of the files under ``path``."""
+    return read_small_rhymes(read_line_files(spark, path))
+
+
+def read_headword_files(spark: SparkSession, path: str) -> DataFrame:
+    """Parse every headword data line of the files under ``path``, numbering entries in file order."""
+    return read_headwords(read_line_files(spark, path))
