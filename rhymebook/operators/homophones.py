@@ -5,10 +5,13 @@ a small rhyme into all pairs of its characters:
 
 * components link each character to the smallest character of each of its
   small rhymes (a star per small rhyme) and run the iterative components job;
-* homophone counts merge fixed-size cardinality sketches: each small rhyme
-  gets one HyperLogLog sketch of its characters, and each character merges the
-  sketches of its small rhymes. The work is one sketch per (character, small
-  rhyme) membership, whatever the size of the small rhyme.
+* exact homophone counts give every character a dense id and every small
+  rhyme a set of fixed-size (32768-bit) bitmaps of its characters' ids; each
+  character ORs the bitmaps of its small rhymes and counts the bits. The work
+  is one bitmap per (character, small rhyme, id bucket), never one row per
+  pair of characters;
+* estimated homophone counts merge fixed-size cardinality sketches the same
+  way: one HyperLogLog sketch per small rhyme, merged per character.
 """
 
 from __future__ import annotations
@@ -18,6 +21,7 @@ from pyspark.sql import functions as F
 
 from rhymebook.operators.components import connected_components, star_edges, with_component_sizes
 from rhymebook.operators.entries import attested_entries
+from rhymebook.operators.ordering import number_rows
 
 # log2 of the number of HyperLogLog buckets: relative standard error about
 # 1.04 / sqrt(2**14) = 0.8%.
@@ -43,6 +47,31 @@ def homophone_components(headword: DataFrame, small_rhyme: DataFrame) -> DataFra
             .select(F.col("node").alias("headword"), "component", "component_size"))
 
 
+def homophone_pair_counts(headword: DataFrame, small_rhyme: DataFrame) -> DataFrame:
+    """For each character, how many other characters share at least one reading with it.
+
+    Exact: the size of the union of the character sets of its small rhymes,
+    minus the character itself, from OR-ed bitmaps of dense character ids.
+    """
+    members = _memberships(headword, small_rhyme)
+    ids = number_rows(members.select("headword").distinct(), ["headword"], "char_id")
+    keyed = members.join(ids, "headword")
+    bits = (keyed.groupBy("small_rhyme_id", F.bitmap_bucket_number("char_id").alias("bucket"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("char_id")).alias("bits")))
+    per_bucket = (keyed.select("headword", "small_rhyme_id").join(bits, "small_rhyme_id")
+                  .groupBy("headword", "bucket").agg(F.bitmap_count(F.bitmap_or_agg("bits")).alias("n")))
+    return per_bucket.groupBy("headword").agg((F.sum("n") - 1).alias("homophones"))
+
+
+HOMOPHONE_PAIR_COUNTS_SQL = """
+WITH m AS (
+  SELECT DISTINCT h.small_rhyme_id, h.headword FROM headword h JOIN small_rhyme s ON h.small_rhyme_id = s.small_rhyme_id
+  WHERE h.headword <> '')
+SELECT a.headword, count(DISTINCT b.headword) FILTER (WHERE b.headword <> a.headword) AS homophones
+FROM m a JOIN m b ON a.small_rhyme_id = b.small_rhyme_id GROUP BY a.headword
+"""
+
+
 def approx_homophone_counts(headword: DataFrame, small_rhyme: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Estimate for each character how many other characters share a reading with it.
 

@@ -6,9 +6,9 @@ files overtook it and when the first of them arrived.
 
 The line tables are first reduced to one row per file (map-side partial
 aggregation, so a huge file costs one row per task). Counting overtakers is a
-two-dimensional dominance count over those file rows; it runs as one sorted
-sweep with a Fenwick tree per input, in a grouped pandas function that sees
-only (path, arrival) pairs.
+two-dimensional dominance count over those file rows; it runs as a
+vectorised merge count per input, in a grouped pandas function that sees only
+(path, arrival) pairs.
 """
 
 from __future__ import annotations
@@ -39,25 +39,29 @@ def count_overtakers(paths: np.ndarray, arrivals: np.ndarray) -> tuple[np.ndarra
     ``paths`` must be sorted ascending and distinct; ``arrivals`` are integers.
     Returns (counts, earliest) where earliest is the minimum arrival among the
     files after each one (meaningful only where the count is positive).
+
+    Counts come from a bottom-up merge count in whole-array numpy passes: at
+    each level every block of ``width`` files is paired with the next block,
+    and each file of the left block counts the smaller arrivals of the right
+    block with one sorted search over all pairs at once.
     """
     n = len(arrivals)
     counts = np.zeros(n, dtype=np.int64)
-    ranks = np.searchsorted(np.unique(arrivals), arrivals)  # 0-based dense rank of arrival
-    tree = np.zeros(int(ranks.max()) + 2 if n else 1, dtype=np.int64)
-    for i in range(n - 1, -1, -1):
-        # Files after i already in the tree; count those with a smaller arrival rank.
-        j, total = int(ranks[i]), 0
-        while j > 0:
-            total += tree[j]
-            j -= j & -j
-        counts[i] = total
-        j = int(ranks[i]) + 1
-        while j < len(tree):
-            tree[j] += 1
-            j += j & -j
-    suffix_min = np.minimum.accumulate(arrivals[::-1])[::-1]
+    ranks = np.unique(arrivals, return_inverse=True)[1].astype(np.int64)  # dense arrival rank
+    span = int(ranks.max()) + 1 if n else 1
+    index = np.arange(n, dtype=np.int64)
+    width = 1
+    while width < n:
+        pair = index // (2 * width)
+        right = (index // width) % 2 == 1
+        keys = np.sort(pair[right] * span + ranks[right])
+        left_pair = pair[~right]
+        below = np.searchsorted(keys, left_pair * span + ranks[~right], side="left")
+        counts[~right] += below - np.searchsorted(keys, left_pair * span, side="left")
+        width *= 2
     earliest = np.empty(n, dtype=arrivals.dtype)
     if n:
+        suffix_min = np.minimum.accumulate(arrivals[::-1])[::-1]
         earliest[:-1] = suffix_min[1:]
         earliest[-1] = arrivals[-1]
     return counts, earliest

@@ -190,6 +190,10 @@ def homophone_components(spark: SparkSession, root: str) -> DataFrame:
     return homophones.homophone_components(*_stored(spark, root))
 
 
+def homophone_pair_counts(spark: SparkSession, root: str) -> DataFrame:
+    return homophones.homophone_pair_counts(*_stored(spark, root))
+
+
 def approx_homophone_counts(spark: SparkSession, root: str) -> DataFrame:
     return homophones.approx_homophone_counts(*_stored(spark, root))
 
