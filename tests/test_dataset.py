@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import lines_df
+from linetables import lines_df
 from rhymebook.plans import dataset
 
 CLEAN_RHYMES = ["小韻號,母,呼,等,重紐,韻,聲,反切", "1,端,,一,,東,平,德紅", "2,見,開,三,B,支,平,居宜"]

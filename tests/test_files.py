@@ -42,7 +42,7 @@ def test_files_feed_the_parsers(spark, scratch):
 
 
 def test_general_checks_find_each_rule(spark):
-    from conftest import lines_df
+    from linetables import lines_df
     from rhymebook.operators import checks
     from rhymebook.sources.parse import parse_small_rhyme_lines
 

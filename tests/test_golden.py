@@ -5,7 +5,7 @@ All rows here are made up for the test; they are not dictionary data.
 
 from pyspark.sql import functions as F
 
-from conftest import lines_df
+from linetables import lines_df
 from rhymebook.operators import checks
 from rhymebook.operators.views import HEADWORDS_FULL_COLUMNS, SMALL_RHYMES_FULL_COLUMNS, headwords_full, \
     small_rhymes_full

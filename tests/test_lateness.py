@@ -3,7 +3,7 @@ from datetime import datetime, timedelta
 
 import numpy as np
 
-from conftest import lines_df
+from linetables import lines_df
 from rhymebook.operators.lateness import count_overtakers, late_file_report
 
 

@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from conftest import lines_df
+from linetables import lines_df
 from rhymebook.operators.ordering import number_rows
 from rhymebook.sources.parse import number_headword_lines
 

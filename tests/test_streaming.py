@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import lines_df
+from linetables import lines_df
 from rhymebook.streaming import ingest
 
 
