@@ -44,15 +44,12 @@ REFERENCE = "reference"
 
 ROW_RULES = (FIELD_COUNT, NOT_NULL, LENGTH, ALLOWED, RANGE)
 
-_FINDING = "struct<rule:string,column_name:string,value:string,severity:string>"
-
-
 def _finding(cond: Column, rule: str, column_name: str | None, value: Column, severity: str) -> Column:
     return F.when(cond, F.struct(F.lit(rule).alias("rule"), F.lit(column_name).cast("string").alias("column_name"),
                                  value.cast("string").alias("value"), F.lit(severity).alias("severity")))
 
 
-def _small_rhyme_row_findings(rules: Iterable[str]) -> list[Column]:
+def small_rhyme_finding_columns(rules: Iterable[str]) -> list[Column]:
     rules = set(rules)
     parsed = F.col("parse_error").isNull()
     out: list[Column] = []
@@ -108,7 +105,7 @@ def _empty_findings(df: DataFrame) -> DataFrame:
 
 def small_rhyme_row_findings(parsed_rhymes: DataFrame, rules: Iterable[str] = ROW_RULES) -> DataFrame:
     """Row-level findings of parsed small-rhyme lines, for the given rules."""
-    return _explode_findings(parsed_rhymes, SMALL_RHYMES, _small_rhyme_row_findings(rules))
+    return _explode_findings(parsed_rhymes, SMALL_RHYMES, small_rhyme_finding_columns(rules))
 
 
 def headword_row_findings(parsed_headwords: DataFrame, rules: Iterable[str] = ROW_RULES) -> DataFrame:

@@ -20,8 +20,7 @@ from pyspark.sql import functions as F
 
 from rhymebook.operators.checks import HEADWORDS, SMALL_RHYMES
 
-_RESULT = ("table_name string, source_file string, received_at timestamp, overtaken_by bigint, "
-           "first_overtaker_at timestamp")
+_RESULT = "table_name string, source_file string, arrival_us bigint, overtaken_by bigint, first_overtaker_us bigint"
 
 
 def landed_files(rhyme_lines: DataFrame, headword_lines: DataFrame) -> DataFrame:
@@ -69,17 +68,23 @@ def count_overtakers(paths: np.ndarray, arrivals: np.ndarray) -> tuple[np.ndarra
 
 def _late_files_of_input(pdf: pd.DataFrame) -> pd.DataFrame:
     pdf = pdf.sort_values("source_file", kind="stable").reset_index(drop=True)
-    arrivals = pdf["received_at"].astype("int64").to_numpy()
-    counts, earliest = count_overtakers(pdf["source_file"].to_numpy(), arrivals)
-    out = pdf.assign(overtaken_by=counts, first_overtaker_at=pd.to_datetime(earliest))
-    return out[out["overtaken_by"] > 0][["table_name", "source_file", "received_at", "overtaken_by",
-                                         "first_overtaker_at"]]
+    counts, earliest = count_overtakers(pdf["source_file"].to_numpy(), pdf["arrival_us"].to_numpy(dtype=np.int64))
+    out = pdf.assign(overtaken_by=counts, first_overtaker_us=earliest)
+    return out[out["overtaken_by"] > 0][["table_name", "source_file", "arrival_us", "overtaken_by",
+                                         "first_overtaker_us"]]
 
 
 def late_file_report(rhyme_lines: DataFrame, headword_lines: DataFrame) -> DataFrame:
-    """Late files of each input with overtaken_by and first_overtaker_at."""
-    return landed_files(rhyme_lines, headword_lines).groupBy("table_name").applyInPandas(
-        _late_files_of_input, _RESULT)
+    """Late files of each input with overtaken_by and first_overtaker_at.
+
+    Arrivals cross into pandas as epoch microseconds, so the order does not
+    depend on the session time zone.
+    """
+    files = landed_files(rhyme_lines, headword_lines).select(
+        "table_name", "source_file", F.unix_micros("received_at").alias("arrival_us"))
+    late = files.groupBy("table_name").applyInPandas(_late_files_of_input, _RESULT)
+    return late.select("table_name", "source_file", F.timestamp_micros("arrival_us").alias("received_at"),
+                       "overtaken_by", F.timestamp_micros("first_overtaker_us").alias("first_overtaker_at"))
 
 
 LATE_FILE_REPORT_SQL = """

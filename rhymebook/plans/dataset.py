@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rhymebook.operators import checks
 from rhymebook.operators.views import headwords_full, small_rhymes_full
 from rhymebook.plans.workspace import reliable_checkpoint
-from rhymebook.sources.parse import (HEADWORD_COLUMNS, SMALL_RHYME_COLUMNS, data_lines, number_entries,
+from rhymebook.sources.parse import (SMALL_RHYME_COLUMNS, data_lines, number_entries,
                                      parse_headword_lines, parse_small_rhyme_lines)
 
 COMPLETE_MARKER = "_COMPLETE"

@@ -75,7 +75,7 @@ def _first_valid_line_wins(key: tuple, batches: Iterator[pd.DataFrame], state: G
         pdf["status"] = INVALID
         pdf["reason"] = pdf["errors"].map(lambda rules: ",".join(rules))
     else:
-        pdf = pdf.sort_values(["received_at", "source_file", "line_no"], kind="stable").reset_index(drop=True)
+        pdf = pdf.sort_values(["arrival_us", "source_file", "line_no"], kind="stable").reset_index(drop=True)
         pdf["status"] = DUPLICATE
         pdf["reason"] = DUPLICATE
         if not state.exists:
@@ -97,10 +97,10 @@ def ingest_small_rhymes(lines: DataFrame, table_dir: str, quarantine_dir: str, c
     Invalid lines are keyed by their own position and never touch the state.
     """
     parsed = parse_small_rhyme_lines(lines)
-    flagged = _error_rules(parsed, checks._small_rhyme_row_findings(checks.ROW_RULES))
+    flagged = _error_rules(parsed, checks.small_rhyme_finding_columns(checks.ROW_RULES))
     key = F.when(F.size("errors") == 0, F.concat(F.lit("id:"), F.col("small_rhyme_id").cast("string"))).otherwise(
         F.concat_ws("\u0000", F.lit("line:"), F.col("source_file"), F.col("line_no").cast("string")))
-    routed = (flagged.withColumn("_key", key)
+    routed = (flagged.withColumn("_key", key).withColumn("arrival_us", F.unix_micros("received_at"))
               .groupBy("_key")
               .applyInPandasWithState(_first_valid_line_wins, _ROUTED_SCHEMA, "loaded boolean", "append",
                                       GroupStateTimeout.NoTimeout))

@@ -31,6 +31,7 @@ def test_headword_numbering_matches_sorted_order(spark, data_dir):
 
 
 def test_binary_path_order(spark):
+    # File names and lines are made up for the test.
     # Upper-case sorts before lower-case, and a longer path after its prefix.
     files = {"b.csv": ["h", "1,甲,"], "B.csv": ["h", "1,乙,"], "b.csv2": ["h", "1,丙,"]}
     got = number_headword_lines(lines_df(spark, files)).orderBy("headword_id").select("source_file").collect()

@@ -2,7 +2,6 @@
 
 import os
 
-from pyspark.sql import functions as F
 
 from linetables import lines_df
 from rhymebook.streaming import ingest
