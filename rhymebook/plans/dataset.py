@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from rhymebook.operators import checks
 from rhymebook.operators.views import headwords_full, small_rhymes_full
 from rhymebook.plans.workspace import reliable_checkpoint
+from rhymebook.sources.files import read_line_files
 from rhymebook.sources.parse import (SMALL_RHYME_COLUMNS, data_lines, number_entries,
                                      parse_headword_lines, parse_small_rhyme_lines)
 
@@ -95,6 +96,11 @@ def build_dataset(spark: SparkSession, rhyme_lines: DataFrame, headword_lines: D
     return report
 
 
+def build_dataset_from_files(spark: SparkSession, rhyme_path: str, headword_path: str, target: str) -> DataFrame:
+    """The whole build from raw comma-separated files: see :func:`build_dataset`."""
+    return build_dataset(spark, read_line_files(spark, rhyme_path), read_line_files(spark, headword_path), target)
+
+
 def build_dataset_quarantine(spark: SparkSession, rhyme_lines: DataFrame, headword_lines: DataFrame,
                              target: str) -> DataFrame:
     """Build from the valid lines and set every line with an error aside with its reasons.

@@ -82,3 +82,14 @@ def test_upsert_latest_line_wins_and_is_idempotent(spark, scratch):
     again = dataset.upsert_small_rhymes(spark, second, table)
     assert sorted(map(tuple, again.drop("received_at").collect())) == sorted(map(tuple, once.drop("received_at")
                                                                                  .collect()))
+
+
+def test_build_from_files(spark, scratch):
+    for name, lines in (("r.csv", CLEAN_RHYMES), ("h.csv", CLEAN_HEADWORDS)):
+        with open(os.path.join(scratch, name), "w", encoding="utf-8") as f:
+            f.write("\n".join(lines) + "\n")
+    target = os.path.join(scratch, "ds")
+    report = dataset.build_dataset_from_files(spark, os.path.join(scratch, "r.csv"), os.path.join(scratch, "h.csv"),
+                                              target)
+    assert [r["rule"] for r in report.collect()] == ["reference"]
+    assert spark.read.parquet(f"{target}/headword").count() == 3
