@@ -185,3 +185,58 @@ SELECT s.small_rhyme_id, s.rhyme, s.lower_speller, r.rhyme AS predicted_rhyme, r
 FROM small_rhyme s JOIN ranked r ON s.lower_speller = r.lower_speller AND r.rn = 1
 WHERE s.rhyme NOT IN (SELECT rhyme FROM known)
 """
+
+
+def fanqie_consistency(headword: DataFrame, small_rhyme: DataFrame) -> DataFrame:
+    """Check each small rhyme's fanqie against the spellers' own readings.
+
+    A regular fanqie has an upper speller read with the same initial and a
+    lower speller read with the same rhyme and division. Per small rhyme with
+    a fanqie: upper_readings / lower_readings, the readings (small rhymes) the
+    speller is entered under, and upper_agrees / lower_agrees, whether any of
+    them matches; NULL agreement when the speller has no reading. Readings are
+    reduced to distinct (speller, value) pairs before the equi-joins, so no
+    small rhyme is paired with every reading of its spellers.
+    """
+    readings = attested_entries(headword, small_rhyme).select("headword", "small_rhyme_id").distinct()
+    read_as = readings.join(small_rhyme.select("small_rhyme_id", "initial", "rhyme", "division"), "small_rhyme_id")
+    counts = readings.groupBy(F.col("headword").alias("speller")).agg(F.count(F.lit(1)).alias("n"))
+    initials = read_as.select(F.col("headword").alias("upper_speller"), F.col("initial")).distinct()
+    finals = read_as.select(F.col("headword").alias("lower_speller"), "rhyme", "division").distinct()
+
+    spelled = small_rhyme.where(F.col("upper_speller").isNotNull()).select(
+        "small_rhyme_id", "initial", "rhyme", "division", "upper_speller", "lower_speller")
+    upper_n = counts.select(F.col("speller").alias("upper_speller"), F.col("n").alias("upper_readings"))
+    lower_n = counts.select(F.col("speller").alias("lower_speller"), F.col("n").alias("lower_readings"))
+    upper_hit = initials.withColumn("upper_hit", F.lit(True))
+    lower_hit = finals.withColumn("lower_hit", F.lit(True))
+    joined = (spelled.join(upper_n, "upper_speller", "left").join(lower_n, "lower_speller", "left")
+              .join(upper_hit, ["upper_speller", "initial"], "left")
+              .join(lower_hit, ["lower_speller", "rhyme", "division"], "left"))
+
+    def agrees(hit: str, n: str):
+        return F.when(F.col(n).isNotNull(), F.coalesce(F.col(hit), F.lit(False)))
+
+    return joined.select(
+        "small_rhyme_id", "upper_speller", F.coalesce("upper_readings", F.lit(0)).alias("upper_readings"),
+        agrees("upper_hit", "upper_readings").alias("upper_agrees"),
+        "lower_speller", F.coalesce("lower_readings", F.lit(0)).alias("lower_readings"),
+        agrees("lower_hit", "lower_readings").alias("lower_agrees"))
+
+
+FANQIE_CONSISTENCY_SQL = """
+WITH readings AS (
+  SELECT DISTINCT h.headword, s.small_rhyme_id, s.initial, s.rhyme, s.division
+  FROM headword h JOIN small_rhyme s ON h.small_rhyme_id = s.small_rhyme_id)
+SELECT s.small_rhyme_id, s.upper_speller,
+  (SELECT count(*) FROM readings r WHERE r.headword = s.upper_speller) AS upper_readings,
+  CASE WHEN EXISTS (SELECT 1 FROM readings r WHERE r.headword = s.upper_speller)
+       THEN EXISTS (SELECT 1 FROM readings r WHERE r.headword = s.upper_speller AND r.initial = s.initial) END
+    AS upper_agrees,
+  s.lower_speller,
+  (SELECT count(*) FROM readings r WHERE r.headword = s.lower_speller) AS lower_readings,
+  CASE WHEN EXISTS (SELECT 1 FROM readings r WHERE r.headword = s.lower_speller)
+       THEN EXISTS (SELECT 1 FROM readings r WHERE r.headword = s.lower_speller AND r.rhyme = s.rhyme
+                    AND r.division = s.division) END AS lower_agrees
+FROM small_rhyme s WHERE s.upper_speller IS NOT NULL
+"""

@@ -178,6 +178,10 @@ def speller_class_initial_agreement(spark: SparkSession, root: str) -> DataFrame
     return spellers.speller_class_initial_agreement(*_stored(spark, root))
 
 
+def fanqie_consistency(spark: SparkSession, root: str) -> DataFrame:
+    return spellers.fanqie_consistency(*_stored(spark, root))
+
+
 def learn_initial_from_upper_speller(spark: SparkSession, root: str) -> DataFrame:
     return spellers.learn_initial_from_upper_speller(load(spark, root, SMALL_RHYME))
 
