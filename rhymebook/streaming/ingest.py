@@ -214,31 +214,34 @@ def validation_counts(rhyme_lines: DataFrame, headword_lines: DataFrame, output_
     """Keep running finding counts per (table_name, source_file, rule, severity).
 
     A streaming aggregation keeps, per file, the row-level finding counts and
-    the number of lines carrying each id; its state is checkpointed. Each
-    micro-batch derives the cross-file rules ('unique', 'reference') from that
-    state and writes a complete snapshot to ``output_dir/batch=n``; the newest
-    snapshot is the current answer, whatever the arrival order of files.
+    the number of lines carrying each id; its state is checkpointed. In update
+    mode each micro-batch writes only the state rows it changed, tagged with
+    the batch id, to ``output_dir/batch=n``; :func:`current_validation_counts`
+    takes the latest row per key and derives the cross-file rules ('unique',
+    'reference') from it, whatever the arrival order of files.
     """
     events = _validation_events(rhyme_lines, headword_lines)
-    state = events.groupBy("kind", "table_name", "source_file", "rule", "severity", "small_rhyme_id").agg(
-        F.count(F.lit(1)).alias("n"))
+    state = events.groupBy(*_STATE_KEY).agg(F.count(F.lit(1)).alias("n"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(counts_from_state(batch), output_dir, batch_id)
+        _write_batch(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), output_dir, batch_id)
 
-    return _start(state, sink, checkpoint, available_now, output_mode="complete")
+    return _start(state, sink, checkpoint, available_now, output_mode="update")
 
 
-VALIDATION_COUNTS_SCHEMA = "table_name string, source_file string, rule string, severity string, findings bigint"
+_STATE_KEY = ["kind", "table_name", "source_file", "rule", "severity", "small_rhyme_id"]
+_STATE_SCHEMA = ("kind string, table_name string, source_file string, rule string, severity string, "
+                 "small_rhyme_id bigint, n bigint, batch_id bigint")
+
 
+def current_validation_counts(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Findings per (table_name, source_file, rule, severity) after the batches written so far."""
+    changes = read_batches(spark, output_dir, _STATE_SCHEMA)
+    latest = changes.groupBy(*_STATE_KEY).agg(F.max_by("n", "batch_id").alias("n"))
+    return counts_from_state(latest)
 
-def latest_snapshot(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    """The newest complete snapshot written by a snapshot sink."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    names = sorted(s.getPath().getName() for s in fs.listStatus(path) if s.getPath().getName().startswith("batch="))
-    return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/{names[-1]}")
+
+VALIDATION_COUNTS_SCHEMA = "table_name string, source_file string, rule string, severity string, findings bigint"
 
 
 # ---------------------------------------------------------------------------

@@ -60,7 +60,7 @@ def test_headword_stream_and_validation_counts(spark, scratch):
     ingest.validation_counts(ingest.read_landed_lines(spark, landing_r, 1),
                              ingest.read_landed_lines(spark, landing_h, 1), f"{out}/counts",
                              f"{out}/countsc").awaitTermination()
-    counts = ingest.latest_snapshot(spark, f"{out}/counts", ingest.VALIDATION_COUNTS_SCHEMA)
+    counts = ingest.current_validation_counts(spark, f"{out}/counts")
     got = {(r[0], r[1], r[2]): r[4] for r in counts.collect()}
     assert got[("small_rhymes", "f1", "unique")] == 2
     assert got[("small_rhymes", "f2", "unique")] == 3
