@@ -11,6 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -30,9 +31,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the checkpoint folder and cut its lineage."""
+    """Materialise ``df`` in the checkpoint folder and cut its lineage.
+
+    The rows are cached (memory, spilling to disk) while the checkpoint is
+    written, so writing them does not compute them a second time; the cache
+    is dropped as soon as the checkpoint exists.
+    """
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
 
 
 def new_output_dir(spark: SparkSession, label: str) -> str:
