@@ -44,12 +44,14 @@ REFERENCE = "reference"
 
 ROW_RULES = (FIELD_COUNT, NOT_NULL, LENGTH, ALLOWED, RANGE)
 
+
 def _finding(cond: Column, rule: str, column_name: str | None, value: Column, severity: str) -> Column:
     return F.when(cond, F.struct(F.lit(rule).alias("rule"), F.lit(column_name).cast("string").alias("column_name"),
                                  value.cast("string").alias("value"), F.lit(severity).alias("severity")))
 
 
 def small_rhyme_finding_columns(rules: Iterable[str]) -> list[Column]:
+    """One struct column per row-level check of a parsed small-rhyme line; NULL where the line passes."""
     rules = set(rules)
     parsed = F.col("parse_error").isNull()
     out: list[Column] = []
@@ -74,7 +76,8 @@ def small_rhyme_finding_columns(rules: Iterable[str]) -> list[Column]:
     return out
 
 
-def _headword_row_findings(rules: Iterable[str]) -> list[Column]:
+def headword_finding_columns(rules: Iterable[str]) -> list[Column]:
+    """One struct column per row-level check of a parsed headword line; NULL where the line passes."""
     rules = set(rules)
     parsed = F.col("parse_error").isNull()
     out: list[Column] = []
@@ -110,7 +113,7 @@ def small_rhyme_row_findings(parsed_rhymes: DataFrame, rules: Iterable[str] = RO
 
 def headword_row_findings(parsed_headwords: DataFrame, rules: Iterable[str] = ROW_RULES) -> DataFrame:
     """Row-level findings of parsed headword lines, for the given rules."""
-    return _explode_findings(parsed_headwords, HEADWORDS, _headword_row_findings(rules))
+    return _explode_findings(parsed_headwords, HEADWORDS, headword_finding_columns(rules))
 
 
 def unique_findings(parsed_rhymes: DataFrame) -> DataFrame:
