@@ -260,10 +260,18 @@ def orphan_alerts(headword_lines: DataFrame, small_rhyme_table_dir: str, alerts_
         F.col("parse_error").isNull() & F.col("small_rhyme_id").isNotNull())
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        loaded = read_batches(spark, small_rhyme_table_dir, SMALL_RHYME_TABLE_SCHEMA).select("small_rhyme_id")
-        alerts = batch.join(loaded, "small_rhyme_id", "left_anti").select(
-            "source_file", "line_no", "small_rhyme_id", "headword", "received_at")
-        _write_batch(alerts, alerts_dir, batch_id)
+        batch.persist()
+        try:
+            # Look up only this batch's ids among the loaded ones: the batch side is
+            # the small one, so the loaded table is scanned but not shuffled.
+            wanted = batch.select("small_rhyme_id").distinct()
+            loaded = (read_batches(spark, small_rhyme_table_dir, SMALL_RHYME_TABLE_SCHEMA)
+                      .select("small_rhyme_id").join(wanted, "small_rhyme_id", "left_semi").distinct())
+            alerts = batch.join(loaded, "small_rhyme_id", "left_anti").select(
+                "source_file", "line_no", "small_rhyme_id", "headword", "received_at")
+            _write_batch(alerts, alerts_dir, batch_id)
+        finally:
+            batch.unpersist()
 
     return _start(parsed, sink, checkpoint, available_now)
 
