@@ -16,9 +16,15 @@ from rhymebook.operators.ordering import number_rows
 from rhymebook.operators.views import headwords_full, small_rhymes_full
 
 
-def attested_entries(headword: DataFrame, small_rhyme: DataFrame) -> DataFrame:
-    """Entries whose small rhyme exists: the rows of 字頭全, with the stored column names."""
-    return headword.join(small_rhyme.select("small_rhyme_id"), "small_rhyme_id", "left_semi")
+def attested_readings(headword: DataFrame, small_rhyme: DataFrame) -> DataFrame:
+    """Distinct (small_rhyme_id, headword) of 字頭全: each character's readings.
+
+    Repeated entries are dropped before the join (map-side partial
+    aggregation), so the join sees one row per reading; joining the distinct
+    ids keeps the reduction in front of the join.
+    """
+    pairs = headword.select("small_rhyme_id", "headword").distinct()
+    return pairs.join(small_rhyme.select("small_rhyme_id").distinct(), "small_rhyme_id")
 
 
 def duplicate_headword_entries(headword: DataFrame) -> DataFrame:
@@ -87,8 +93,7 @@ def top_polyphonic_characters(headword: DataFrame, small_rhyme: DataFrame, k: in
     Ties are broken by the character in code-point order. The top-k is taken
     per partition and merged, so only k rows per task reach one place.
     """
-    readings = (attested_entries(headword, small_rhyme).where(F.col("headword") != "")
-                .select("headword", "small_rhyme_id").distinct()
+    readings = (attested_readings(headword.where(F.col("headword") != ""), small_rhyme)
                 .groupBy("headword").agg(F.count(F.lit(1)).alias("readings")))
     top = readings.orderBy(F.col("readings").desc(), F.col("headword").asc()).limit(k)
     rank = F.row_number().over(Window.orderBy(F.col("readings").desc(), F.col("headword").asc()))
@@ -107,8 +112,9 @@ FROM r ORDER BY readings DESC, headword LIMIT 100
 
 def polyphonic_headwords(headword: DataFrame, small_rhyme: DataFrame) -> DataFrame:
     """Characters read in more than one small rhyme, with all their position descriptions."""
-    full = headwords_full(headword, small_rhyme).where(F.col("字頭") != "")
-    readings = full.select(F.col("字頭").alias("headword"), "小韻號", "音韻描述").distinct()
+    pairs = headword.where(F.col("headword") != "").select("small_rhyme_id", "headword").distinct()
+    described = small_rhymes_full(small_rhyme).select(F.col("小韻號").alias("small_rhyme_id"), "音韻描述").distinct()
+    readings = pairs.join(described, "small_rhyme_id")
     return (readings.groupBy("headword")
             .agg(F.count(F.lit(1)).alias("readings"), F.sort_array(F.collect_set("音韻描述")).alias("descriptions"))
             .where(F.col("readings") >= 2))

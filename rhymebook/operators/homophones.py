@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rhymebook.operators.components import connected_components, star_edges, with_component_sizes
-from rhymebook.operators.entries import attested_entries
+from rhymebook.operators.entries import attested_readings
 from rhymebook.operators.ordering import number_rows
 
 # log2 of the number of HyperLogLog buckets: relative standard error about
@@ -30,8 +30,7 @@ SKETCH_LG_K = 14
 
 def _memberships(headword: DataFrame, small_rhyme: DataFrame) -> DataFrame:
     """Distinct (small_rhyme_id, headword) of 字頭全, non-empty headwords only."""
-    return (attested_entries(headword, small_rhyme).where(F.col("headword") != "")
-            .select("small_rhyme_id", "headword").distinct())
+    return attested_readings(headword.where(F.col("headword") != ""), small_rhyme)
 
 
 def homophone_components(headword: DataFrame, small_rhyme: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rhymebook.functions import vocabulary as V
 from rhymebook.functions.columns import initial_ordinal, rhyme_ordinal
 from rhymebook.operators.components import connected_components, with_component_sizes
-from rhymebook.operators.entries import attested_entries
+from rhymebook.operators.entries import attested_readings
 
 ROLES = ("upper_speller", "lower_speller")
 
@@ -48,7 +48,7 @@ GROUP BY role, speller
 
 def unattested_spellers(headword: DataFrame, small_rhyme: DataFrame) -> DataFrame:
     """Spellers that are not themselves entered (with a reading) in the dictionary."""
-    attested = attested_entries(headword, small_rhyme).select(F.col("headword").alias("speller")).distinct()
+    attested = attested_readings(headword, small_rhyme).select(F.col("headword").alias("speller")).distinct()
     usage = _speller_uses(small_rhyme).groupBy("role", "speller").agg(F.count(F.lit(1)).alias("small_rhymes"))
     return usage.join(attested, "speller", "left_anti").select("role", "speller", "small_rhymes")
 
@@ -198,7 +198,7 @@ def fanqie_consistency(headword: DataFrame, small_rhyme: DataFrame) -> DataFrame
     reduced to distinct (speller, value) pairs before the equi-joins, so no
     small rhyme is paired with every reading of its spellers.
     """
-    readings = attested_entries(headword, small_rhyme).select("headword", "small_rhyme_id").distinct()
+    readings = attested_readings(headword, small_rhyme)
     read_as = readings.join(small_rhyme.select("small_rhyme_id", "initial", "rhyme", "division"), "small_rhyme_id")
     counts = readings.groupBy(F.col("headword").alias("speller")).agg(F.count(F.lit(1)).alias("n"))
     initials = read_as.select(F.col("headword").alias("upper_speller"), F.col("initial")).distinct()

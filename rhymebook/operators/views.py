@@ -77,11 +77,13 @@ def entries_by_rhyme_group_and_voicing(headword: DataFrame, small_rhyme: DataFra
     """How many dictionary entries there are for each rhyme group and voicing class.
 
     NULL groups (unknown rhymes or initials) are kept as their own rows.
-    Counting happens before the shuffle (partial aggregation), so a hot small
-    rhyme adds nothing to the exchange.
+    Entries are counted per small rhyme before the join, so the join sees one
+    row per small rhyme however many entries the busiest one holds.
     """
-    return (headwords_full(headword, small_rhyme)
-            .groupBy("攝", "清濁").agg(F.count(F.lit(1)).alias("entries")))
+    per_rhyme = headword.groupBy(F.col("small_rhyme_id").alias("小韻號")).agg(F.count(F.lit(1)).alias("n"))
+    classes = small_rhymes_full(small_rhyme).select("小韻號", "攝", "清濁")
+    return (per_rhyme.join(classes, "小韻號")
+            .groupBy("攝", "清濁").agg(F.sum("n").alias("entries")))
 
 
 ENTRIES_BY_RHYME_GROUP_AND_VOICING_SQL = """
