@@ -77,8 +77,8 @@ def speller_classes(headword: DataFrame, small_rhyme: DataFrame, role: str) -> D
         raise ValueError(f"role must be one of {ROLES}")
     nodes = small_rhyme.where(F.col(role).isNotNull()).select(F.col(role).alias("node")).distinct()
     spelled_by = small_rhyme.where(F.col(role).isNotNull()).select("small_rhyme_id", F.col(role).alias("dst"))
-    links = (headword.select("small_rhyme_id", F.col("headword").alias("src"))
-             .join(spelled_by, "small_rhyme_id").select("src", "dst").distinct())
+    entered = headword.select("small_rhyme_id", F.col("headword").alias("src")).distinct()
+    links = entered.join(spelled_by, "small_rhyme_id").select("src", "dst").distinct()
     labels = connected_components(nodes, links)
     return (with_component_sizes(labels, "class_size")
             .select(F.col("node").alias("speller"), F.col("component").alias("class"), "class_size"))
