@@ -10,8 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rhymebook.operators import checks, entries, homophones, landing, spellers, views
-from rhymebook.operators.lateness import late_file_report
+from rhymebook.operators import checks, entries, homophones, landing, lateness, spellers, views
 from rhymebook.plans import dataset
 from rhymebook.plans.workspace import new_output_dir
 from rhymebook.sources import parse
@@ -216,5 +215,5 @@ def file_manifest(spark: SparkSession, root: str) -> DataFrame:
     return landing.file_manifest(*_landed(spark, root))
 
 
-def late_files(spark: SparkSession, root: str) -> DataFrame:
-    return late_file_report(*_landed(spark, root))
+def late_file_report(spark: SparkSession, root: str) -> DataFrame:
+    return lateness.late_file_report(*_landed(spark, root))
