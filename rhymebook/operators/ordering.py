@@ -22,6 +22,24 @@ from rhymebook.plans.workspace import reliable_checkpoint
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
+# Input bytes (as the optimizer estimates them from file sizes) per range partition.
+BYTES_PER_RANGE_PARTITION = 64 * 1024 * 1024
+
+
+def range_partitions(df: DataFrame) -> int:
+    """Range partitions for sorting ``df``: enough for about 64 MB of input each.
+
+    The session's shuffle partition count is the floor; the optimizer's size
+    estimate (the one ``explain("cost")`` prints) raises it for large inputs,
+    so that one sorted partition stays well within a task's memory.
+    """
+    floor = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    try:
+        estimate = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return floor
+    return max(floor, -(-estimate // BYTES_PER_RANGE_PARTITION))
+
 
 def number_rows(df: DataFrame, order_by: Sequence[Column | str], name: str,
                 partitions: int | None = None) -> DataFrame:
@@ -31,8 +49,7 @@ def number_rows(df: DataFrame, order_by: Sequence[Column | str], name: str,
     get distinct numbers in an unspecified order, so give a total order when the
     numbers must be reproducible.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or range_partitions(df)
     keys = [F.col(c) if isinstance(c, str) else c for c in order_by]
     local = (df.repartitionByRange(n, *keys)
              .sortWithinPartitions(*keys)
