@@ -24,6 +24,8 @@ _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33
 
 # Input bytes (as the optimizer estimates them from file sizes) per range partition.
 BYTES_PER_RANGE_PARTITION = 64 * 1024 * 1024
+MAX_RANGE_PARTITIONS = 200_000
+UNKNOWN_SIZE = 1 << 62
 
 
 def range_partitions(df: DataFrame) -> int:
@@ -38,7 +40,9 @@ def range_partitions(df: DataFrame) -> int:
         estimate = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     except Exception:
         return floor
-    return max(floor, -(-estimate // BYTES_PER_RANGE_PARTITION))
+    if estimate >= UNKNOWN_SIZE:  # no statistics: the optimizer reports its maximum
+        return floor
+    return min(MAX_RANGE_PARTITIONS, max(floor, -(-estimate // BYTES_PER_RANGE_PARTITION)))
 
 
 def number_rows(df: DataFrame, order_by: Sequence[Column | str], name: str,
