@@ -44,6 +44,17 @@ def test_components_on_random_graphs(spark):
         assert {r["node"]: r["component"] for r in got} == union_find(nodes, edges)
 
 
+def test_components_on_a_long_chain_with_shuffled_labels(spark):
+    rng = random.Random(9)
+    nodes = [f"c{i:04d}" for i in range(400)]
+    order = nodes[:]
+    rng.shuffle(order)
+    edges = list(zip(order, order[1:]))
+    got = connected_components(spark.createDataFrame([(n,) for n in nodes], "node string"),
+                               spark.createDataFrame(edges, "src string, dst string")).collect()
+    assert {r["component"] for r in got} == {"c0000"} and len(got) == 400
+
+
 def _tables(spark, data_dir):
     return (spark.read.parquet(f"{data_dir}/sf0.01/headword.parquet"),
             spark.read.parquet(f"{data_dir}/sf0.01/small_rhyme.parquet"))
