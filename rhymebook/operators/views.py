@@ -107,3 +107,64 @@ SELECT sr."攝", sr."清濁", CAST(count(*) AS BIGINT) AS entries
 FROM headword h JOIN sr ON h.small_rhyme_id = sr.small_rhyme_id
 GROUP BY sr."攝", sr."清濁"
 """
+
+
+# Reference SQL (DuckDB) for the two views; the vocabularies are written out
+# here again rather than taken from the engine, so one typo cannot pass on both sides.
+_SMALL_RHYMES_FULL_CTE = """
+v AS (
+  SELECT small_rhyme_id AS "小韻號",
+    initial || coalesce(openness, '')
+      || CASE division WHEN 1 THEN '一' WHEN 2 THEN '二' WHEN 3 THEN '三' WHEN 4 THEN '四' END
+      || coalesce(chongniu, '') || rhyme || tone AS "音韻描述",
+    initial AS "母", openness AS "呼",
+    CASE division WHEN 1 THEN '一' WHEN 2 THEN '二' WHEN 3 THEN '三' WHEN 4 THEN '四' END AS "等",
+    chongniu AS "重紐", rhyme AS "韻", tone AS "聲",
+    CASE WHEN initial IN ('幫','端','知','精','心','莊','生','章','書','見','影','曉') THEN '全清'
+         WHEN initial IN ('滂','透','徹','清','初','昌','溪') THEN '次清'
+         WHEN initial IN ('並','定','澄','從','邪','崇','俟','常','船','羣','匣') THEN '全濁'
+         WHEN initial IN ('明','泥','孃','來','日','疑','云','以') THEN '次濁' END AS "清濁",
+    CASE WHEN initial IN ('幫','滂','並','明') THEN '脣'
+         WHEN initial IN ('端','透','定','泥','知','徹','澄','孃','來') THEN '舌'
+         WHEN initial IN ('精','清','從','心','邪','莊','初','崇','生','俟','章','昌','常','書','船','日') THEN '齒'
+         WHEN initial IN ('見','溪','羣','疑') THEN '牙'
+         WHEN initial IN ('影','曉','匣','云','以') THEN '喉' END AS "音",
+    CASE WHEN initial IN ('幫','滂','並','明') THEN '幫' WHEN initial IN ('端','透','定','泥') THEN '端'
+         WHEN initial IN ('知','徹','澄','孃') THEN '知' WHEN initial IN ('精','清','從','心','邪') THEN '精'
+         WHEN initial IN ('莊','初','崇','生','俟') THEN '莊' WHEN initial IN ('章','昌','常','書','船') THEN '章'
+         WHEN initial IN ('見','溪','羣','疑') THEN '見' WHEN initial IN ('影','曉','匣','云') THEN '影' END AS "組",
+    CASE WHEN rhyme IN ('東','冬','鍾') THEN '通' WHEN rhyme = '江' THEN '江'
+         WHEN rhyme IN ('支','脂','之','微') THEN '止' WHEN rhyme IN ('魚','虞','模') THEN '遇'
+         WHEN rhyme IN ('齊','佳','皆','灰','咍','祭','泰','夬','廢') THEN '蟹'
+         WHEN rhyme IN ('眞','諄','臻','文','欣','元','魂','痕') THEN '臻'
+         WHEN rhyme IN ('寒','桓','刪','山','先','仙') THEN '山' WHEN rhyme IN ('蕭','宵','肴','豪') THEN '效'
+         WHEN rhyme IN ('歌','戈') THEN '果' WHEN rhyme = '麻' THEN '假' WHEN rhyme IN ('唐','陽') THEN '宕'
+         WHEN rhyme IN ('庚','耕','清','青') THEN '梗' WHEN rhyme IN ('登','蒸') THEN '曾'
+         WHEN rhyme IN ('侯','尤','幽') THEN '流' WHEN rhyme = '侵' THEN '深'
+         WHEN rhyme IN ('覃','談','鹽','添','咸','銜','嚴','凡') THEN '咸' END AS "攝",
+    CAST(nullif(list_position(['幫','滂','並','明','端','透','定','泥','來','知','徹','澄','孃','精','清','從','心','邪',
+      '莊','初','崇','生','俟','章','昌','常','書','船','日','見','溪','羣','疑','影','曉','匣','云','以'], initial), 0)
+      AS INTEGER) AS "母號",
+    CAST(CASE WHEN rhyme IN ('東','冬','鍾') THEN 1 WHEN rhyme = '江' THEN 2 WHEN rhyme IN ('支','脂','之','微') THEN 3
+         WHEN rhyme IN ('魚','虞','模') THEN 4 WHEN rhyme IN ('齊','佳','皆','灰','咍','祭','泰','夬','廢') THEN 5
+         WHEN rhyme IN ('眞','諄','臻','文','欣','元','魂','痕') THEN 6 WHEN rhyme IN ('寒','桓','刪','山','先','仙') THEN 7
+         WHEN rhyme IN ('蕭','宵','肴','豪') THEN 8 WHEN rhyme IN ('歌','戈') THEN 9 WHEN rhyme = '麻' THEN 10
+         WHEN rhyme IN ('唐','陽') THEN 11 WHEN rhyme IN ('庚','耕','清','青') THEN 12 WHEN rhyme IN ('登','蒸') THEN 13
+         WHEN rhyme IN ('侯','尤','幽') THEN 14 WHEN rhyme = '侵' THEN 15
+         WHEN rhyme IN ('覃','談','鹽','添','咸','銜','嚴','凡') THEN 16 END AS INTEGER) AS "攝號",
+    division AS "等數字",
+    CAST(nullif(list_position(['東','冬','鍾','江','支','脂','之','微','魚','虞','模','齊','祭','泰','佳','皆','夬','灰',
+      '咍','廢','眞','臻','文','欣','元','魂','痕','寒','刪','山','仙','先','蕭','宵','肴','豪','歌','麻','陽','唐','庚','耕',
+      '清','青','蒸','登','尤','侯','幽','侵','覃','談','鹽','添','咸','銜','嚴','凡'], rhyme), 0) AS INTEGER) AS "韻號",
+    upper_speller AS "上字", lower_speller AS "下字"
+  FROM small_rhyme)
+"""
+
+SMALL_RHYMES_FULL_SQL = "WITH " + _SMALL_RHYMES_FULL_CTE + "SELECT * FROM v"
+
+HEADWORDS_FULL_SQL = "WITH " + _SMALL_RHYMES_FULL_CTE + """
+SELECT h.headword_id AS "字頭號", h.headword AS "字頭", v."音韻描述", v."母", v."呼", v."等", v."重紐", v."韻", v."聲",
+  v."清濁", v."音", v."組", v."攝", v."小韻號", v."母號", v."攝號", v."等數字", v."韻號", v."上字", v."下字",
+  h.gloss AS "解釋"
+FROM headword h JOIN v ON h.small_rhyme_id = v."小韻號"
+"""
