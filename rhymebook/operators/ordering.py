@@ -32,12 +32,19 @@ def range_partitions(df: DataFrame) -> int:
     """Range partitions for sorting ``df``: enough for about 64 MB of input each.
 
     The session's shuffle partition count is the floor; the optimizer's size
-    estimate (the one ``explain("cost")`` prints) raises it for large inputs,
-    so that one sorted partition stays well within a task's memory.
+    estimate (the one ``explain("cost")`` prints, capped by the size of the
+    input relations) raises it for large inputs, so that one sorted partition
+    stays well within a task's memory.
     """
     floor = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     try:
-        estimate = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+        plan = df._jdf.queryExecution().optimizedPlan()
+        leaves = plan.collectLeaves()
+        inputs = sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.length()))
+        # Join estimates can exceed the inputs by orders of magnitude; the jobs
+        # here sort projections and many-to-one joins, which are no larger
+        # than their inputs.
+        estimate = min(int(str(plan.stats().sizeInBytes())), inputs)
     except Exception:
         return floor
     if estimate >= UNKNOWN_SIZE:  # no statistics: the optimizer reports its maximum
