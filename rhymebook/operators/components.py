@@ -57,17 +57,19 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return broken.limit(1).count() == 0
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, edges_within_nodes: bool = False) -> DataFrame:
     """Label each node with the smallest node of its connected component.
 
     ``nodes`` has one column ``node``; ``edges`` has ``src`` and ``dst``, taken as
-    undirected. Edges that touch a node outside ``nodes`` are ignored. Returns
-    (node, component).
+    undirected. Edges that touch a node outside ``nodes`` are ignored; pass
+    ``edges_within_nodes`` when every edge is known to join two nodes, to skip
+    that filter. Returns (node, component).
     """
     nodes = nodes.select("node").distinct()
-    linked = (edges.where(F.col("src") != F.col("dst"))
-              .join(nodes.withColumnRenamed("node", "src"), "src", "left_semi")
-              .join(nodes.withColumnRenamed("node", "dst"), "dst", "left_semi"))
+    linked = edges.where(F.col("src") != F.col("dst"))
+    if not edges_within_nodes:
+        linked = (linked.join(nodes.withColumnRenamed("node", "src"), "src", "left_semi")
+                  .join(nodes.withColumnRenamed("node", "dst"), "dst", "left_semi"))
     forest = reliable_checkpoint(linked.select(F.greatest("src", "dst").alias("x"),
                                                F.least("src", "dst").alias("y")).distinct())
     while not _is_star_forest(forest):

@@ -41,7 +41,8 @@ def homophone_components(headword: DataFrame, small_rhyme: DataFrame) -> DataFra
     """
     members = _memberships(headword, small_rhyme)
     nodes = members.select(F.col("headword").alias("node"))
-    labels = connected_components(nodes, star_edges(members, "small_rhyme_id", "headword"))
+    # Star edges join two members, and every member is a node.
+    labels = connected_components(nodes, star_edges(members, "small_rhyme_id", "headword"), edges_within_nodes=True)
     return (with_component_sizes(labels, "component_size")
             .select(F.col("node").alias("headword"), "component", "component_size"))
 
