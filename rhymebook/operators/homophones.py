@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from rhymebook.operators.components import connected_components, star_edges, with_component_sizes
 from rhymebook.operators.entries import attested_readings
 from rhymebook.operators.ordering import number_rows
+from rhymebook.plans.workspace import reliable_checkpoint
 
 # log2 of the number of HyperLogLog buckets: relative standard error about
 # 1.04 / sqrt(2**14) = 0.8%.
@@ -39,7 +40,8 @@ def homophone_components(headword: DataFrame, small_rhyme: DataFrame) -> DataFra
     Returns (headword, component, component_size); the component is named by
     its smallest character in code-point order.
     """
-    members = _memberships(headword, small_rhyme)
+    # The distinct readings feed both the node set and the star edges: materialise them once.
+    members = reliable_checkpoint(_memberships(headword, small_rhyme))
     nodes = members.select(F.col("headword").alias("node"))
     # Star edges join two members, and every member is a node.
     labels = connected_components(nodes, star_edges(members, "small_rhyme_id", "headword"), edges_within_nodes=True)
