@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rhymebook.llm import mixing
+from rhymebook.llm import boilerplate, language, mixing, quality
 from rhymebook.sources.tables import load
 
 SOURCE_WEIGHTS = (3, 1, 2)
@@ -19,3 +19,33 @@ def mix_sources(spark: SparkSession, root: str) -> DataFrame:
     docs = load(spark, root, "documents").select("doc_id", "source", mixing.word_count("text").alias("size"))
     mixed = mixing.mix(docs, "size", SOURCE_WEIGHTS)
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies")
+
+
+def _fold(parts: int):
+    """Which of so many folds a document belongs to."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts
+
+
+def identify_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of each document, learned from four fifths of the labelled ones; the rest is held out."""
+    docs = load(spark, root, "documents")
+    model = language.train(docs.where(_fold(5) != 0).select("text", F.col("lang").alias("language"), "doc_id"), "doc_id")
+    found = language.identify(docs.select("doc_id", (_fold(5) == 0).alias("held_out"), "text"), model, keep_text=False)
+    return found.select("doc_id", "held_out", "lang_pred", "score", "rejected")
+
+
+def judge_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each document mostly holds content, with the numbers behind the verdict."""
+    docs = load(spark, root, "documents").select("doc_id", "text")
+    labels = load(spark, root, "labels").select("doc_id", F.col("quality").alias("label"))
+    field = boilerplate.train(docs.join(labels, "doc_id"), "doc_id")
+    return boilerplate.judge(docs, field, keep_text=False).drop("boilerplate")
+
+
+def score_quality(spark: SparkSession, root: str) -> DataFrame:
+    """The quality of each document, learned from three quarters of the labelled ones; the rest is held out."""
+    docs = load(spark, root, "documents").select("doc_id", (_fold(4) == 2).alias("held_out"), "text", "n_chars")
+    labels = load(spark, root, "labels").select("doc_id", F.col("quality").alias("label"))
+    model = quality.train(docs.where(~F.col("held_out")).join(labels, "doc_id"), "doc_id")
+    scored = quality.score(docs, model, keep_text=False)
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))

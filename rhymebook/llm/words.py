@@ -12,6 +12,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 #: Bytes of text handled at a time inside a task. A longer text is handled alone and whole.
 SLICE_BYTES = 1 << 20
@@ -59,11 +61,23 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """For each word, a 64-bit hash of its bytes: the same in every text, slice and run."""
-        n = len(self.data)
-        power, inverse = _POWERS if n < SLICE_BYTES else (_powers(_BASE, n + 1), _powers(_INVERSE, n + 1))
-        total = np.zeros(n + 1, np.uint64)
-        np.cumsum(_BYTE_VALUES[self.data] * power[:n], out=total[1:])
-        return mix((total[self.ends] - total[self.begins]) * inverse[self.begins])
+        return span_hashes(self.data, self.begins, self.ends)
+
+
+def span_hashes(data: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each data[begin:end]."""
+    n = len(data)
+    power, inverse = _POWERS if n < SLICE_BYTES else (_powers(_BASE, n + 1), _powers(_INVERSE, n + 1))
+    total = np.zeros(n + 1, np.uint64)
+    np.cumsum(_BYTE_VALUES[data] * power[:n], out=total[1:])
+    return mix((total[ends] - total[begins]) * inverse[begins])
+
+
+def sums(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The sum of values[starts[i]:starts[i + 1]] for each i; 0 where that is empty."""
+    total = np.zeros((len(values) + 1, *values.shape[1:]), np.int64 if values.dtype.kind in "biu" else np.float64)
+    np.cumsum(values, axis=0, out=total[1:])
+    return total[starts[1:]] - total[starts[:-1]]
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -118,6 +132,23 @@ def mapper(work: Callable[[pa.RecordBatch], pa.RecordBatch], column: str = "text
     return run
 
 
+def describe(docs: DataFrame, work: Callable[[pa.RecordBatch], list], added: str, keep_text: bool = True) -> DataFrame:
+    """Add columns that `work` finds for each slice of documents, as arrays in the order of the DDL schema `added`.
+
+    Columns of the same names in the input are replaced; `keep_text=False` leaves the texts out of the result.
+    """
+    new = StructType.fromDDL(added)
+    docs = docs.drop(*new.names)
+    kept = [c for c in docs.columns if keep_text or c != "text"]
+    types = [pa.float64() if f.dataType.typeName() == "double" else None for f in new]
+
+    def whole(batch: pa.RecordBatch) -> pa.RecordBatch:
+        found = [x if isinstance(x, pa.Array) else pa.array(x, t) for x, t in zip(work(batch), types, strict=True)]
+        return pa.RecordBatch.from_arrays([batch.column(c) for c in kept] + found, kept + new.names)
+
+    return docs.mapInArrow(mapper(whole), StructType([f for f in docs.schema if f.name in kept] + list(new)))
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values, one to one."""
     values = (values ^ (values >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
