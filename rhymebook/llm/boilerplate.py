@@ -14,10 +14,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rhymebook.llm.words import SPACE, describe, mapper, mix, span_hashes, split_words, sums, window_hashes
+from rhymebook.llm.words import SPACE, describe, labelled_sample, mapper, mix, span_hashes, split_words, sums, window_hashes
 
 #: Labelled texts that a field is trained on, at most, and the lines in a training sequence; longer texts give several.
 SAMPLE_TEXTS, SEQUENCE_LINES = 4000, 64
@@ -166,14 +166,13 @@ def _training_lines(batch: pa.RecordBatch) -> pa.RecordBatch:
                                       ["label", "features"])
 
 
-def train(labelled: DataFrame, key: str | Column, sample_texts: int = SAMPLE_TEXTS, rounds: int = 3, steps: int = 60) -> LineField:
-    """Train on at most `sample_texts` rows of `labelled`: text and label (1 good, 0 bad; null is left out).
+def train(docs: DataFrame, labels: DataFrame, sample_texts: int = SAMPLE_TEXTS, rounds: int = 3, steps: int = 60) -> LineField:
+    """Train on `docs` (doc_id, text) for at most `sample_texts` of `labels` (doc_id, label: 1 good, 0 bad).
 
-    The rows with the smallest hash of `key` are taken, so reruns agree; numbers about their lines come to the driver.
-    Without both good and bad texts, every line is content.
+    The sample depends on the ids alone, so reruns agree; numbers about its lines come to the driver. Null labels are
+    left out. Without both good and bad texts, every line is content.
     """
-    sample = (labelled.where(F.col("label").isNotNull()).select("text", F.col("label").cast("int").alias("label"), F.xxhash64(key).alias("draw"))
-              .orderBy("draw", F.xxhash64("text"), "label").limit(sample_texts).drop("draw"))
+    sample = labelled_sample(docs.select("doc_id", "text"), labels, sample_texts).select("text", F.col("label").cast("int"))
     found = sample.mapInArrow(mapper(_training_lines), "label int, features array<double>").toArrow()
     bad = found["label"].to_numpy() == 0
     field = LineField(np.zeros(LINE_FEATURES), -1.0, np.zeros((2, 2)))

@@ -15,10 +15,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rhymebook.llm.words import LOWER, describe, mapper, sums, text_bytes
+from rhymebook.llm.words import LOWER, describe, labelled_sample, mapper, sums, text_bytes
 
 BUCKETS = 1 << 15
 DIMENSIONS = 16
@@ -77,22 +77,20 @@ def _histograms(batch: pa.RecordBatch) -> pa.RecordBatch:
     rows, starts = subwords(batch["text"])
     found = [np.unique(rows[a:b], return_counts=True) for a, b in zip(starts[:-1], starts[1:], strict=True)]
     return pa.RecordBatch.from_arrays(
-        [batch["language"], pa.array([r.astype(np.int32) for r, _ in found], pa.list_(pa.int32())),
-         pa.array([n.astype(np.int32) for _, n in found], pa.list_(pa.int32()))], ["language", "rows", "counts"])
+        [batch["label"], pa.array([r.astype(np.int32) for r, _ in found], pa.list_(pa.int32())),
+         pa.array([n.astype(np.int32) for _, n in found], pa.list_(pa.int32()))], ["label", "rows", "counts"])
 
 
-def train(labelled: DataFrame, key: str | Column, sample_texts: int = SAMPLE_TEXTS, epochs: int = 4, seed: int = 0) -> LanguageModel:
-    """Train on at most `sample_texts` rows of `labelled`, which has the columns `text` and `language`.
+def train(docs: DataFrame, labels: DataFrame, sample_texts: int = SAMPLE_TEXTS, epochs: int = 4, seed: int = 0) -> LanguageModel:
+    """Train on the texts of `docs` (doc_id, text) for at most `sample_texts` of `labels` (doc_id, label).
 
-    The rows with the smallest hash of `key` are taken, so reruns agree. Only their subword counts, at most BUCKETS
-    each, come to the driver. Rows with a null language or no letter are left out; without any others the model knows
-    no language.
+    The sample depends on the ids alone, so reruns agree. Only subword counts, at most BUCKETS for each text, come to
+    the driver. Null labels and texts without a letter are left out; without any others the model knows no language.
     """
-    sample = (labelled.where(F.col("language").isNotNull()).select("text", "language", F.xxhash64(key).alias("draw"))
-              .orderBy("draw", F.xxhash64("text"), "language").limit(sample_texts).select("text", "language"))
-    found = sample.mapInArrow(mapper(_histograms), "language string, rows array<int>, counts array<int>").toArrow()
+    sample = labelled_sample(docs.select("doc_id", "text"), labels, sample_texts).select("text", F.col("label").cast("string"))
+    found = sample.mapInArrow(mapper(_histograms), "label string, rows array<int>, counts array<int>").orderBy("label", "rows", "counts").toArrow()
     texts = [(r, c / c.sum()) for r, c in zip(map(np.array, found["rows"].to_pylist()), map(np.array, found["counts"].to_pylist()), strict=True) if len(r)]
-    names = [x for x, r in zip(found["language"].to_pylist(), found["rows"].to_pylist(), strict=True) if r]
+    names = [x for x, r in zip(found["label"].to_pylist(), found["rows"].to_pylist(), strict=True) if r]
     languages = sorted(set(names))
     if not languages:
         return LanguageModel([], np.zeros((BUCKETS, 0)), np.zeros(0), 0.0)

@@ -13,10 +13,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rhymebook.llm.words import Words, describe, mapper, mix, split_words, sums
+from rhymebook.llm.words import Words, describe, labelled_sample, mapper, mix, split_words, sums
 
 BUCKETS = 1 << 15
 FACTORS = 4
@@ -79,20 +79,19 @@ def _training_rows(batch: pa.RecordBatch) -> pa.RecordBatch:
          pa.array(list(statistics), pa.list_(pa.float64()))], ["label", "rows", "counts", "statistics"])
 
 
-def train(labelled: DataFrame, key: str | Column, sample_texts: int = SAMPLE_TEXTS, epochs: int = 5, seed: int = 0) -> QualityModel:
-    """Train on at most `sample_texts` rows of `labelled`: text, n_chars and label (1 good, 0 bad; null is left out).
+def train(docs: DataFrame, labels: DataFrame, sample_texts: int = SAMPLE_TEXTS, epochs: int = 5, seed: int = 0) -> QualityModel:
+    """Train on `docs` (doc_id, text, n_chars) for at most `sample_texts` of `labels` (doc_id, label: 1 good, 0 bad).
 
-    The rows with the smallest hash of `key` are taken, so reruns agree. Only their word counts, at most BUCKETS each,
-    come to the driver. Without labelled rows every text scores one half.
+    The sample depends on the ids alone, so reruns agree. Only word counts, at most BUCKETS for each text, come to the
+    driver. Null labels are left out; without any others every text scores one half.
     """
-    sample = (labelled.where(F.col("label").isNotNull())
-              .select("text", "n_chars", F.col("label").cast("int").alias("label"), F.xxhash64(key).alias("draw"))
-              .orderBy("draw", F.xxhash64("text"), "label").limit(sample_texts).drop("draw"))
-    found = sample.mapInArrow(mapper(_training_rows), "label int, rows array<int>, counts array<int>, statistics array<double>").toArrow()
-    labels = found["label"].to_numpy()
+    sample = labelled_sample(docs.select("doc_id", "text", "n_chars"), labels, sample_texts).select("text", "n_chars", F.col("label").cast("int"))
+    found = (sample.mapInArrow(mapper(_training_rows), "label int, rows array<int>, counts array<int>, statistics array<double>")
+             .orderBy("label", "rows", "counts").toArrow())
+    truth = found["label"].to_numpy()
     random = np.random.default_rng(seed)
     table = np.zeros((BUCKETS + len(STATISTICS), 1 + FACTORS))
-    if not len(labels):
+    if not len(truth):
         return QualityModel(table)
     table[BUCKETS:, 1:] = random.normal(0, 0.1, (len(STATISTICS), FACTORS))
     texts = []
@@ -109,7 +108,7 @@ def train(labelled: DataFrame, key: str | Column, sample_texts: int = SAMPLE_TEX
             own = table[rows]
             total = x @ own
             score = total[0] + (total[1:] @ total[1:] - squares @ (own[:, 1:] ** 2).sum(axis=1)) / 2
-            error = 1 / (1 + np.exp(-np.clip(score, -30, 30))) - labels[i]
+            error = 1 / (1 + np.exp(-np.clip(score, -30, 30))) - truth[i]
             step = np.empty_like(own)
             step[:, 0] = x
             step[:, 1:] = np.outer(x, total[1:]) - squares[:, None] * own[:, 1:]

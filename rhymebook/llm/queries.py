@@ -29,7 +29,7 @@ def _fold(parts: int):
 def identify_languages(spark: SparkSession, root: str) -> DataFrame:
     """The language of each document, learned from four fifths of the labelled ones; the rest is held out."""
     docs = load(spark, root, "documents")
-    model = language.train(docs.where(_fold(5) != 0).select("text", F.col("lang").alias("language"), "doc_id"), "doc_id")
+    model = language.train(docs, docs.where(_fold(5) != 0).select("doc_id", F.col("lang").alias("label")))
     found = language.identify(docs.select("doc_id", (_fold(5) == 0).alias("held_out"), "text"), model, keep_text=False)
     return found.select("doc_id", "held_out", "lang_pred", "score", "rejected")
 
@@ -38,7 +38,7 @@ def judge_lines(spark: SparkSession, root: str) -> DataFrame:
     """Whether each document mostly holds content, with the numbers behind the verdict."""
     docs = load(spark, root, "documents").select("doc_id", "text")
     labels = load(spark, root, "labels").select("doc_id", F.col("quality").alias("label"))
-    field = boilerplate.train(docs.join(labels, "doc_id"), "doc_id")
+    field = boilerplate.train(docs, labels)
     return boilerplate.judge(docs, field, keep_text=False).drop("boilerplate")
 
 
@@ -46,6 +46,6 @@ def score_quality(spark: SparkSession, root: str) -> DataFrame:
     """The quality of each document, learned from three quarters of the labelled ones; the rest is held out."""
     docs = load(spark, root, "documents").select("doc_id", (_fold(4) == 2).alias("held_out"), "text", "n_chars")
     labels = load(spark, root, "labels").select("doc_id", F.col("quality").alias("label"))
-    model = quality.train(docs.where(~F.col("held_out")).join(labels, "doc_id"), "doc_id")
+    model = quality.train(docs, labels.where(_fold(4) != 2))
     scored = quality.score(docs, model, keep_text=False)
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))

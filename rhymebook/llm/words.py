@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 #: Bytes of text handled at a time inside a task. A longer text is handled alone and whole.
@@ -149,6 +150,17 @@ def describe(docs: DataFrame, work: Callable[[pa.RecordBatch], list], added: str
     return docs.mapInArrow(mapper(whole), StructType([f for f in docs.schema if f.name in kept] + list(new)))
 
 
+def labelled_sample(docs: DataFrame, labels: DataFrame, texts: int) -> DataFrame:
+    """Documents with their `label`, for at most `texts` labels: those whose doc_id has the smallest hash.
+
+    Ids and labels are sampled without the texts; only that sample, of a fixed size, is broadcast to the documents.
+    Null labels are left out. A repeated doc_id gives each of its documents.
+    """
+    chosen = (labels.where(F.col("label").isNotNull()).select("doc_id", "label")
+              .orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(texts))
+    return docs.drop("label").join(F.broadcast(chosen), "doc_id")
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values, one to one."""
     values = (values ^ (values >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
