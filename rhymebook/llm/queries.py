@@ -5,10 +5,13 @@ Each job takes (spark, dataset folder), covers its whole table and returns one r
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rhymebook.llm import boilerplate, language, mixing, quality
+from rhymebook.llm import boilerplate, language, mixing, nearest, pieces, quality, warc
+from rhymebook.plans.workspace import new_output_dir
 from rhymebook.sources.tables import load
 
 SOURCE_WEIGHTS = (3, 1, 2)
@@ -49,3 +52,30 @@ def score_quality(spark: SparkSession, root: str) -> DataFrame:
     model = quality.train(docs, labels.where(_fold(4) != 2))
     scored = quality.score(docs, model, keep_text=False)
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def tokenizer_model(folder: str | None = None) -> bytes:
+    """The SentencePiece model in a folder of tokenizers, by default the one that TOKENIZER_DIR names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        return file.read()
+
+
+def encode_pieces(spark: SparkSession, root: str) -> DataFrame:
+    """Number of tokens of each document, with digests of their ids and of the text decoded from them."""
+    docs = load(spark, root, "documents").select("doc_id", "text")
+    return pieces.encode(docs, tokenizer_model(), ids=False, keep_text=False)
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five vectors with the largest inner product for every fiftieth vector."""
+    vectors = load(spark, root, "embeddings").select("vec_id", nearest.quantised("embedding").alias("vector"))
+    return nearest.top_k(vectors, vectors.where(F.col("vec_id") % 50 == 0), 5)
+
+
+def archive_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Write all pages as web archives, make their records readable one by one, and describe each as it reads back."""
+    folder = new_output_dir(spark, "archives")
+    archives = warc.write_archives(warc.plan_records(load(spark, root, "pages")), folder)
+    records = warc.read_records(warc.normalise(archives, folder + "/records"), folder, payloads=False)
+    return records.select(warc.page_of("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+                          warc.page_of("refers_to").alias("refers_to"))
