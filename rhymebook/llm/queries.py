@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rhymebook.llm import boilerplate, language, mixing, nearest, pieces, quality, warc
+from rhymebook.llm import boilerplate, language, mixing, nearest, passages, pieces, quality, warc
 from rhymebook.plans.workspace import new_output_dir
 from rhymebook.sources.tables import load
 
@@ -79,3 +79,9 @@ def archive_pages(spark: SparkSession, root: str) -> DataFrame:
     records = warc.read_records(warc.normalise(archives, folder + "/records"), folder, payloads=False)
     return records.select(warc.page_of("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
                           warc.page_of("refers_to").alias("refers_to"))
+
+
+def remove_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of each document stand in passages that came before, and a digest of what is left."""
+    left = passages.remove_repeats(load(spark, root, "documents").select("doc_id", "text"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
