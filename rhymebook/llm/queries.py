@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rhymebook.llm import boilerplate, language, mixing, nearest, passages, pieces, quality, warc
+from rhymebook.llm import boilerplate, language, mixing, nearest, passages, pieces, quality, similar, warc
 from rhymebook.plans.workspace import new_output_dir
 from rhymebook.sources.tables import load
 
@@ -85,3 +85,8 @@ def remove_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """How many words of each document stand in passages that came before, and a digest of what is left."""
     left = passages.remove_repeats(load(spark, root, "documents").select("doc_id", "text"))
     return left.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def group_similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near copies of each document: three-word shingles, at least 90 % of them shared."""
+    return similar.similar_groups(load(spark, root, "documents"), words_each=3, percent=90)
