@@ -1,14 +1,64 @@
-"""From raw documents to token ids: the stages of the corpus pipeline, each a job of its own over the last one's output."""
+"""From raw documents to token ids: the stages of the corpus pipeline.
+
+Each stage takes (spark, documents, dataset folder) and returns documents with the same columns, the last one tokens. A
+stage reads what the one before it wrote, so a failed stage starts again from there.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from rhymebook.llm import language, mixing, passages, pieces, queries, similar
+from rhymebook.plans.workspace import new_output_dir
 from rhymebook.sources.tables import load
 
-STAGES = []
+
+def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Drop documents whose language can't be told, such as those without any letter."""
+    model = language.train(docs, docs.select("doc_id", F.col("lang").alias("label")))
+    return language.identify(docs, model).where(~F.col("rejected")).select(docs.columns)
+
+
+def keep_one_of_similar(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Keep the document with the smallest doc_id of each group of near copies."""
+    first = similar.similar_groups(docs).where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
+    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+
+
+def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Cut passages that an earlier document has; documents of which nothing is left go. Others stay as they are."""
+    cut = passages.remove_repeats(docs).where("n_removed < n_words OR n_words = 0")
+    text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text"))
+    size = F.when(F.col("n_removed") > 0, F.length("kept_text")).otherwise(F.col("n_chars"))
+    return cut.withColumns({"text": text, "n_chars": size.cast("long")}).select(docs.columns)
+
+
+def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Thin or repeat the documents of each source to its weight."""
+    sized = docs.withColumn("_words", mixing.word_count("text"))
+    return mixing.take(mixing.mix(sized, "_words", queries.SOURCE_WEIGHTS)).select(docs.columns)
+
+
+def encode_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Token ids of each document, with their number and digests."""
+    return pieces.encode(docs.select("doc_id", "text"), queries.tokenizer_model(), keep_text=False)
+
+
+STAGES = [
+    ("known languages", keep_known_languages),
+    ("one of similar documents", keep_one_of_similar),
+    ("repeated passages", cut_repeated_passages),
+    ("mix of sources", mix_sources),
+    ("tokens", encode_texts),
+]
 
 
 def run(spark: SparkSession, root: str) -> DataFrame:
-    """Apply all stages to the folder's documents, each stage written before the next one reads it."""
-    return load(spark, root, "documents")
+    """Apply all stages to the folder's documents; each writes its result before the next one reads it."""
+    docs, folder = load(spark, root, "documents"), new_output_dir(spark, "corpus")
+    for number, (_, stage) in enumerate(STAGES, 1):
+        path = f"{folder}/{number}"
+        stage(spark, docs, root).write.parquet(path)
+        docs = spark.read.parquet(path)
+    return docs
