@@ -34,7 +34,8 @@ FRAGMENTS = 4
 #: Up to so many ids, the texts to compare are found by a broadcast of the ids, of 8 bytes each.
 BROADCAST_IDS = 1_000_000
 
-SETS = "doc_id long, shingles long, set_id long, rarest array<long>, bitmap array<long>"
+NAMES = "doc_id long, version int, shingles long, set_id long"
+SETS = NAMES + ", rarest array<long>, bitmap array<long>"
 FRAGMENT = "set_id long, fragment int, members array<long>"
 
 
@@ -67,6 +68,15 @@ def _signed(values: np.ndarray, starts: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(np.ascontiguousarray(values).view(np.int64)))
 
 
+def _names(words_each: int):
+    def work(batch: pa.RecordBatch) -> pa.RecordBatch:
+        _, starts, names = shingle_sets(batch["text"], words_each)
+        return pa.RecordBatch.from_arrays([batch["doc_id"], batch["version"], pa.array(np.diff(starts), pa.int64()), pa.array(names.view(np.int64))],
+                                          ["doc_id", "version", "shingles", "set_id"])
+
+    return work
+
+
 def _sets(words_each: int, percent: int):
     share = min(COUNTED_TIMES * (100 - percent) / 100, 1)
 
@@ -82,9 +92,9 @@ def _sets(words_each: int, percent: int):
         odd = (np.bincount(cell, minlength=len(sizes) * bits) & 1).astype(np.uint8)
         bitmap = np.packbits(odd, bitorder="little").view(np.int64)
         return pa.RecordBatch.from_arrays(
-            [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(names.view(np.int64)), _signed(rarest, np.append(0, np.cumsum(taken))),
+            [batch["doc_id"], batch["version"], pa.array(sizes, pa.int64()), pa.array(names.view(np.int64)), _signed(rarest, np.append(0, np.cumsum(taken))),
              pa.ListArray.from_arrays(pa.array(np.arange(len(sizes) + 1) * BITMAP_LONGS, pa.int32()), pa.array(bitmap))],
-            ["doc_id", "shingles", "set_id", "rarest", "bitmap"])
+            ["doc_id", "version", "shingles", "set_id", "rarest", "bitmap"])
 
     return work
 
@@ -110,33 +120,44 @@ def _least_overlap(a: Column, b: Column, percent: int) -> Column:
 def _candidates(sets: DataFrame, percent: int) -> DataFrame:
     """Pairs of sets that may be similar: a, b, size_a, size_b, and apart, the number of bits they differ in."""
     needed = F.col("shingles") - F.ceil(F.col("shingles") * percent / 100) + 1
-    listed = sets.select("set_id", F.explode("rarest").alias("shingle"), (F.size("rarest") - needed).alias("spare"))
+    about = sets.select("row", "set_id", "shingles", "bitmap", (F.size("rarest") - needed).alias("spare"))
+    listed = sets.select("row", F.explode("rarest").alias("shingle"))
     counts = listed.groupBy("shingle").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
+    shared = listed.join(counts, "shingle").groupBy("row").agg(F.array_sort(F.collect_list(F.struct("sets", "shingle"))).alias("all"))
     # A shingle of one set only comes first in the order but finds no partner: it just uses up a place.
-    shared = (listed.join(counts, "shingle").groupBy("set_id", "spare")
-              .agg(F.array_sort(F.collect_list(F.struct("sets", "shingle"))).alias("all"))
-              .select("set_id", F.slice("all.shingle", F.lit(1), F.greatest(F.size("all") - F.col("spare"), F.lit(0)).cast("int")).alias("first"))
-              .where(F.size("first") > 0))
-    members = (shared.join(sets.select("set_id", "shingles", "bitmap"), "set_id")
+    places = F.greatest(F.size("all") - F.col("spare"), F.lit(0)).cast("int")
+    members = (shared.join(about, "row").withColumn("first", F.slice("all.shingle", F.lit(1), places))
                .select("set_id", F.col("shingles").alias("size"), "first", *[F.col("bitmap")[i].alias(f"bits{i}") for i in range(BITMAP_LONGS)],
-                       F.explode("first").alias("shingle")))
+                       F.posexplode("first").alias("place", "shingle"))
+               .withColumn("before", F.slice("first", F.lit(1), F.col("place"))).drop("first", "place"))
     a, b = members.alias("a"), members.alias("b")
     apart = reduce(Column.__add__, [F.bit_count(F.col(f"a.bits{i}").bitwiseXOR(F.col(f"b.bits{i}"))) for i in range(BITMAP_LONGS)])
     sizes = F.col("a.size"), F.col("b.size")
     near = ((F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.set_id") < F.col("b.set_id"))
             & (F.least(*sizes) * 100 >= F.greatest(*sizes) * percent)
             & (apart <= sizes[0] + sizes[1] - 2 * _least_overlap(*sizes, percent))
-            & (F.element_at(F.array_intersect("a.first", "b.first"), 1) == F.col("a.shingle")))
+            & ~F.arrays_overlap("a.before", "b.before"))  # else the pair meets at an earlier shingle
     return a.join(b, near).select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b"), sizes[0].alias("size_a"),
                                   sizes[1].alias("size_b"), apart.alias("apart"))
 
 
-def _links(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
+def _matching(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    """Documents by (doc_id, version), without a shuffle of texts while the ids are few."""
+    ids = reliable_checkpoint(ids.distinct())
+    return docs.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, ["doc_id", "version"], how)
+
+
+def _links(pairs: DataFrame, sets: DataFrame, docs: DataFrame, words_each: int, percent: int) -> DataFrame:
     """The pairs that are similar, from overlaps counted fragment by fragment."""
+    names = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
+    texts = _matching(docs, sets.select("set_id", "doc_id", "version").join(names, "set_id").drop("set_id"), "left_semi")
+    fragments = texts.select("text").mapInArrow(mapper(_fragments(words_each)), FRAGMENT)
     one = fragments.select(F.col("set_id").alias("a"), "fragment", F.col("members").alias("members_a"))
     other = fragments.select(F.col("set_id").alias("b"), "fragment", F.col("members").alias("members_b"))
-    overlap = F.sum(F.size(F.array_intersect("members_a", "members_b")))
-    return (pairs.join(one, "a").join(other, ["b", "fragment"]).groupBy("a", "b", "size_a", "size_b").agg(overlap.alias("overlap"))
+    pair = ["a", "b", "size_a", "size_b"]
+    return (pairs.join(one, "a").join(other, ["b", "fragment"])
+            .groupBy(*pair, "fragment").agg(F.max(F.size(F.array_intersect("members_a", "members_b"))).alias("overlap"))  # once for repeated rows
+            .groupBy(*pair).agg(F.sum("overlap").alias("overlap"))
             .where(F.col("overlap") >= _least_overlap(F.col("size_a"), F.col("size_b"), percent))
             .select(F.col("a").alias("src"), F.col("b").alias("dst")))
 
@@ -149,29 +170,26 @@ def similar_groups(docs: DataFrame, words_each: int = 5, percent: int = 80) -> D
     without words are linked with nothing. A repeated doc_id gives a row each time, grouped by that row's text; a
     null one is never a component_id unless the whole group has none.
     """
-    docs = docs.select("doc_id", "text")
-    sets = reliable_checkpoint(docs.mapInArrow(mapper(_sets(words_each, percent)), SETS))
-    full = sets.where("shingles > 0")
-    holders = full.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    distinct = full.join(holders, ["set_id", "doc_id"], "left_semi")
-    pairs = reliable_checkpoint(_candidates(distinct, percent).distinct())
-
-    ids = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct().join(holders, "set_id").select("doc_id").distinct()
-    ids = reliable_checkpoint(ids)
-    wanted = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
-    fragments = reliable_checkpoint(docs.join(wanted, "doc_id", "left_semi").mapInArrow(mapper(_fragments(words_each)), FRAGMENT)
-                                    .dropDuplicates(["set_id", "fragment"]))
+    docs = docs.select("doc_id", F.hash("text").alias("version"), "text")
+    named = reliable_checkpoint(docs.mapInArrow(mapper(_names(words_each)), NAMES))
+    full = named.where("shingles > 0")
+    holders = full.groupBy("set_id").agg(F.min("doc_id").alias("holder"))
+    copies = full.join(holders, "set_id").where("doc_id != holder").select("doc_id", "version")
+    sets = _matching(docs, copies, "left_anti").mapInArrow(mapper(_sets(words_each, percent)), SETS)
+    sets = reliable_checkpoint(sets.withColumn("row", F.monotonically_increasing_id()))  # a short key, fixed once written
+    pairs = reliable_checkpoint(_candidates(sets.where("shingles > 0"), percent).distinct())
+
     nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
     nearest = pairs.groupBy("b").agg(F.min_by(F.struct("a", "size_a", "size_b"), F.struct("apart", "a")).alias("pair")).select("b", "pair.*")
-    links = reliable_checkpoint(_links(nearest, fragments, percent))
+    links = reliable_checkpoint(_links(nearest, sets, docs, words_each, percent))
     groups = reliable_checkpoint(connected_components(nodes, links, edges_within_nodes=True))
     of_a, of_b = (groups.select(F.col("node").alias(x), F.col("component").alias(f"group_{x}")) for x in ("a", "b"))
     open_pairs = pairs.join(of_a, "a").join(of_b, "b").where("group_a != group_b").select("a", "b", "size_a", "size_b")
-    links = links.unionByName(_links(open_pairs, fragments, percent))
+    links = links.unionByName(_links(open_pairs, sets, docs, words_each, percent))
     groups = reliable_checkpoint(connected_components(nodes, links, edges_within_nodes=True))
 
     found = (full.select("doc_id", "shingles", "set_id").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
              .withColumn("component", F.coalesce("component", "set_id")))
     smallest = found.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return (found.join(smallest, "component").select("doc_id", F.col("shingles").alias("n_shingles"), "component_id")
-            .unionByName(sets.where("shingles = 0").select("doc_id", F.col("shingles").alias("n_shingles"), F.col("doc_id").alias("component_id"))))
+            .unionByName(named.where("shingles = 0").select("doc_id", F.col("shingles").alias("n_shingles"), F.col("doc_id").alias("component_id"))))
