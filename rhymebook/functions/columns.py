@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from rhymebook.functions import vocabulary as V
 
-# A base-10 integer with optional surrounding ASCII white space and one sign.
-_INTEGER_TEXT = r"^\s*([+-]?[0-9]+)\s*$"
+# A base-10 integer with optional surrounding spaces and one sign.
+_INTEGER_TEXT = r"^ *([+-]?[0-9]+) *\z"
 
 
 def strip_one_cr(col: Column) -> Column:

@@ -33,12 +33,22 @@ class TargetExistsError(FileExistsError):
     """The output folder already exists; nothing was written."""
 
 
+class IncompleteDatasetError(FileNotFoundError):
+    """The folder has no completion marker."""
+
+
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def any_path(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder matches a glob pattern."""
+    fs, p = _fs_path(spark, pattern)
+    return len(fs.globStatus(p) or []) > 0
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs_path(spark, path)
     return bool(fs.exists(p))
@@ -78,12 +88,16 @@ def _stored_small_rhymes(parsed: DataFrame) -> DataFrame:
 def build_dataset(spark: SparkSession, rhyme_lines: DataFrame, headword_lines: DataFrame, target: str) -> DataFrame:
     """The whole build: parse, validate every rule, and publish only if no error is found.
 
-    Returns the full findings report. With any error finding nothing is
-    written and no view is registered. Otherwise both tables are stored under
+    Returns the full findings report, or the lines that are not valid UTF-8 if
+    there are any. With any error finding nothing is written and no view is
+    registered. Otherwise both tables are stored under
     ``target`` (orphan entries included), the completion marker is written last
     and the four relations are registered by name.
     """
     refuse_existing(spark, target)
+    broken = reliable_checkpoint(checks.check_encoding(rhyme_lines, headword_lines))
+    if broken.limit(1).count() > 0:  # broken text would give misleading findings elsewhere
+        return broken
     report = reliable_checkpoint(checks.validation_report(rhyme_lines, headword_lines))
     if report.where(F.col("severity") == checks.ERROR).limit(1).count() > 0:
         return report
@@ -165,10 +179,17 @@ def register_relations(spark: SparkSession, small_rhyme: DataFrame, headword: Da
 
 
 def register_views(spark: SparkSession, root: str) -> DataFrame:
-    """Register the stored tables under ``root`` and their views; return (name, rows) per name."""
+    """Register the stored tables under ``root`` and their views; return (name, rows) per name.
+
+    The stored headwords are also registered as 字頭. A folder without its
+    completion marker is refused.
+    """
     root = root.rstrip("/")
-    names = register_relations(spark, spark.read.parquet(f"{root}/{SMALL_RHYME_TABLE}"),
-                               spark.read.parquet(f"{root}/{HEADWORD_TABLE}"))
+    if not is_complete(spark, root):
+        raise IncompleteDatasetError(f"{root} has no completion marker: its build has not ended or has failed")
+    headword = spark.read.parquet(f"{root}/{HEADWORD_TABLE}")
+    names = register_relations(spark, spark.read.parquet(f"{root}/{SMALL_RHYME_TABLE}"), headword)
+    headword.createOrReplaceTempView("`字頭`")
     return registered_row_counts(spark, names)
 
 
@@ -235,15 +256,16 @@ def merge_small_rhymes(current: DataFrame | None, rhyme_lines: DataFrame) -> Dat
     return latest_per_id(rows)
 
 
-def _versions(spark: SparkSession, table_dir: str) -> list[int]:
+def _versions(spark: SparkSession, table_dir: str, complete: bool = True) -> list[int]:
+    """Numbers of the version folders, in order; with ``complete=False`` also of merges that failed."""
     fs, p = _fs_path(spark, table_dir)
     if not fs.exists(p):
         return []
     out = []
     for status in fs.listStatus(p):
         name = status.getPath().getName()
-        if name.startswith("v") and name[1:].isdigit() and fs.exists(
-                spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), COMPLETE_MARKER)):
+        if name.startswith("v") and name[1:].isdigit() and (not complete or fs.exists(
+                spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), COMPLETE_MARKER))):
             out.append(int(name[1:]))
     return sorted(out)
 
@@ -265,7 +287,7 @@ def upsert_small_rhymes(spark: SparkSession, rhyme_lines: DataFrame, table_dir:
     """
     current = current_small_rhymes(spark, table_dir)
     merged = merge_small_rhymes(current, rhyme_lines)
-    versions = _versions(spark, table_dir)
+    versions = _versions(spark, table_dir, complete=False)  # never a folder that a failed merge has left
     folder = f"{table_dir.rstrip('/')}/v{(versions[-1] + 1 if versions else 1):08d}"
     merged.sortWithinPartitions("small_rhyme_id").write.mode("errorifexists").parquet(folder)
     write_marker(spark, folder)

@@ -9,6 +9,7 @@ folder under the session's shared checkpoint folder (``spark.checkpoint.dir``).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rhymebook.operators import checks, entries, homophones, landing, lateness, spellers, views
 from rhymebook.plans import dataset
@@ -108,11 +109,15 @@ def export_views(spark: SparkSession, root: str) -> DataFrame:
 
 
 def upsert_small_rhymes(spark: SparkSession, root: str) -> DataFrame:
-    """Merge the landed small-rhyme lines into a new current table, twice: the second merge changes nothing."""
+    """Merge the landed small-rhyme lines into a new current table: first the files that came by the middle of the time
+    in which files arrived, then the others."""
     table_dir = new_output_dir(spark, "small_rhyme_current")
     lines = load(spark, root, RHYME_LINES)
-    dataset.upsert_small_rhymes(spark, lines, table_dir)
-    return dataset.upsert_small_rhymes(spark, lines, table_dir).select(*dataset.UPSERT_COLUMNS)
+    middle = lines.agg(F.expr("timestamp_micros((unix_micros(min(received_at)) + unix_micros(max(received_at))) div 2)")).first()[0]
+    early = F.col("received_at") <= F.lit(middle)
+    for part in (lines.where(early), lines.where(~early)):
+        current = dataset.upsert_small_rhymes(spark, part, table_dir)
+    return current.select(*dataset.UPSERT_COLUMNS)
 
 
 # --- stored-dictionary analyses ---------------------------------------------------

@@ -125,7 +125,7 @@ sr_lines AS (
 sr_split AS (SELECT *, string_split(line, ',') AS f FROM sr_lines),
 sr AS (
   SELECT source_file, line_no, received_at, line,
-    CASE WHEN len(f) = 8 AND regexp_matches(f[1], '^\s*[+-]?[0-9]+\s*$') THEN TRY_CAST(trim(f[1]) AS BIGINT) END
+    CASE WHEN len(f) = 8 AND regexp_matches(f[1], '^ *[+-]?[0-9]+ *$') THEN TRY_CAST(trim(f[1]) AS BIGINT) END
       AS small_rhyme_id,
     CASE WHEN len(f) = 8 THEN f[2] END AS initial,
     CASE WHEN len(f) = 8 THEN nullif(f[3], '') END AS openness,
@@ -146,7 +146,7 @@ hw_split AS (SELECT *, string_split(line, ',') AS f FROM hw_lines),
 hw AS (
   SELECT source_file, line_no, received_at, line,
     row_number() OVER (ORDER BY source_file, line_no) AS headword_id,
-    CASE WHEN len(f) = 3 AND regexp_matches(f[1], '^\s*[+-]?[0-9]+\s*$') THEN TRY_CAST(trim(f[1]) AS BIGINT) END
+    CASE WHEN len(f) = 3 AND regexp_matches(f[1], '^ *[+-]?[0-9]+ *$') THEN TRY_CAST(trim(f[1]) AS BIGINT) END
       AS small_rhyme_id,
     CASE WHEN len(f) = 3 THEN f[2] END AS headword,
     CASE WHEN len(f) = 3 THEN f[3] END AS gloss,

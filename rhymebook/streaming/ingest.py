@@ -23,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from rhymebook.operators import checks
+from rhymebook.plans.dataset import any_path
 from rhymebook.sources.parse import SMALL_RHYME_COLUMNS, parse_headword_lines, parse_small_rhyme_lines
 
 LINES_SCHEMA = "source_file string, line_no bigint, line string, received_at timestamp"
@@ -146,7 +147,9 @@ def ingest_headwords(lines: DataFrame, table_dir: str, quarantine_dir: str, chec
 
 
 def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    """All rows written by a streaming sink, across its batch folders."""
+    """All rows written by a streaming sink, across its batch folders; none before the first batch."""
+    if not any_path(spark, f"{root.rstrip('/')}/batch=*"):
+        return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/batch=*")
 
 

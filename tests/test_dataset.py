@@ -93,3 +93,31 @@ def test_build_from_files(spark, scratch):
                                               target)
     assert [r["rule"] for r in report.collect()] == ["reference"]
     assert spark.read.parquet(f"{target}/headword").count() == 3
+
+
+def test_build_with_broken_text_writes_nothing(spark, scratch):
+    target = os.path.join(scratch, "ds")
+    rhymes = lines_df(spark, {"r": CLEAN_RHYMES}).withColumn(  # made up: a character cut off after its first byte
+        "line", F.when(F.col("line_no") == 2, F.concat("line", F.expr("CAST(X'E6' AS STRING)"))).otherwise(F.col("line")))
+    report = dataset.build_dataset(spark, rhymes, lines_df(spark, {"h": CLEAN_HEADWORDS}), target)
+    assert [(r["rule"], r["line_no"]) for r in report.collect()] == [("encoding", 2)]
+    assert not os.path.exists(target)
+
+
+def test_views_need_a_complete_folder(spark, scratch):
+    target = os.path.join(scratch, "ds")
+    dataset.build_dataset(spark, lines_df(spark, {"r": CLEAN_RHYMES}), lines_df(spark, {"h": CLEAN_HEADWORDS}), target)
+    dataset.register_views(spark, target)
+    assert spark.sql("SELECT count(*) FROM `字頭`").first()[0] == 3
+    os.remove(f"{target}/{dataset.COMPLETE_MARKER}")
+    with pytest.raises(dataset.IncompleteDatasetError):
+        dataset.register_views(spark, target)
+
+
+def test_merge_after_a_failed_merge(spark, scratch):
+    table, lines = os.path.join(scratch, "t"), lines_df(spark, {"r": CLEAN_RHYMES})
+    dataset.upsert_small_rhymes(spark, lines, table)
+    os.makedirs(f"{table}/v00000002")  # what a merge leaves that ended before its marker
+    merged = dataset.upsert_small_rhymes(spark, lines_df(spark, {"s": ["h", "2,見,開,三,A,支,平,居宜"]},
+                                                         {"s": "2030-01-01 00:00:00"}), table)
+    assert sorted((r["small_rhyme_id"], r["source_file"]) for r in merged.collect()) == [(1, "r"), (2, "s")]

@@ -69,3 +69,17 @@ def test_headword_stream_and_validation_counts(spark, scratch):
     assert got[("headwords", "g1", "field_count")] == 1
     assert got[("small_rhymes", "f1", "not_null")] == 1
     assert ("headwords", "g2", "reference") not in got
+
+
+def test_alert_before_any_small_rhyme_and_its_end(spark, scratch):
+    folders = {x: os.path.join(scratch, x) for x in ("rhymes", "entries", "table", "bad", "alerts", "c1", "c2")}
+    os.makedirs(folders["rhymes"])
+    os.makedirs(folders["entries"])
+    land(lines_df(spark, {"h1": ["h", "1,東,方"]}), folders["entries"])
+    ingest.orphan_alerts(ingest.read_landed_lines(spark, folders["entries"], 1), folders["table"], folders["alerts"],
+                         folders["c1"]).awaitTermination()
+    assert ingest.open_orphan_alerts(spark, folders["alerts"], folders["table"]).count() == 1
+    land(lines_df(spark, {"f1": FILES["f1"]}, ARRIVALS), folders["rhymes"])
+    ingest.ingest_small_rhymes(ingest.read_landed_lines(spark, folders["rhymes"], 1), folders["table"], folders["bad"],
+                               folders["c2"]).awaitTermination()
+    assert ingest.open_orphan_alerts(spark, folders["alerts"], folders["table"]).count() == 0
