@@ -128,7 +128,7 @@ class PieceCodec(dict):
                 ids = ids[1:]
             else:
                 spaces -= bool(spaces)
-        return [self.ids[t] for t in self.merge(SPACE * spaces)] + ids
+        return [self.ids[t] for t in self.merge(SPACE * spaces)] + ids if spaces else ids
 
     def decode(self, ids: list[int]) -> str:
         """The text of token ids; bytes that form no character become U+FFFD, one each."""
