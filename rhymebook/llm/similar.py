@@ -4,7 +4,8 @@ The hashes of all shingles form one global order, in which every document is a s
 
 * Equal sets are handled once.
 * Two sets of Jaccard similarity t or more share one of their rarest shingles: of n, the n - ceil(t * n) + 1 first by
-  document frequency. Only sets that meet there, at their first common one, are candidates.
+  document frequency. Only sets that meet there are candidates. They are paired once for each run of common shingles, of
+  which near copies have few.
 * Each set carries a bitmap in which every shingle flips one bit. Two bitmaps differ in no more bits than the sets differ
   in shingles, so most candidates are ruled out inside the join.
 * Candidates are compared by vertical partitioning: the global order is cut into fragments, the overlap of a pair is
@@ -129,14 +130,14 @@ def _candidates(sets: DataFrame, percent: int) -> DataFrame:
     members = (shared.join(about, "row").withColumn("first", F.slice("all.shingle", F.lit(1), places))
                .select("set_id", F.col("shingles").alias("size"), "first", *[F.col("bitmap")[i].alias(f"bits{i}") for i in range(BITMAP_LONGS)],
                        F.posexplode("first").alias("place", "shingle"))
-               .withColumn("before", F.slice("first", F.lit(1), F.col("place"))).drop("first", "place"))
+               .withColumn("previous", F.get("first", F.col("place") - 1)).drop("first", "place"))
     a, b = members.alias("a"), members.alias("b")
     apart = reduce(Column.__add__, [F.bit_count(F.col(f"a.bits{i}").bitwiseXOR(F.col(f"b.bits{i}"))) for i in range(BITMAP_LONGS)])
     sizes = F.col("a.size"), F.col("b.size")
     near = ((F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.set_id") < F.col("b.set_id"))
             & (F.least(*sizes) * 100 >= F.greatest(*sizes) * percent)
             & (apart <= sizes[0] + sizes[1] - 2 * _least_overlap(*sizes, percent))
-            & ~F.arrays_overlap("a.before", "b.before"))  # else the pair meets at an earlier shingle
+            & ~F.coalesce(F.col("a.previous") == F.col("b.previous"), F.lit(False)))  # else the pair meets one shingle earlier, too
     return a.join(b, near).select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b"), sizes[0].alias("size_a"),
                                   sizes[1].alias("size_b"), apart.alias("apart"))
 
