@@ -4,14 +4,14 @@ The hashes of all shingles form one global order, in which every document is a s
 
 * Equal sets are handled once.
 * Two sets of Jaccard similarity t or more share one of their rarest shingles: of n, the n - ceil(t * n) + 1 first by
-  document frequency. Only sets that meet there are candidates. They are paired once for each run of common shingles, of
-  which near copies have few.
+  document frequency. Only sets that meet there are candidates.
 * Each set carries a bitmap in which every shingle flips one bit. Two bitmaps differ in no more bits than the sets differ
   in shingles, so most candidates are ruled out inside the join.
 * Candidates are compared by vertical partitioning: the global order is cut into fragments, the overlap of a pair is
   counted in each fragment by itself, and the counts are summed per pair. No task needs a whole set of a long text.
-* Large groups need few comparisons. First each set is compared with its nearest candidate only; after that, pairs whose
-  members are already in one group are settled, and only the others are compared.
+* Large groups need few comparisons. First each set is compared with two others at most at each of its rarest shingles,
+  then those left outside a shingle's largest group with two of that group, others at each shingle. After that, only sets that are still in
+  different groups are compared.
 """
 
 from __future__ import annotations
@@ -113,13 +113,13 @@ def _fragments(words_each: int):
     return work
 
 
-def _least_overlap(a: Column, b: Column, percent: int) -> Column:
-    """The smallest overlap of two sets of these sizes at which 100 * overlap >= percent * union."""
-    return F.ceil((a + b) * percent / F.lit(100 + percent) - 1e-9)
+def _least_overlap(both: Column, percent: int) -> Column:
+    """The smallest overlap at which 100 * overlap >= percent * union, for two sets with so many shingles together."""
+    return F.ceil(both * percent / F.lit(100 + percent) - 1e-9)
 
 
-def _candidates(sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs of sets that may be similar: a, b, size_a, size_b, and apart, the number of bits they differ in."""
+def _members(sets: DataFrame, percent: int) -> DataFrame:
+    """A row for each set and each shingle under which it has to meet sets similar to it, with the shingle before."""
     needed = F.col("shingles") - F.ceil(F.col("shingles") * percent / 100) + 1
     about = sets.select("row", "set_id", "shingles", "bitmap", (F.size("rarest") - needed).alias("spare"))
     listed = sets.select("row", F.explode("rarest").alias("shingle"))
@@ -127,19 +127,49 @@ def _candidates(sets: DataFrame, percent: int) -> DataFrame:
     shared = listed.join(counts, "shingle").groupBy("row").agg(F.array_sort(F.collect_list(F.struct("sets", "shingle"))).alias("all"))
     # A shingle of one set only comes first in the order but finds no partner: it just uses up a place.
     places = F.greatest(F.size("all") - F.col("spare"), F.lit(0)).cast("int")
-    members = (shared.join(about, "row").withColumn("first", F.slice("all.shingle", F.lit(1), places))
-               .select("set_id", F.col("shingles").alias("size"), "first", *[F.col("bitmap")[i].alias(f"bits{i}") for i in range(BITMAP_LONGS)],
-                       F.posexplode("first").alias("place", "shingle"))
-               .withColumn("previous", F.get("first", F.col("place") - 1)).drop("first", "place"))
-    a, b = members.alias("a"), members.alias("b")
+    return (shared.join(about, "row").withColumn("first", F.slice("all.shingle", F.lit(1), places))
+            .select("set_id", F.col("shingles").alias("size"), "first", *[F.col("bitmap")[i].alias(f"bits{i}") for i in range(BITMAP_LONGS)],
+                    F.posexplode("first").alias("place", "shingle"))
+            .withColumn("previous", F.get("first", F.col("place") - 1)).drop("first", "place"))
+
+
+def _pairs(one: DataFrame, other: DataFrame, percent: int, condition: Column) -> DataFrame:
+    """Pairs of sets that meet at a shingle and may be similar by size and bitmap: a < b, and their shingles together."""
     apart = reduce(Column.__add__, [F.bit_count(F.col(f"a.bits{i}").bitwiseXOR(F.col(f"b.bits{i}"))) for i in range(BITMAP_LONGS)])
-    sizes = F.col("a.size"), F.col("b.size")
-    near = ((F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.set_id") < F.col("b.set_id"))
-            & (F.least(*sizes) * 100 >= F.greatest(*sizes) * percent)
-            & (apart <= sizes[0] + sizes[1] - 2 * _least_overlap(*sizes, percent))
-            & ~F.coalesce(F.col("a.previous") == F.col("b.previous"), F.lit(False)))  # else the pair meets one shingle earlier, too
-    return a.join(b, near).select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b"), sizes[0].alias("size_a"),
-                                  sizes[1].alias("size_b"), apart.alias("apart"))
+    sizes, ids = (F.col("a.size"), F.col("b.size")), (F.col("a.set_id"), F.col("b.set_id"))
+    near = ((F.col("a.shingle") == F.col("b.shingle")) & condition & (F.least(*sizes) * 100 >= F.greatest(*sizes) * percent)
+            & (apart <= sizes[0] + sizes[1] - 2 * _least_overlap(sizes[0] + sizes[1], percent)))
+    return (one.alias("a").join(other.alias("b"), near)
+            .select(F.least(*ids).alias("a"), F.greatest(*ids).alias("b"), (sizes[0] + sizes[1]).alias("both")).distinct())
+
+
+def _star_pairs(hosts: DataFrame, guests: DataFrame, order: Column, percent: int) -> DataFrame:
+    """Pairs of each guest with the first and the last host at each of its shingles: two at most for a row."""
+    hosts = hosts.withColumn("order", order)
+    ends = hosts.groupBy("shingle").agg(F.min("order").alias("low"), F.max("order").alias("high"))
+    centres = hosts.join(ends, "shingle").where("order = low OR order = high").drop("low", "high", "order")
+    return _pairs(centres, guests, percent, F.col("a.set_id") != F.col("b.set_id"))
+
+
+def _by_group(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Add component, and largest, the largest group at the shingle; shingles of one group only are left out."""
+    grouped = (members.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
+               .withColumn("component", F.coalesce("component", "set_id")))
+    largest = (grouped.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("n"))
+               .groupBy("shingle").agg(F.max(F.struct("n", "component"))["component"].alias("largest"), F.count(F.lit(1)).alias("groups"))
+               .where("groups > 1").drop("groups"))
+    return grouped.join(largest, "shingle")
+
+
+def _open_pairs(grouped: DataFrame, percent: int) -> DataFrame:
+    """Pairs of sets that are in different groups so far.
+
+    Of two such sets at a shingle, at least one is outside the shingle's largest group. So only those outside look for
+    partners, and a large group is never compared with itself.
+    """
+    once = (F.col("b.component") == F.col("a.largest")) | (F.col("a.set_id") < F.col("b.set_id"))
+    earlier = F.coalesce(F.col("a.previous") == F.col("b.previous"), F.lit(False))  # they meet one shingle earlier, too
+    return _pairs(grouped.where("component != largest"), grouped, percent, (F.col("a.component") != F.col("b.component")) & once & ~earlier)
 
 
 def _matching(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
@@ -155,14 +185,20 @@ def _links(pairs: DataFrame, sets: DataFrame, docs: DataFrame, words_each: int,
     fragments = texts.select("text").mapInArrow(mapper(_fragments(words_each)), FRAGMENT)
     one = fragments.select(F.col("set_id").alias("a"), "fragment", F.col("members").alias("members_a"))
     other = fragments.select(F.col("set_id").alias("b"), "fragment", F.col("members").alias("members_b"))
-    pair = ["a", "b", "size_a", "size_b"]
+    pair = ["a", "b", "both"]
     return (pairs.join(one, "a").join(other, ["b", "fragment"])
             .groupBy(*pair, "fragment").agg(F.max(F.size(F.array_intersect("members_a", "members_b"))).alias("overlap"))  # once for repeated rows
             .groupBy(*pair).agg(F.sum("overlap").alias("overlap"))
-            .where(F.col("overlap") >= _least_overlap(F.col("size_a"), F.col("size_b"), percent))
+            .where(F.col("overlap") >= _least_overlap(F.col("both"), percent))
             .select(F.col("a").alias("src"), F.col("b").alias("dst")))
 
 
+def _linked(links: DataFrame) -> DataFrame:
+    """The component of each set that has a link: node, component."""
+    nodes = links.select(F.col("src").alias("node")).union(links.select("dst")).distinct()
+    return reliable_checkpoint(connected_components(nodes, links, edges_within_nodes=True))
+
+
 def similar_groups(docs: DataFrame, words_each: int = 5, percent: int = 80) -> DataFrame:
     """The group of each document: doc_id, n_shingles (distinct shingles) and component_id.
 
@@ -178,16 +214,18 @@ def similar_groups(docs: DataFrame, words_each: int = 5, percent: int = 80) -> D
     copies = full.join(holders, "set_id").where("doc_id != holder").select("doc_id", "version")
     sets = _matching(docs, copies, "left_anti").mapInArrow(mapper(_sets(words_each, percent)), SETS)
     sets = reliable_checkpoint(sets.withColumn("row", F.monotonically_increasing_id()))  # a short key, fixed once written
-    pairs = reliable_checkpoint(_candidates(sets.where("shingles > 0"), percent).distinct())
-
-    nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    nearest = pairs.groupBy("b").agg(F.min_by(F.struct("a", "size_a", "size_b"), F.struct("apart", "a")).alias("pair")).select("b", "pair.*")
-    links = reliable_checkpoint(_links(nearest, sets, docs, words_each, percent))
-    groups = reliable_checkpoint(connected_components(nodes, links, edges_within_nodes=True))
-    of_a, of_b = (groups.select(F.col("node").alias(x), F.col("component").alias(f"group_{x}")) for x in ("a", "b"))
-    open_pairs = pairs.join(of_a, "a").join(of_b, "b").where("group_a != group_b").select("a", "b", "size_a", "size_b")
-    links = links.unionByName(_links(open_pairs, sets, docs, words_each, percent))
-    groups = reliable_checkpoint(connected_components(nodes, links, edges_within_nodes=True))
+    members = reliable_checkpoint(_members(sets.where("shingles > 0"), percent))
+
+    compared = reliable_checkpoint(_star_pairs(members, members, F.col("set_id"), percent))
+    links = reliable_checkpoint(_links(compared, sets, docs, words_each, percent))
+    for last in (False, True):
+        grouped = _by_group(members, _linked(links))
+        pairs = _open_pairs(grouped, percent) if last else _star_pairs(
+            grouped.where("component = largest"), grouped.where("component != largest"), F.xxhash64("set_id", "shingle"), percent)
+        pairs = reliable_checkpoint(pairs.join(compared, ["a", "b"], "left_anti"))
+        compared = compared.unionByName(pairs)
+        links = reliable_checkpoint(links.unionByName(_links(pairs, sets, docs, words_each, percent)))
+    groups = _linked(links)
 
     found = (full.select("doc_id", "shingles", "set_id").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
              .withColumn("component", F.coalesce("component", "set_id")))
