@@ -14,13 +14,10 @@ at any point gives the same final rows, none lost or written twice.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StructType
 
 from rhymebook.operators import checks
 from rhymebook.plans.dataset import any_path
@@ -35,12 +32,6 @@ INVALID = "invalid"
 SMALL_RHYME_STREAM_COLUMNS = ["source_file", "line_no", *SMALL_RHYME_COLUMNS]
 HEADWORD_STREAM_COLUMNS = ["source_file", "line_no", "small_rhyme_id", "headword", "gloss"]
 
-_ROUTED_SCHEMA = (
-    "source_file string, line_no bigint, received_at timestamp, line string, small_rhyme_id bigint, "
-    "initial string, openness string, division int, chongniu string, rhyme string, tone string, "
-    "upper_speller string, lower_speller string, status string, reason string")
-_ROUTED_COLUMNS = [f.split()[0] for f in _ROUTED_SCHEMA.split(", ")]
-
 
 def read_landed_lines(spark: SparkSession, path: str, max_files_per_trigger: int = 16) -> DataFrame:
     """A stream of line rows from the Parquet files landing under ``path`` (globs allowed)."""
@@ -70,20 +61,19 @@ def _error_rules(parsed: DataFrame, row_findings) -> DataFrame:
     return parsed.withColumn("errors", F.array_sort(F.array_distinct(F.transform(findings, lambda x: x["rule"]))))
 
 
-def _first_valid_line_wins(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    pdf = pd.concat(list(batches), ignore_index=True)
-    if str(key[0]).startswith("line:"):
-        pdf["status"] = INVALID
-        pdf["reason"] = pdf["errors"].map(lambda rules: ",".join(rules))
-    else:
-        pdf = pdf.sort_values(["arrival_us", "source_file", "line_no"], kind="stable").reset_index(drop=True)
-        pdf["status"] = DUPLICATE
-        pdf["reason"] = DUPLICATE
-        if not state.exists:
-            pdf.loc[0, "status"] = LOADED
-            pdf.loc[0, "reason"] = None
-            state.update((True,))
-    yield pdf[_ROUTED_COLUMNS]
+def _route_small_rhymes(flagged: DataFrame, loaded_ids: DataFrame) -> DataFrame:
+    """Add status and reason to each line of a micro-batch, given the ids that earlier ones loaded."""
+    valid = flagged.where(F.size("errors") == 0)
+    place = F.struct("received_at", "source_file", "line_no", "line")
+    firsts = valid.groupBy("small_rhyme_id").agg(F.min(place).alias("first"))
+    # The batch's ids are the small side, so the loaded table is scanned but not shuffled.
+    loaded = loaded_ids.join(firsts.select("small_rhyme_id"), "small_rhyme_id", "left_semi").distinct()
+    new = firsts.join(loaded, "small_rhyme_id", "left_anti")
+    judged = valid.join(new, "small_rhyme_id", "left").withColumn(
+        "status", F.when(F.col("first") == place, F.lit(LOADED)).otherwise(F.lit(DUPLICATE))).drop("first")
+    judged = judged.withColumn("reason", F.when(F.col("status") == DUPLICATE, F.lit(DUPLICATE)))
+    invalid = flagged.where(F.size("errors") > 0).withColumns({"status": F.lit(INVALID), "reason": F.concat_ws(",", "errors")})
+    return judged.unionByName(invalid)
 
 
 def ingest_small_rhymes(lines: DataFrame, table_dir: str, quarantine_dir: str, checkpoint: str,
@@ -91,33 +81,29 @@ def ingest_small_rhymes(lines: DataFrame, table_dir: str, quarantine_dir: str, c
     """Load each new small-rhyme id once, from its earliest valid line; set other lines aside.
 
     A line is valid when it has no row-level error (field count, id, lengths,
-    allowed values, division range). Per id, state remembers whether it was
-    loaded; within a micro-batch the earliest line by (received_at,
-    source_file, line_no) wins. Later valid lines of a loaded id are
-    quarantined as ``duplicate``, invalid lines with their error rules.
-    Invalid lines are keyed by their own position and never touch the state.
+    allowed values, division range). Within a micro-batch the earliest line by
+    (received_at, source_file, line_no) wins; ids that an earlier batch wrote
+    to the table are not loaded again. Later valid lines of a loaded id are
+    quarantined as ``duplicate``, invalid lines with their error rules. A line
+    delivered twice in one batch counts once. A replayed batch looks only at
+    the batches before it, never at its own unfinished output.
     """
-    parsed = parse_small_rhyme_lines(lines)
-    flagged = _error_rules(parsed, checks.small_rhyme_finding_columns(checks.ROW_RULES))
-    key = F.when(F.size("errors") == 0, F.concat(F.lit("id:"), F.col("small_rhyme_id").cast("string"))).otherwise(
-        F.concat_ws("\u0000", F.lit("line:"), F.col("source_file"), F.col("line_no").cast("string")))
-    routed = (flagged.withColumn("_key", key).withColumn("arrival_us", F.unix_micros("received_at"))
-              .groupBy("_key")
-              .applyInPandasWithState(_first_valid_line_wins, _ROUTED_SCHEMA, "loaded boolean", "append",
-                                      GroupStateTimeout.NoTimeout))
+    spark = lines.sparkSession
+    flagged = _error_rules(parse_small_rhyme_lines(lines), checks.small_rhyme_finding_columns(checks.ROW_RULES))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        earlier = read_batches(spark, table_dir, "small_rhyme_id bigint, batch bigint").where(F.col("batch") < batch_id)
+        routed = _route_small_rhymes(batch, earlier.select("small_rhyme_id")).persist()
         try:
-            _write_batch(batch.where(F.col("status") == LOADED).select(*SMALL_RHYME_STREAM_COLUMNS, "received_at"),
-                         table_dir, batch_id)
-            _write_batch(batch.where(F.col("status") != LOADED)
+            _write_batch(routed.where(F.col("status") == LOADED).select(*SMALL_RHYME_STREAM_COLUMNS, "received_at")
+                         .dropDuplicates(["small_rhyme_id"]), table_dir, batch_id)
+            _write_batch(routed.where(F.col("status") != LOADED)
                          .select("source_file", "line_no", "line", "received_at", "status", "reason"),
                          quarantine_dir, batch_id)
         finally:
-            batch.unpersist()
+            routed.unpersist()
 
-    return _start(routed, sink, checkpoint, available_now)
+    return _start(flagged, sink, checkpoint, available_now)
 
 
 def ingest_headwords(lines: DataFrame, table_dir: str, quarantine_dir: str, checkpoint: str,
@@ -147,10 +133,15 @@ def ingest_headwords(lines: DataFrame, table_dir: str, quarantine_dir: str, chec
 
 
 def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    """All rows written by a streaming sink, across its batch folders; none before the first batch."""
+    """All rows written by a streaming sink, across its batch folders; none before the first batch.
+
+    A column `batch` in the schema gives the number of the batch.
+    """
     if not any_path(spark, f"{root.rstrip('/')}/batch=*"):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/batch=*")
+    fields = StructType.fromDDL(schema).names
+    return (spark.read.schema(schema).option("basePath", root).parquet(f"{root.rstrip('/')}/batch=*")
+            .select(*fields))
 
 
 SMALL_RHYME_TABLE_SCHEMA = ("source_file string, line_no bigint, small_rhyme_id bigint, initial string, "

@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+from pyspark.errors import StreamingQueryException
 
 from linetables import lines_df
 from rhymebook.streaming import ingest
@@ -43,6 +45,32 @@ def test_small_rhyme_stream_with_restart(spark, scratch):
         ("f3", 2, "duplicate")]
 
 
+def test_small_rhyme_stream_stopped_between_its_two_writes(spark, scratch, monkeypatch):
+    out = {x: os.path.join(scratch, x) for x in ("landing", "table", "bad", "checkpoint")}
+    os.makedirs(out["landing"])
+    land(lines_df(spark, FILES, ARRIVALS), out["landing"])
+    write = ingest._write_batch
+
+    def run():
+        ingest.ingest_small_rhymes(ingest.read_landed_lines(spark, out["landing"], 1), out["table"], out["bad"],
+                                   out["checkpoint"]).awaitTermination()
+
+    def stop_before_second_quarantine(df, root, batch_id):
+        if root == out["bad"] and batch_id == 1:
+            raise OSError("stopped")
+        write(df, root, batch_id)
+
+    monkeypatch.setattr(ingest, "_write_batch", stop_before_second_quarantine)
+    with pytest.raises(StreamingQueryException):
+        run()
+    monkeypatch.setattr(ingest, "_write_batch", write)
+    run()
+    table = ingest.read_batches(spark, out["table"], ingest.SMALL_RHYME_TABLE_SCHEMA)
+    assert sorted((r["small_rhyme_id"], r["source_file"], r["line_no"]) for r in table.collect()) == [
+        (1, "f1", 2), (2, "f1", 3), (3, "f2", 3), (5, "f3", 3)]
+    assert ingest.read_batches(spark, out["bad"], "line string").count() == 5
+
+
 def test_headword_stream_and_validation_counts(spark, scratch):
     landing_h = os.path.join(scratch, "landing_h")
     landing_r = os.path.join(scratch, "landing_r")
