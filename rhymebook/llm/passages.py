@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -75,6 +76,7 @@ def _stretches(batch: pa.RecordBatch) -> pa.RecordBatch:
 
 def _opened(batch: pa.RecordBatch) -> pa.RecordBatch:
     """The edges of the listed stretches of each text."""
+    batch = batch.filter(pc.greater(pc.list_value_length(batch["starts"]), 0))
     found = _Edges(batch["text"])
     starts = batch["starts"]
     owner = np.repeat(np.arange(len(batch)), np.diff(np.asarray(starts.offsets)))
@@ -92,26 +94,29 @@ def _opened(batch: pa.RecordBatch) -> pa.RecordBatch:
         ["anchor", "edge", "doc_id", "version", "start", "again"])
 
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
-    """The repeated edges of each document, as runs: doc_id, version, and spans, an array of (start, edges).
+def _with_spans(docs: DataFrame) -> DataFrame:
+    """Add `spans`, the repeated stretches as (start, edges), and `edges`, the starts of other repeated edges.
 
     A run of `edges` edges from word `start` covers edges + WINDOW - 1 words. `docs` has doc_id, version (a hash of the
     text) and text. An edge repeats if a smaller doc_id has it, or the same text has it further up.
     """
-    docs = docs.select("doc_id", "version", "text").where(F.col("doc_id").isNotNull())
-    stretches = docs.mapInArrow(mapper(_stretches), STRETCH)
+    stretches = docs.select("doc_id", "version", "text").where(F.col("doc_id").isNotNull()).mapInArrow(mapper(_stretches), STRETCH)
     anchors = (stretches.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.min("path").alias("low"), F.max("path").alias("high"),
                                                F.min("doc_id").alias("first"))
                .where("n > 1").select("anchor", "first", (F.col("low") != F.col("high")).alias("branches")))
+    opened = F.col("branches") & ~F.col("again")
     met = reliable_checkpoint(
-        stretches.drop("path").join(anchors, "anchor").where("again OR branches OR doc_id > first")
-        .select("doc_id", "version", "start", "edges", (F.col("branches") & ~F.col("again")).alias("open")))
-    wanted = met.where("open").groupBy("doc_id", "version").agg(F.collect_list("start").alias("starts"))
-    edges = reliable_checkpoint(docs.join(wanted, ["doc_id", "version"]).mapInArrow(mapper(_opened), EDGE))
+        stretches.drop("path").join(anchors, "anchor").where("again OR branches OR doc_id > first").groupBy("doc_id", "version")
+        .agg(F.collect_list(F.when(opened, F.col("start"))).alias("starts"),  # nulls are left out of lists
+             F.collect_list(F.when(~opened, F.struct("start", "edges"))).alias("spans")))
+    # All three uses of `marked` read one shuffle of the texts. Columns or rows must not be left out before mapInArrow, as
+    # Spark would then shuffle the texts anew for each use.
+    marked = docs.join(met, ["doc_id", "version"], "left")
+    edges = marked.mapInArrow(mapper(_opened), EDGE)
     firsts = edges.groupBy("anchor", "edge").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("first")).where("n > 1").drop("n")
-    later = edges.join(firsts, ["anchor", "edge"]).where("again OR doc_id > first").select("doc_id", "version", "start", F.lit(1).alias("edges"))
-    return (met.where("NOT open").drop("open").unionByName(later).groupBy("doc_id", "version")
-            .agg(F.collect_list(F.struct("start", "edges")).alias("spans")))
+    later = (edges.join(firsts, ["anchor", "edge"]).where("again OR doc_id > first")
+             .groupBy("doc_id", "version").agg(F.collect_list("start").alias("edges")))
+    return marked.drop("starts").join(later, ["doc_id", "version"], "left")
 
 
 def _joined(words: Words, kept: np.ndarray) -> pa.Array:
@@ -137,18 +142,20 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     A null text has no words. Rows with one doc_id are not compared with each other, nor are rows without doc_id with any
     others. Columns of these names in the input are replaced.
     """
-    docs = docs.withColumn("version", F.hash("text"))
-    marked = docs.drop("spans").join(repeated_spans(docs), ["doc_id", "version"], "left").drop("version")
+    docs = docs.drop("starts", "spans", "edges").withColumn("version", F.hash("text"))
 
     def work(batch: pa.RecordBatch) -> list:
-        words, spans = split_words(batch["text"]), batch["spans"]
-        owner = np.repeat(np.arange(len(batch)), spans.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
-        parts = spans.flatten()
-        start = words.starts[owner] + parts.field("start").to_numpy(zero_copy_only=False)
+        words = split_words(batch["text"])
         change = np.zeros(len(words.begins) + 1, np.int64)
-        np.add.at(change, start, 1)
-        np.add.at(change, start + parts.field("edges").to_numpy(zero_copy_only=False) + WINDOW - 1, -1)
+        for column in ("spans", "edges"):
+            listed = batch[column]
+            first = words.starts[np.repeat(np.arange(len(batch)), pc.fill_null(pc.list_value_length(listed), 0))]
+            parts = listed.flatten()
+            start, edges = (parts, 1) if column == "edges" else (parts.field("start"), parts.field("edges").to_numpy(zero_copy_only=False))
+            first = first + start.to_numpy(zero_copy_only=False)
+            np.add.at(change, first, 1)
+            np.add.at(change, first + edges + WINDOW - 1, -1)
         kept = np.cumsum(change)[:-1] == 0
         return [pa.array(words.counts, pa.int64()), pa.array(sums(~kept, words.starts), pa.int64()), _joined(words, kept)]
 
-    return describe(marked, work, "n_words long, n_removed long, kept_text string").drop("spans")
+    return describe(_with_spans(docs), work, "n_words long, n_removed long, kept_text string").drop("version", "spans", "edges")
