@@ -27,6 +27,9 @@ SPACE = "▁"
 NORMAL, BYTE = 1, 6
 #: Cuts remembered at a time in each worker, and the longest that is remembered, in characters.
 REMEMBERED, LONGEST_REMEMBERED = 400_000, 48
+#: Texts of up to so many characters are merged without a heap.
+SHORT = 40
+NO_TOKEN = float("-inf")
 
 
 class PieceCodec(dict):
@@ -40,11 +43,11 @@ class PieceCodec(dict):
         if (spec.trainer_spec.model_type != 2 or not spec.trainer_spec.byte_fallback or options.precompiled_charsmap
                 or not options.add_dummy_prefix or options.remove_extra_whitespaces):
             raise ValueError("only merge-type models with byte fallback and plain text are supported")
-        self.names = [p.piece for p in spec.pieces]
         self.scores = {p.piece: p.score for p in spec.pieces if p.type == NORMAL}
-        self.ids = {p: i for i, p in enumerate(self.names) if p in self.scores}
+        self.ids = {p.piece: i for i, p in enumerate(spec.pieces) if p.type == NORMAL}
         self.bytes = {int(p.piece[3:5], 16): i for i, p in enumerate(spec.pieces) if p.type == BYTE}
         self.byte_of = {i: b for b, i in self.bytes.items()}
+        self.shown = [None if p.type == BYTE else p.piece.replace(SPACE, " ") for p in spec.pieces]
         if any(SPACE in p.lstrip(SPACE) or p.startswith(2 * SPACE) and p.strip(SPACE) for p in self.scores):
             raise ValueError("a token with a space inside is not supported")
         self.unknown = re.compile(f"([^{''.join(re.escape(p) for p in self.scores if len(p) == 1)}]+)")
@@ -53,10 +56,28 @@ class PieceCodec(dict):
             self.matches.add_word(piece, len(piece))
         self.matches.make_automaton()
         self.shorter = lru_cache(1 << 16)(self._shorter)
-        self.fits = lru_cache(1 << 18)(self._fits)
+        self.fits = lru_cache(1 << 19)(self._fits)
 
     def merge(self, text: str) -> list[str]:
         """Join neighbours, best score first and leftmost among equals, until no two form a token."""
+        return self._merge_long(text) if len(text) > SHORT else self._merge_short(text)
+
+    def _merge_short(self, text: str) -> list[str]:
+        """Look through all neighbours for each join: the quickest way for a few characters."""
+        parts, score = list(text), self.scores.get
+        joins = [score(a + b, NO_TOKEN) for a, b in zip(parts, parts[1:], strict=False)]
+        while joins and (best := max(joins)) != NO_TOKEN:
+            i = joins.index(best)
+            parts[i] += parts.pop(i + 1)
+            del joins[i]
+            if i < len(joins):
+                joins[i] = score(parts[i] + parts[i + 1], NO_TOKEN)
+            if i:
+                joins[i - 1] = score(parts[i - 1] + parts[i], NO_TOKEN)
+        return parts
+
+    def _merge_long(self, text: str) -> list[str]:
+        """Keep the possible joins in a heap, for runs of any length."""
         parts, after, before = list(text), list(range(1, len(text) + 1)), list(range(-1, len(text) - 1))
         waiting: list[tuple[float, int, str]] = []
 
@@ -93,13 +114,11 @@ class PieceCodec(dict):
         """The tokens of a text whose characters are all in the vocabulary, with a space at its start only."""
         longest = [1] * len(text)
         for end, size in self.matches.iter(text):
-            start = end - size + 1
-            if size > longest[start]:
-                longest[start] = size
-        failed, found, at, token = 0, [], 0, text[: longest[0]]
+            longest[end - size + 1] = size  # matches come by their ends, so the last one at a start is the longest
+        failed, found, at, token, fits = 0, [], 0, text[: longest[0]], self.fits
         while at < len(text):
             last = found[-1] if found else ""
-            while token and (failed >> (at + len(token)) & 1 or not self.fits(last, token)):
+            while token and (failed and failed >> (at + len(token)) & 1 or not fits(last, token)):
                 token = self.shorter(token)
             if token:
                 found.append(token)
@@ -132,6 +151,9 @@ class PieceCodec(dict):
 
     def decode(self, ids: list[int]) -> str:
         """The text of token ids; bytes that form no character become U+FFFD, one each."""
+        parts = [self.shown[i] for i in ids]
+        if None not in parts:
+            return "".join(parts)
         parts, run = [], bytearray()
         for i in [*ids, None]:
             if i in self.byte_of:
@@ -141,7 +163,7 @@ class PieceCodec(dict):
                 parts.append(run.decode("utf-8", "replace"))
                 run.clear()
             if i is not None:
-                parts.append(self.names[i].replace(SPACE, " "))
+                parts.append(self.shown[i])
         return "".join(parts)
 
     def __missing__(self, cut: str) -> tuple[int, str, str]:
