@@ -119,6 +119,24 @@ def _with_spans(docs: DataFrame) -> DataFrame:
     return marked.drop("starts").join(later, ["doc_id", "version"], "left")
 
 
+def _strings(data: np.ndarray, inside: np.ndarray, text_starts: np.ndarray) -> pa.Array:
+    """The bytes of each text that are marked as inside."""
+    offsets = np.concatenate(([0], np.cumsum(inside)))[text_starts]
+    return pa.Array.from_buffers(pa.large_string(), len(offsets) - 1, [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data[inside])]).cast(pa.string())
+
+
+def _cut(words: Words, kept: np.ndarray) -> pa.Array:
+    """Each text without the words that are not kept and the white space between two of them."""
+    gone = np.flatnonzero(~kept)
+    ends, owner = words.ends[gone], words.owner()[gone]
+    on = np.flatnonzero((gone[1:] == gone[:-1] + 1) & (owner[1:] == owner[:-1]))  # the next word of the text goes, too
+    ends[on] = words.begins[gone[on + 1]]
+    change = np.zeros(len(words.data) + 1, np.int64)
+    change[words.begins[gone]] += 1
+    change[ends] -= 1
+    return _strings(words.data, np.cumsum(change)[:-1] == 0, words.text_starts)
+
+
 def _joined(words: Words, kept: np.ndarray) -> pa.Array:
     """The kept words of each text with one space between."""
     data = words.data.copy()
@@ -130,15 +148,14 @@ def _joined(words: Words, kept: np.ndarray) -> pa.Array:
     change = np.zeros(len(data) + 2, np.int64)
     change[begins] += 1
     np.add.at(change, ends + 1 - last, -1)
-    inside = np.cumsum(change)[: len(data)] > 0
-    offsets = np.concatenate(([0], np.cumsum(inside)))[words.text_starts]
-    return pa.Array.from_buffers(pa.large_string(), len(offsets) - 1, [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data[inside])]).cast(pa.string())
+    return _strings(data, np.cumsum(change)[: len(data)] > 0, words.text_starts)
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
-    """Add n_words, n_removed and kept_text, the words left with one space between, to documents (doc_id, text).
+def remove_repeats(docs: DataFrame, one_space: bool = False) -> DataFrame:
+    """Add n_words, n_removed and kept_text, the text without its repeated passages, to documents (doc_id, text).
 
-    Every word covered by a repeated run of WINDOW words goes. Runs are judged on the input, not on what is left.
+    Every word covered by a repeated run of WINDOW words goes. Runs are judged on the input, not on what is left. White
+    space before, between and after the words left stays as it is; `one_space` puts one space between them instead.
     A null text has no words. Rows with one doc_id are not compared with each other, nor are rows without doc_id with any
     others. Columns of these names in the input are replaced.
     """
@@ -156,6 +173,6 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             np.add.at(change, first, 1)
             np.add.at(change, first + edges + WINDOW - 1, -1)
         kept = np.cumsum(change)[:-1] == 0
-        return [pa.array(words.counts, pa.int64()), pa.array(sums(~kept, words.starts), pa.int64()), _joined(words, kept)]
+        return [pa.array(words.counts, pa.int64()), pa.array(sums(~kept, words.starts), pa.int64()), (_joined if one_space else _cut)(words, kept)]
 
     return describe(_with_spans(docs), work, "n_words long, n_removed long, kept_text string").drop("version", "spans", "edges")

@@ -82,8 +82,8 @@ def archive_pages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def remove_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
-    """How many words of each document stand in passages that came before, and a digest of what is left."""
-    left = passages.remove_repeats(load(spark, root, "documents").select("doc_id", "text"))
+    """How many words of each document stand in passages that came before, and a digest of the words left, with one space between."""
+    left = passages.remove_repeats(load(spark, root, "documents").select("doc_id", "text"), one_space=True)
     return left.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 

@@ -8,6 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from rhymebook.llm import boilerplate, language, mixing, passages, pieces, quality, similar
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -31,7 +32,7 @@ def frame(spark, rows, columns="doc_id long, text string"):
 
 
 def test_remove_repeats(spark, texts):
-    seen, expected = set(), {}
+    seen, expected, cut = set(), {}, {}
     for doc_id, text in texts:
         words = WORD.findall(text or "")
         gone = set()
@@ -41,12 +42,25 @@ def test_remove_repeats(spark, texts):
                 gone.update(range(i, i + 20))
             seen.add(run)
         expected[doc_id] = (len(words), len(gone), " ".join(w for i, w in enumerate(words) if i not in gone))
-    found = passages.remove_repeats(frame(spark, texts).withColumn("n_words", F.lit("clash"))).collect()
+        parts = re.split(f"({WORD.pattern})", text or "")  # word i is part 2 * i + 1, with white space on both sides
+        cut[doc_id] = "".join(x for i, x in enumerate(parts) if not (i // 2 in gone if i % 2 else {i // 2 - 1, i // 2} <= gone))
+    docs = frame(spark, texts).withColumn("n_words", F.lit("clash"))
+    found = passages.remove_repeats(docs, one_space=True).collect()
     assert {r["doc_id"]: (r["n_words"], r["n_removed"], r["kept_text"]) for r in found} == expected
+    assert {r["doc_id"]: r["kept_text"] for r in passages.remove_repeats(docs).collect()} == cut
     assert passages.remove_repeats(frame(spark, [])).count() == 0
     assert [r["n_removed"] for r in passages.remove_repeats(frame(spark, [(None, "a " * 9)] * 2)).collect()] == [0, 0]
 
 
+def test_cut_passages_leave_white_space(spark):
+    passage = " ".join(f"w{i}" for i in range(25))
+    rows = [(1, passage, 0), (2, f"def f():\n\treturn  1\n\n{passage}\n\n    last  line\n", 0), (3, "a\n b", 4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long")
+    found = {r["doc_id"]: (r["text"], r["n_chars"]) for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()}
+    left = "def f():\n\treturn  1\n\n\n\n    last  line\n"
+    assert found == {1: (passage, 0), 2: (left, len(left)), 3: ("a\n b", 4)}
+
+
 @pytest.mark.parametrize(("words_each", "percent"), [(3, 90), (5, 80)])
 def test_similar_groups(spark, texts, words_each, percent):
     sets = {}
