@@ -1,6 +1,6 @@
 """Tell the language of a text from its subwords.
 
-Each run of three bytes around a letter is a subword, hashed into a table of embeddings. A text is the average of its
+Each run of three bytes around the first byte of a letter, of any script, is a subword, hashed into a table of embeddings. A text is the average of its
 subwords' embeddings, and a linear softmax over it gives the languages. The model is trained by stochastic gradient
 descent on a sample of labelled texts. As everything after the average is linear, a trained model is one table of
 language scores per subword, and a text of any length is scored by adding up table rows.
@@ -11,7 +11,10 @@ its probability is lower than that of every such text that was recognised correc
 
 from __future__ import annotations
 
+import sys
 from dataclasses import dataclass
+from functools import cache
+from unicodedata import category
 
 import numpy as np
 import pyarrow as pa
@@ -28,13 +31,32 @@ SAMPLE_TEXTS = 5000
 REJECTED_BELOW = 0.5
 UNKNOWN = "und"
 
-# Letters are A-Z, a-z and all bytes of characters beyond ASCII but those of U+0080 to U+00BF (lead byte C2) and of
-# general punctuation (lead byte E2), which hold signs. The rest ends a word and counts as a space.
-_LETTER = np.zeros(256, bool)
-_LETTER[ord("a") : ord("z") + 1] = True
-_LETTER[0xC3:0xF5] = True
-_LETTER[0xE2] = False
-_KEPT = np.where(_LETTER | (np.arange(256) >= 0x80), LOWER, 0x20).astype(np.uint32)
+_ASCII_LETTER = np.zeros(256, bool)
+_ASCII_LETTER[ord("a") : ord("z") + 1] = True
+# Next to a letter, ASCII characters other than letters end a word and count as a space.
+_KEPT = np.where(_ASCII_LETTER | (np.arange(256) >= 0x80), LOWER, 0x20).astype(np.uint32)
+
+
+@cache
+def _letters() -> np.ndarray:
+    """Whether each code point is a letter by its Unicode category; as long as four bytes of UTF-8 can count."""
+    found = np.zeros(1 << 21, bool)
+    found[: sys.maxunicode + 1] = [category(chr(point))[0] == "L" for point in range(sys.maxunicode + 1)]
+    return found
+
+
+def _letter_places(data: np.ndarray) -> np.ndarray:
+    """Where the letters of lower-case UTF-8 text start."""
+    letter = _ASCII_LETTER[data]
+    leads = np.flatnonzero(data >= 0xC0)
+    if len(leads):
+        first = data[leads].astype(np.int32)
+        second, third, fourth = (data[np.minimum(leads + i, len(data) - 1)].astype(np.int32) & 0x3F for i in (1, 2, 3))
+        two = (first & 0x1F) << 6 | second
+        three = (first & 0x0F) << 12 | second << 6 | third
+        four = (first & 0x07) << 18 | second << 12 | third << 6 | fourth
+        letter[leads] = _letters()[np.where(first < 0xE0, two, np.where(first < 0xF0, three, four))]
+    return np.flatnonzero(letter)
 
 
 def subwords(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -43,7 +65,7 @@ def subwords(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data = LOWER[data]
     codes = np.full(len(data) + 2, 0x20, np.uint32)
     codes[1:-1] = _KEPT[data]
-    places = np.flatnonzero(_LETTER[data])
+    places = _letter_places(data)
     before, after = codes[places], codes[places + 2]
     first, last = np.searchsorted(places, starts[:-1]), np.searchsorted(places, starts[1:])
     some = first < last

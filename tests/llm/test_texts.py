@@ -5,6 +5,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -123,6 +124,24 @@ def test_language(spark):
     assert {r["lang_pred"] for r in language.identify(docs, unknown).collect()} == {"und"}
 
 
+def test_letters_of_all_scripts(spark):
+    import unicodedata
+
+    import pyarrow as pa
+
+    points = [chr(i) for i in range(0x110000) if not 0xD800 <= i < 0xE000]
+    counts = np.diff(language.subwords(pa.array(points))[1])
+    assert [c for c, n in zip(points, counts) if (n > 0) != (unicodedata.category(c)[0] == "L")] == []
+    scripts = {"tifinagh": "ⵜⴰⵎⴰⵣⵉⵖⵜ", "coptic": "ⲙⲛⲧⲣⲙⲛⲕⲏⲙⲉ", "glagolitic": "ⰳⰾⰰⰳⱁⰾⰻⱌⰰ"}
+    rng = random.Random(4)
+    rows = [(i, " ".join("".join(rng.choices(scripts[s], k=6)) for _ in range(20)), s) for i, s in enumerate(list(scripts) * 60)]
+    signs = [(1000 + i, text, None) for i, text in enumerate(["😀 🎉🎉", "。、「」", "3 × 4 ÷ 2", "“…” — €"])]
+    docs = spark.createDataFrame(rows + signs, "doc_id long, text string, lang string")
+    model = language.train(docs, docs.select("doc_id", F.col("lang").alias("label")))
+    found = {r["doc_id"]: r["lang_pred"] for r in language.identify(docs, model).collect()}
+    assert found == {i: s or "und" for i, _, s in rows + signs}
+
+
 def test_quality_and_lines(spark):
     rng = random.Random(6)
     words = [f"{a}{b}" for a in ("the", "on", "er") for b in ("and", "ing", "ed", "ly")]
@@ -142,8 +161,6 @@ def test_quality_and_lines(spark):
 def test_line_decoding_finds_the_best_labels():
     import itertools
 
-    import numpy as np
-
     rng = np.random.default_rng(2)
     field = boilerplate.LineField(rng.normal(size=boilerplate.LINE_FEATURES), 0.3, rng.normal(size=(2, 2)))
     x, starts = rng.normal(size=(14, boilerplate.LINE_FEATURES)), np.array([0, 6, 6, 7, 14])
