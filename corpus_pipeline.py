@@ -6,38 +6,68 @@ stage reads what the one before it wrote, so a failed stage starts again from th
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rhymebook.llm import language, mixing, passages, pieces, queries, similar
-from rhymebook.plans.workspace import new_output_dir
+from rhymebook.operators.ordering import number_rows
+from rhymebook.plans.workspace import new_output_dir, reliable_checkpoint
 from rhymebook.sources.tables import load
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """The documents as doc_id, text and row, where each has a doc_id of its own and row holds the columns besides text.
+
+    Documents without a doc_id, or with one that others have, get new ones after all the rest, or before if no numbers
+    are left there. As the operators see no other columns, theirs can't clash with any.
+    """
+    others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"])
+    packed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", others.alias("row"))
+    shared = reliable_checkpoint(packed.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1 OR doc_id IS NULL")
+                                 .select(F.col("doc_id").alias("shared"), "n"))
+    count = shared.agg(F.sum("n")).first()[0]
+    if not count:
+        return packed
+    same = F.col("doc_id").eqNullSafe(F.col("shared"))
+    numbered = number_rows(packed.join(shared, same, "left_semi"), [F.asc_nulls_last("doc_id"), F.xxhash64("text")], "number")
+    low, high = packed.agg(F.coalesce(F.min("doc_id"), F.lit(0)), F.coalesce(F.max("doc_id"), F.lit(0))).first()
+    new = F.lit(high) + F.col("number") if high + count < 2**63 else F.lit(low) - F.col("number")
+    return packed.join(shared, same, "left_anti").unionByName(numbered.select(new.alias("doc_id"), "text", "row"))
+
+
+def _unpacked(keyed: DataFrame, columns: list[str], **changed: Column) -> DataFrame:
+    """The documents with the columns they had before `_keyed`, some of them changed."""
+    found = {"text": F.col("text")} | changed
+    return keyed.select(*[found.get(c, F.col("row")[c]).alias(c) for c in columns])
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents whose language can't be told, such as those without any letter."""
-    model = language.train(docs, docs.select("doc_id", F.col("lang").alias("label")))
-    return language.identify(docs, model).where(~F.col("rejected")).select(docs.columns)
+    keyed = _keyed(docs)
+    model = language.train(keyed, keyed.select("doc_id", F.col("row.lang").alias("label")))
+    return _unpacked(language.identify(keyed, model).where(~F.col("rejected")), docs.columns)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the document with the smallest doc_id of each group of near copies."""
-    first = similar.similar_groups(docs).where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    keyed = _keyed(docs)
+    first = similar.similar_groups(keyed).where(F.col("doc_id") == F.col("component_id")).select("doc_id")
+    return _unpacked(keyed.join(first, "doc_id", "left_semi"), docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Cut passages that an earlier document has; documents of which nothing is left go. Others stay as they are."""
-    cut = passages.remove_repeats(docs).where("n_removed < n_words OR n_words = 0")
+    cut = passages.remove_repeats(_keyed(docs)).where("n_removed < n_words OR n_words = 0")
     text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text"))
-    size = F.when(F.col("n_removed") > 0, F.length("kept_text")).otherwise(F.col("n_chars"))
-    return cut.withColumns({"text": text, "n_chars": size.cast("long")}).select(docs.columns)
+    size = F.when(F.col("n_removed") > 0, F.length("kept_text")).otherwise(F.col("row.n_chars"))
+    return _unpacked(cut, docs.columns, text=text, n_chars=size.cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Thin or repeat the documents of each source to its weight."""
-    sized = docs.withColumn("_words", mixing.word_count("text"))
-    return mixing.take(mixing.mix(sized, "_words", queries.SOURCE_WEIGHTS)).select(docs.columns)
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
+    sized = docs.select(row.alias("document"), "source", mixing.word_count("text").alias("words"))
+    return mixing.take(mixing.mix(sized, "words", queries.SOURCE_WEIGHTS)).select("document.*")
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

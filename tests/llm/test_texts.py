@@ -62,6 +62,22 @@ def test_cut_passages_leave_white_space(spark):
     assert found == {1: (passage, 0), 2: (left, len(left)), 3: ("a\n b", 4)}
 
 
+def test_stages_keep_odd_rows_apart(spark):
+    rng = random.Random(8)
+    a, b, c, d, e, passage = (" ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(40)) for _ in range(6))
+    texts = [(1, a), (None, b), (None, b), (None, c), (7, d), (7, d), (7, e), (2**63 - 1, a), (None, f"{passage}\n{a[::-1]}"), (None, f"{passage}\n{b[::-1]}")]
+    rows = [(i, t, "xx", "web", len(t), "v", "s", 5, 0.25, "r") for i, t in texts]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, version string, spans string, copies int, score double, row string")
+    assert sorted(corpus_pipeline.keep_known_languages(spark, docs, "").collect(), key=str) == sorted(docs.collect(), key=str)
+    one = corpus_pipeline.keep_one_of_similar(spark, docs, "")
+    kept = [rows[i] for i in (0, 1, 3, 4, 6, 8, 9)]
+    assert one.columns == docs.columns and sorted(map(tuple, one.collect()), key=str) == sorted(kept, key=str)
+    cut = corpus_pipeline.cut_repeated_passages(spark, spark.createDataFrame(kept, docs.schema), "")
+    assert cut.columns == docs.columns and sum(passage in r["text"] for r in cut.collect()) == 1 and cut.count() == len(kept)
+    mixed = corpus_pipeline.mix_sources(spark, docs, "")
+    assert mixed.columns == docs.columns and {tuple(r) for r in mixed.collect()} <= set(rows)
+
+
 @pytest.mark.parametrize(("words_each", "percent"), [(3, 90), (5, 80)])
 def test_similar_groups(spark, texts, words_each, percent):
     sets = {}
