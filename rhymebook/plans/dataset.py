@@ -88,17 +88,18 @@ def _stored_small_rhymes(parsed: DataFrame) -> DataFrame:
 def build_dataset(spark: SparkSession, rhyme_lines: DataFrame, headword_lines: DataFrame, target: str) -> DataFrame:
     """The whole build: parse, validate every rule, and publish only if no error is found.
 
-    Returns the full findings report, or the lines that are not valid UTF-8 if
-    there are any. With any error finding nothing is written and no view is
-    registered. Otherwise both tables are stored under
+    Returns the full findings report. A line that is not valid UTF-8 has that
+    finding only, as its text would give misleading ones. With any error finding
+    nothing is written and no view is registered. Otherwise both tables are stored under
     ``target`` (orphan entries included), the completion marker is written last
     and the four relations are registered by name.
     """
     refuse_existing(spark, target)
+    line = ["table_name", "source_file", "line_no"]
     broken = reliable_checkpoint(checks.check_encoding(rhyme_lines, headword_lines))
-    if broken.limit(1).count() > 0:  # broken text would give misleading findings elsewhere
-        return broken
-    report = reliable_checkpoint(checks.validation_report(rhyme_lines, headword_lines))
+    # All lines are validated: an entry whose small rhyme is on a broken line is no orphan.
+    others = checks.validation_report(rhyme_lines, headword_lines).join(broken.select(line), line, "left_anti")
+    report = reliable_checkpoint(broken.unionByName(others))
     if report.where(F.col("severity") == checks.ERROR).limit(1).count() > 0:
         return report
     root = target.rstrip("/")

@@ -100,7 +100,8 @@ def test_build_with_broken_text_writes_nothing(spark, scratch):
     rhymes = lines_df(spark, {"r": CLEAN_RHYMES}).withColumn(  # made up: a character cut off after its first byte
         "line", F.when(F.col("line_no") == 2, F.concat("line", F.expr("CAST(X'E6' AS STRING)"))).otherwise(F.col("line")))
     report = dataset.build_dataset(spark, rhymes, lines_df(spark, {"h": CLEAN_HEADWORDS}), target)
-    assert [(r["rule"], r["line_no"]) for r in report.collect()] == [("encoding", 2)]
+    # Entries of the small rhyme on the broken line are no orphans.
+    assert sorted((r["rule"], r["line_no"]) for r in report.collect()) == [("encoding", 2), ("reference", 4)]
     assert not os.path.exists(target)
 
 
