@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from linetables import lines_df
-from rhymebook.plans import dataset
+from rhymebook.plans import dataset, jobs
 
 CLEAN_RHYMES = ["小韻號,母,呼,等,重紐,韻,聲,反切", "1,端,,一,,東,平,德紅", "2,見,開,三,B,支,平,居宜"]
 CLEAN_HEADWORDS = ["小韻號,字頭,釋義", "1,東,方", "1,凍,", "9,孤,無"]
@@ -84,6 +84,13 @@ def test_upsert_latest_line_wins_and_is_idempotent(spark, scratch):
                                                                                  .collect()))
 
 
+def test_the_last_load_is_merged_again(spark, data_dir):
+    current = jobs.upsert_small_rhymes(spark, f"{data_dir}/sf0.001")
+    table, last = os.path.split(os.path.dirname(current.inputFiles()[0]))
+    assert last == "v00000003"
+    assert set(spark.read.parquet(f"{table}/v00000002").collect()) == set(spark.read.parquet(f"{table}/{last}").collect())
+
+
 def test_build_from_files(spark, scratch):
     for name, lines in (("r.csv", CLEAN_RHYMES), ("h.csv", CLEAN_HEADWORDS)):
         with open(os.path.join(scratch, name), "w", encoding="utf-8") as f:
