@@ -15,8 +15,6 @@ from __future__ import annotations
 import hashlib
 import heapq
 import re
-from functools import lru_cache
-
 import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,15 +23,15 @@ from rhymebook.llm.words import describe
 
 SPACE = "▁"
 NORMAL, BYTE = 1, 6
-#: Cuts remembered at a time in each worker, and the longest that is remembered, in characters.
-REMEMBERED, LONGEST_REMEMBERED = 400_000, 48
+#: What a worker remembers at a time: cuts, of up to so many characters, and pairs of tokens. Together about 80 MB.
+CUTS, LONGEST_CUT, PAIRS = 200_000, 48, 200_000
 #: Texts of up to so many characters are merged without a heap.
 SHORT = 40
 NO_TOKEN = float("-inf")
 
 
 class PieceCodec(dict):
-    """A model's tokens. As a dict: a cut of text -> (number of tokens, ids joined by commas, decoded text)."""
+    """A model's tokens. As a dict: a cut of text -> (ids joined by commas, decoded text)."""
 
     def __init__(self, model: bytes):
         from sentencepiece import sentencepiece_model_pb2
@@ -55,8 +53,10 @@ class PieceCodec(dict):
         for piece in self.scores:
             self.matches.add_word(piece, len(piece))
         self.matches.make_automaton()
-        self.shorter = lru_cache(1 << 16)(self._shorter)
-        self.fits = lru_cache(1 << 19)(self._fits)
+        self.shorter = {"": ""}
+        for piece in sorted(self.scores, key=len):
+            self.shorter[piece] = next((piece[:n] for n in range(len(piece) - 1, 0, -1) if piece[:n] in self.scores), "")
+        self.pairs: dict[int, bool] = {}
 
     def merge(self, text: str) -> list[str]:
         """Join neighbours, best score first and leftmost among equals, until no two form a token."""
@@ -102,32 +102,40 @@ class PieceCodec(dict):
             consider(left)
         return [p for p in parts if p]
 
-    def _shorter(self, token: str) -> str:
-        """The longest token that this one starts with, or nothing."""
-        return next((token[:n] for n in range(len(token) - 1, 0, -1) if token[:n] in self.scores), "")
-
-    def _fits(self, left: str, right: str) -> bool:
+    def fits(self, pair: int, left: str, right: str) -> bool:
         """Whether merging the joint text gives these two tokens; for an empty left, this one token."""
-        return self.merge(left + right) == ([left, right] if left else [right])
+        if len(self.pairs) >= PAIRS:
+            self.pairs.clear()
+        found = self.pairs[pair] = self.merge(left + right) == ([left, right] if left else [right])
+        return found
 
     def search(self, text: str) -> list[str]:
         """The tokens of a text whose characters are all in the vocabulary, with a space at its start only."""
         longest = [1] * len(text)
         for end, size in self.matches.iter(text):
             longest[end - size + 1] = size  # matches come by their ends, so the last one at a start is the longest
-        failed, found, at, token, fits = 0, [], 0, text[: longest[0]], self.fits
+        ids, known = self.ids, self.pairs.get
+        failed, found, at, before, token = 0, [], 0, 0, text[: longest[0]]
         while at < len(text):
-            last = found[-1] if found else ""
-            while token and (failed and failed >> (at + len(token)) & 1 or not fits(last, token)):
-                token = self.shorter(token)
+            while token:
+                number = ids[token]
+                fits = known(before + number)
+                if fits is None:
+                    fits = self.fits(before + number, found[-1] if found else "", token)
+                if fits and not (failed and failed >> (at + len(token)) & 1):
+                    break
+                token = self.shorter[token]
             if token:
                 found.append(token)
                 at += len(token)
+                before = number + 1 << 32
                 token = text[at : at + longest[at]] if at < len(text) else ""
             else:
                 failed |= 1 << at
                 token = found.pop()
                 at -= len(token)
+                before = ids[found[-1]] + 1 << 32 if found else 0
+                token = self.shorter[token]
         return found
 
     def encode_cut(self, cut: str) -> list[int]:
@@ -166,11 +174,12 @@ class PieceCodec(dict):
                 parts.append(self.shown[i])
         return "".join(parts)
 
-    def __missing__(self, cut: str) -> tuple[int, str, str]:
-        ids = self.encode_cut(cut)
-        found = len(ids), ",".join(map(str, ids)), self.decode(ids)
-        if len(cut) <= LONGEST_REMEMBERED:
-            if len(self) >= REMEMBERED:
+    def __missing__(self, cut: str) -> tuple[str, str]:
+        ids = self.encode_cut(cut.replace(" ", SPACE))
+        decoded = self.decode(ids)
+        found = ",".join(map(str, ids)), cut if decoded == cut else decoded  # one string in memory, not two
+        if len(cut) <= LONGEST_CUT:
+            if len(self) >= CUTS:
                 self.clear()
             self[cut] = found
         return found
@@ -179,11 +188,12 @@ class PieceCodec(dict):
         """The number of tokens of a text, their ids joined by commas, and the text decoded from them."""
         if not text:
             return 0, "", ""
-        cuts = [self[c] for c in _CUTS.findall(SPACE + text.replace(" ", SPACE))]
-        return sum(c[0] for c in cuts), ",".join([c[1] for c in cuts]), "".join([c[2] for c in cuts])[1:]
+        cuts = [self[c] for c in _CUT.findall(" " + text)]
+        ids = ",".join([c[0] for c in cuts])
+        return ids.count(",") + 1, ids, "".join([c[1] for c in cuts])[1:]
 
 
-_CUTS = re.compile(f"{SPACE}+[^{SPACE}\n]*|\n+|[^{SPACE}\n]+")
+_CUT = re.compile(f"[ {SPACE}]+[^ {SPACE}\n]*|\n+|[^ {SPACE}\n]+")
 _codecs: dict[str, PieceCodec] = {}
 
 

@@ -187,3 +187,14 @@ def test_line_decoding_finds_the_best_labels():
             return total + sum(field.steps[p, q] for p, q in zip(labels, labels[1:]))
         if b > a:
             assert tuple(found[a:b]) == max(itertools.product((0, 1), repeat=b - a), key=worth)
+
+
+def test_pipeline_runs_all_stages(spark, data_dir):
+    import sentencepiece
+
+    found = corpus_pipeline.run(spark, f"{data_dir}/sf0.001").collect()
+    known = {r["doc_id"]: r["text"] for r in spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").collect()}
+    library = sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    assert found and {r["doc_id"] for r in found} <= set(known)
+    whole = [r for r in found if r["token_ids"] == library.encode(known[r["doc_id"]])]
+    assert len(whole) > len(found) / 2  # the others lost passages that other documents have
