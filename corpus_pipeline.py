@@ -65,9 +65,11 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> Da
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Thin or repeat the documents of each source to its weight."""
-    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
-    sized = docs.select(row.alias("document"), "source", mixing.word_count("text").alias("words"))
-    return mixing.take(mixing.mix(sized, "words", queries.SOURCE_WEIGHTS)).select("document.*")
+    keyed = _keyed(docs)
+    # Only ids are ranked; the texts are joined to the copies that each document gets.
+    sized = keyed.select("doc_id", F.col("row.source").alias("source"), mixing.word_count("text").alias("words"))
+    copies = mixing.mix(sized, "words", queries.SOURCE_WEIGHTS).select("doc_id", "copies")
+    return _unpacked(mixing.take(keyed.join(copies, "doc_id")), docs.columns)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
