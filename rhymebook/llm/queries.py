@@ -10,7 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rhymebook.llm import boilerplate, language, mixing, nearest, passages, pieces, quality, similar, warc
+from rhymebook.llm import (boilerplate, common_lines, infill, language, mixing, nearest, passages, pieces, quality, resampling, similar,
+                           warc)
 from rhymebook.plans.workspace import new_output_dir
 from rhymebook.sources.tables import load
 
@@ -90,3 +91,26 @@ def remove_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def group_similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """The group of near copies of each document: three-word shingles, at least 90 % of them shared."""
     return similar.similar_groups(load(spark, root, "documents"), words_each=3, percent=90)
+
+
+def make_infill(spark: SparkSession, root: str) -> DataFrame:
+    """Form and size of the parts of each document's fill-in-the-middle example, with digests of it and of the text read back."""
+    made = infill.make_infill(load(spark, root, "documents").select("doc_id", "text"))
+    read = made.select("doc_id", "n_units", "form", "output").withColumn("parts", infill.read_parts("output", "form"))
+    return read.select("doc_id", F.col("n_units").alias("n"), "form", F.length("parts.prefix").cast("long").alias("prefix_chars"),
+                       F.length("parts.middle").cast("long").alias("middle_chars"), F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(infill.restored("output", "parts"), 256).alias("restored_sha256"))
+
+
+def drop_common_lines(spark: SparkSession, root: str) -> DataFrame:
+    """How many lines of each document are common ones that a later document keeps, and a digest of the text without them."""
+    left = common_lines.drop_common_lines(load(spark, root, "documents").select("doc_id", "text"))
+    return left.select("doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def resample_to_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    """Draw a tenth of the documents so that their words come near those of the benchmark texts."""
+    docs = load(spark, root, "documents").select("doc_id", "text")
+    gains = resampling.bucket_gains(resampling.count_features(docs), resampling.count_features(load(spark, root, "benchmark")))
+    drawn = resampling.draw(resampling.weigh(docs, gains, keep_text=False))
+    return drawn.select("doc_id", "n_features", "weight", "score", F.col("rank").cast("long").alias("rank"))

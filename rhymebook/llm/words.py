@@ -94,12 +94,12 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, starts - starts[0]
 
 
-def split_words(texts: pa.Array, lower: bool = False) -> Words:
-    """Find the words of each text; `lower` turns A-Z into a-z first."""
+def split_words(texts: pa.Array, lower: bool = False, gaps: np.ndarray = SPACE) -> Words:
+    """Find the words of each text; `lower` turns A-Z into a-z first. `gaps` marks the bytes between words."""
     data, text_starts = text_bytes(texts)
     if lower:
         data = LOWER[data]
-    inside = ~SPACE[data]
+    inside = ~gaps[data]
     begin, end = inside.copy(), inside.copy()
     begin[1:] &= ~inside[:-1]
     end[:-1] &= ~inside[1:]
