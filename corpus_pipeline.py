@@ -51,8 +51,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the document with the smallest doc_id of each group of near copies."""
     keyed = _keyed(docs)
-    first = similar.similar_groups(keyed).where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    return _unpacked(keyed.join(first, "doc_id", "left_semi"), docs.columns)
+    copies = reliable_checkpoint(similar.similar_groups(keyed).where(F.col("doc_id") != F.col("component_id")).select("doc_id"))
+    few = copies.count() <= similar.BROADCAST_IDS  # then the texts need no shuffle
+    return _unpacked(keyed.join(F.broadcast(copies) if few else copies, "doc_id", "left_anti"), docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
