@@ -19,7 +19,7 @@ compare lines with each other use aggregation and joins:
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -116,18 +116,22 @@ def headword_row_findings(parsed_headwords: DataFrame, rules: Iterable[str] = RO
     return _explode_findings(parsed_headwords, HEADWORDS, headword_finding_columns(rules))
 
 
-def small_rhyme_id_counts(parsed_rhymes: DataFrame) -> DataFrame:
-    """(small_rhyme_id, count): lines per non-null parsed id, partially aggregated before the shuffle."""
+def small_rhyme_id_counts(parsed_rhymes: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """(small_rhyme_id, count): lines per non-null parsed id, partially aggregated before the shuffle.
+
+    ``scope`` names columns that tell independent inputs apart: ids are then counted, and looked up, within each.
+    """
     ids = parsed_rhymes.where(F.col("parse_error").isNull() & F.col("small_rhyme_id").isNotNull())
-    return ids.groupBy("small_rhyme_id").count()
+    return ids.groupBy(*scope, "small_rhyme_id").count()
 
 
-def unique_findings(parsed_rhymes: DataFrame, id_counts: DataFrame | None = None) -> DataFrame:
+def unique_findings(parsed_rhymes: DataFrame, id_counts: DataFrame | None = None, scope: Sequence[str] = ()) -> DataFrame:
     """Every small-rhyme line whose parsed id occurs on two or more lines, each copy reported."""
     ids = parsed_rhymes.where(F.col("parse_error").isNull() & F.col("small_rhyme_id").isNotNull())
-    counts = small_rhyme_id_counts(parsed_rhymes) if id_counts is None else id_counts
-    repeated = counts.where(F.col("count") > 1).select("small_rhyme_id")
-    return (ids.join(repeated, "small_rhyme_id", "left_semi")
+    key = [*scope, "small_rhyme_id"]
+    counts = small_rhyme_id_counts(parsed_rhymes, scope) if id_counts is None else id_counts
+    repeated = counts.where(F.col("count") > 1).select(*key)
+    return (ids.join(repeated, key, "left_semi")
             .select(F.lit(SMALL_RHYMES).alias("table_name"), "source_file", "line_no", F.lit(UNIQUE).alias("rule"),
                     F.lit("small_rhyme_id").alias("column_name"),
                     F.col("small_rhyme_id").cast("string").alias("value"), F.lit(ERROR).alias("severity")))
@@ -140,28 +144,32 @@ def known_small_rhyme_ids(parsed_rhymes: DataFrame) -> DataFrame:
 
 
 def reference_findings(parsed_headwords: DataFrame, parsed_rhymes: DataFrame,
-                       id_counts: DataFrame | None = None) -> DataFrame:
+                       id_counts: DataFrame | None = None, scope: Sequence[str] = ()) -> DataFrame:
     """Headword lines whose small-rhyme id names no parsed small-rhyme line (warnings)."""
     entries = parsed_headwords.where(F.col("parse_error").isNull() & F.col("small_rhyme_id").isNotNull())
     # Filtering on the count keeps this aggregate identical to the unique rule's, so one exchange serves both.
+    key = [*scope, "small_rhyme_id"]
     known = (known_small_rhyme_ids(parsed_rhymes) if id_counts is None
-             else id_counts.where(F.col("count") > 0).select("small_rhyme_id"))
-    return (entries.join(known, "small_rhyme_id", "left_anti")
+             else id_counts.where(F.col("count") > 0).select(*key))
+    return (entries.join(known, key, "left_anti")
             .select(F.lit(HEADWORDS).alias("table_name"), "source_file", "line_no", F.lit(REFERENCE).alias("rule"),
                     F.lit("small_rhyme_id").alias("column_name"),
                     F.col("small_rhyme_id").cast("string").alias("value"), F.lit(WARNING).alias("severity")))
 
 
-def validation_report(rhyme_lines: DataFrame, headword_lines: DataFrame) -> DataFrame:
-    """All findings of every rule over both inputs, one row per finding."""
+def validation_report(rhyme_lines: DataFrame, headword_lines: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """All findings of every rule over both inputs, one row per finding.
+
+    With ``scope=["source_file"]``, lines are only compared with those of files of the same name.
+    """
     rhymes = parse_small_rhyme_lines(rhyme_lines)
     headwords = parse_headword_lines(headword_lines)
     # One per-id count serves both cross-line rules, so its exchange is planned once and reused.
-    id_counts = small_rhyme_id_counts(rhymes)
+    id_counts = small_rhyme_id_counts(rhymes, scope)
     return (small_rhyme_row_findings(rhymes)
-            .unionByName(unique_findings(rhymes, id_counts))
+            .unionByName(unique_findings(rhymes, id_counts, scope))
             .unionByName(headword_row_findings(headwords))
-            .unionByName(reference_findings(headwords, rhymes, id_counts)))
+            .unionByName(reference_findings(headwords, rhymes, id_counts, scope)))
 
 
 def check_unique_ids(rhyme_lines: DataFrame) -> DataFrame:

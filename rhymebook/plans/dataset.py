@@ -158,7 +158,7 @@ VIEW_NAMES = {
     "small_rhymes": "small_rhyme",
     "小韻": "small_rhyme",
     "headwords": "headword",
-    "headword": "headword",
+    "字頭": "headword",
     "small_rhymes_full": "small_rhymes_full",
     "小韻全": "small_rhymes_full",
     "headwords_full": "headwords_full",
@@ -182,16 +182,13 @@ def register_relations(spark: SparkSession, small_rhyme: DataFrame, headword: Da
 def register_views(spark: SparkSession, root: str) -> DataFrame:
     """Register the stored tables under ``root`` and their views; return (name, rows) per name.
 
-    The stored headwords are also registered as 字頭. A folder without its
-    completion marker is refused.
+    A folder without its completion marker is refused.
     """
     root = root.rstrip("/")
     if not is_complete(spark, root):
         raise IncompleteDatasetError(f"{root} has no completion marker: its build has not ended or has failed")
-    headword = spark.read.parquet(f"{root}/{HEADWORD_TABLE}")
-    names = register_relations(spark, spark.read.parquet(f"{root}/{SMALL_RHYME_TABLE}"), headword)
-    headword.createOrReplaceTempView("`字頭`")
-    return registered_row_counts(spark, names)
+    tables = (spark.read.parquet(f"{root}/{name}") for name in (SMALL_RHYME_TABLE, HEADWORD_TABLE))
+    return registered_row_counts(spark, register_relations(spark, *tables))
 
 
 def registered_row_counts(spark: SparkSession, names: list[str]) -> DataFrame:
@@ -299,7 +296,7 @@ REGISTER_VIEWS_SQL = """
 SELECT 'small_rhymes' AS name, count(*) AS rows FROM small_rhyme
 UNION ALL SELECT '小韻', count(*) FROM small_rhyme
 UNION ALL SELECT 'headwords', count(*) FROM headword
-UNION ALL SELECT 'headword', count(*) FROM headword
+UNION ALL SELECT '字頭', count(*) FROM headword
 UNION ALL SELECT 'small_rhymes_full', count(*) FROM small_rhyme
 UNION ALL SELECT '小韻全', count(*) FROM small_rhyme
 UNION ALL SELECT 'headwords_full', count(*) FROM headword h JOIN small_rhyme s ON h.small_rhyme_id = s.small_rhyme_id

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rhymebook.operators import checks, entries, homophones, landing, lateness, spellers, views
-from rhymebook.plans import dataset
+from rhymebook.plans import dataset, releases
 from rhymebook.plans.workspace import new_output_dir
 from rhymebook.sources import parse
-from rhymebook.sources.tables import HEADWORD, HEADWORD_LINES, RHYME_LINES, SMALL_RHYME, load
+from rhymebook.sources.tables import HEADWORD, HEADWORD_LINES, RAW_RELEASE, RHYME_LINES, SMALL_RHYME, load
 
 
 def _stored(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
@@ -120,6 +120,31 @@ def upsert_small_rhymes(spark: SparkSession, root: str) -> DataFrame:
     return current.select(*dataset.UPSERT_COLUMNS)
 
 
+# --- releases as raw files --------------------------------------------------------
+
+def read_landed_files(spark: SparkSession, root: str) -> DataFrame:
+    return releases.read_release_files(load(spark, root, RAW_RELEASE))
+
+
+def build_releases(spark: SparkSession, root: str) -> DataFrame:
+    return releases.build_releases(spark, load(spark, root, RAW_RELEASE), new_output_dir(spark, "releases"))
+
+
+def _published(spark: SparkSession, root: str) -> str:
+    """Build all releases and return the folder that holds those published."""
+    target = new_output_dir(spark, "releases")
+    releases.build_releases(spark, load(spark, root, RAW_RELEASE), target)
+    return target
+
+
+def release_changes(spark: SparkSession, root: str) -> DataFrame:
+    return releases.release_changes(spark, _published(spark, root))
+
+
+def entry_id_crosswalk(spark: SparkSession, root: str) -> DataFrame:
+    return releases.entry_id_crosswalk(spark, _published(spark, root))
+
+
 # --- stored-dictionary analyses ---------------------------------------------------
 
 def duplicate_headword_entries(spark: SparkSession, root: str) -> DataFrame:

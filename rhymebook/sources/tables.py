@@ -5,7 +5,9 @@ A dataset folder holds one Parquet table per relation:
 * ``small_rhyme`` - one row per small rhyme (homophone group);
 * ``headword`` - one row per dictionary entry;
 * ``rhyme_lines`` / ``headword_lines`` - one row per physical line of each
-  landed small-rhyme or headword file, with its file, line number and arrival.
+  landed small-rhyme or headword file, with its file, line number and arrival;
+* ``raw_release`` - one row per release of the dictionary, with its two files
+  as bytes.
 
 Reads go through ``spark.read.parquet`` so that column pruning and filter
 pushdown reach the scan.
@@ -19,6 +21,7 @@ SMALL_RHYME = "small_rhyme"
 HEADWORD = "headword"
 RHYME_LINES = "rhyme_lines"
 HEADWORD_LINES = "headword_lines"
+RAW_RELEASE = "raw_release"
 
 
 def table_path(root: str, name: str) -> str:
