@@ -251,3 +251,21 @@ SELECT rhyme AS "韻", CASE division WHEN 1 THEN '一' WHEN 2 THEN '二' WHEN 3
   count(*) FILTER (WHERE openness IS NULL) AS "中立"
 FROM small_rhyme GROUP BY 1, 2
 """
+
+
+def rhyme_tables(headword: DataFrame, small_rhyme: DataFrame) -> DataFrame:
+    """The dictionary as traditional rhyme tables (韻圖): a row for each final and tone, a cell for each known initial.
+
+    A cell holds the headword of the first entry, by id, with that position, or null where the sound system has a gap. Empty
+    headwords are left out. The first entry of each small rhyme is found before the join, so a busy one costs no more.
+    """
+    line = ["rhyme", "division", "openness", "chongniu", "tone"]
+    entry = F.min(F.struct("headword_id", "headword"))
+    firsts = headword.where(F.col("headword") != "").groupBy("small_rhyme_id").agg(entry.alias("entry"))
+    cells = (small_rhyme.withColumn("column", C.initial_ordinal(F.col("initial"))).where(F.col("column").isNotNull())
+             .join(firsts, "small_rhyme_id").groupBy(*line, "column").agg(F.min("entry").alias("entry"))
+             .groupBy(*line).agg(F.map_from_entries(F.collect_list(F.struct("column", "entry.headword"))).alias("found")))
+    columns = F.sequence(F.lit(1), F.lit(len(V.INITIALS)))
+    return cells.select(C.rhyme_group(F.col("rhyme")).alias("rhyme_group"), *line,
+                        F.transform(columns, lambda i: F.try_element_at("found", i)).alias("cells"))
+

@@ -27,6 +27,9 @@ BYTES_PER_RANGE_PARTITION = 64 * 1024 * 1024
 MAX_RANGE_PARTITIONS = 200_000
 UNKNOWN_SIZE = 1 << 62
 
+# Rows whose values one task sums up in a running total.
+ROWS_SUMMED_TOGETHER = 100_000
+
 
 def range_partitions(df: DataFrame) -> int:
     """Range partitions for sorting ``df``: enough for about 64 MB of input each.
@@ -74,3 +77,20 @@ def number_rows(df: DataFrame, order_by: Sequence[Column | str], name: str,
     # One row per range partition: the broadcast is bounded by the partition count.
     numbered = local.join(F.broadcast(offsets), part == F.col("_rb_part"))
     return numbered.withColumn(name, F.col("_rb_offset") + index + 1).drop("_rb_mid", "_rb_part", "_rb_offset")
+
+
+def running_totals(df: DataFrame, order_by: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add column ``name``: the sum of ``value`` over all rows before this one in ``order_by`` order.
+
+    Sums run within groups of neighbouring rows; only one row for each group is summed across them.
+    """
+    numbered = number_rows(df, order_by, "_rb_n")
+    size = F.floor((F.col("_rb_n") - 1) / ROWS_SUMMED_TOGETHER).alias("_rb_group")
+    grouped = numbered.select("*", size)
+    own = Window.partitionBy("_rb_group").orderBy("_rb_n")
+    groups = grouped.groupBy("_rb_group").agg(F.sum(value).alias("_rb_sum"))
+    earlier = F.sum("_rb_sum").over(Window.orderBy("_rb_group")) - F.col("_rb_sum")
+    return (grouped.withColumn("_rb_own", F.sum(value).over(own) - F.col(value))
+            .join(groups.select("_rb_group", earlier.alias("_rb_before")), "_rb_group")
+            .withColumn(name, F.col("_rb_own") + F.col("_rb_before"))
+            .drop("_rb_n", "_rb_group", "_rb_own", "_rb_before"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rhymebook.operators import checks, entries, homophones, landing, lateness, spellers, views
+from rhymebook.operators import checks, entries, homophones, landing, lateness, spellers, verse, views
 from rhymebook.plans import dataset, releases
 from rhymebook.plans.workspace import new_output_dir
 from rhymebook.sources import parse
@@ -183,6 +183,10 @@ def rhyme_openness_table(spark: SparkSession, root: str) -> DataFrame:
     return entries.rhyme_openness_table(load(spark, root, SMALL_RHYME))
 
 
+def rhyme_tables(spark: SparkSession, root: str) -> DataFrame:
+    return entries.rhyme_tables(*_stored(spark, root))
+
+
 def find_exceptions(spark: SparkSession, root: str) -> DataFrame:
     return entries.find_exceptions(load(spark, root, SMALL_RHYME))
 
@@ -231,6 +235,16 @@ def approx_homophone_counts(spark: SparkSession, root: str) -> DataFrame:
     return homophones.approx_homophone_counts(*_stored(spark, root))
 
 
+# --- verse in the glosses -----------------------------------------------------------
+
+def rhyming_lines(spark: SparkSession, root: str) -> DataFrame:
+    return verse.rhyming_lines(*_stored(spark, root))
+
+
+def scan_verse(spark: SparkSession, root: str) -> DataFrame:
+    return verse.scan_verse(*_stored(spark, root))
+
+
 # --- landed-file reports ----------------------------------------------------------
 
 def exact_duplicate_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -12,12 +12,12 @@ Everything is a single projection over the line table: no shuffle, no Python.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rhymebook.functions.columns import (division_number, empty_to_null, parse_id, split_fanqie,
                                          strip_one_cr)
-from rhymebook.operators.ordering import number_rows
+from rhymebook.operators.ordering import running_totals
 
 SMALL_RHYME_FIELDS = 8
 HEADWORD_FIELDS = 3
@@ -99,8 +99,23 @@ def number_entries(df: DataFrame) -> DataFrame:
 
     Blank and malformed lines are numbered like any other, so the numbers do
     not depend on parsing, nor on how the input is split or partitioned.
+
+    Lines are not sorted. They are counted in blocks of one file, with a bitmap of the line numbers met; a line's rank is
+    the running total of all blocks before its own, plus its place in the block. Where a block's line numbers neither
+    repeat nor leave gaps, the place follows from the number; only the lines of other blocks are ranked one by one.
     """
-    return number_rows(df, ["source_file", "line_no"], "headword_id")
+    block = ["source_file", "_block"]
+    lines = df.withColumn("_block", F.bitmap_bucket_number("line_no"))
+    blocks = lines.groupBy(*block).agg(
+        F.count(F.lit(1)).alias("_lines"), F.min("line_no").alias("_first"), F.max("line_no").alias("_last"),
+        F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position("line_no"))).alias("_different"))
+    blocks = running_totals(blocks, block, "_lines", "_before")
+    dense = (F.col("_different") == F.col("_lines")) & (F.col("_last") - F.col("_first") + 1 == F.col("_lines"))
+    placed = lines.join(blocks.select(*block, "_first", "_before", dense.alias("_dense")), block)
+    by_number = placed.where("_dense").withColumn("headword_id", F.col("_before") + F.col("line_no") - F.col("_first") + 1)
+    rank = F.row_number().over(Window.partitionBy(*block).orderBy("line_no"))
+    by_rank = placed.where("NOT _dense").withColumn("headword_id", F.col("_before") + rank)
+    return by_number.unionByName(by_rank).drop("_block", "_first", "_before", "_dense")
 
 
 def number_headword_lines(lines: DataFrame) -> DataFrame:

@@ -42,3 +42,23 @@ def test_repeated_lines_get_their_own_numbers(spark):
     files = {"a.csv": ["h", "1,東,x", "1,東,x", "1,東,x"]}
     ids = [r[0] for r in number_headword_lines(lines_df(spark, files)).select(F.col("headword_id")).collect()]
     assert sorted(ids) == [1, 2, 3]
+
+
+def test_gaps_and_repeats_in_line_numbers(spark):
+    rng = random.Random(5)
+    # Made-up lines: whole files, gaps, repeats that make up for gaps, and numbers in far blocks.
+    files = {"a": list(range(2, 60)), "b": [2, 4, 5, 9], "c": [3, 3, 5, 5, 7, 7, 70_000, 70_001], "d": [2, 2, 4], "e": [40_000 + i for i in range(30)]}
+    rows = [(f, n) for f, numbers in files.items() for n in numbers]
+    rng.shuffle(rows)
+    got = number_headword_lines(spark.createDataFrame(rows, "source_file string, line_no bigint").repartition(4)).collect()
+    assert [(r["source_file"], r["line_no"]) for r in sorted(got, key=lambda r: r["headword_id"])] == sorted(rows)
+    assert sorted(r["headword_id"] for r in got) == list(range(1, len(rows) + 1))
+
+
+def test_running_totals(spark, monkeypatch):
+    from rhymebook.operators import ordering
+
+    monkeypatch.setattr(ordering, "ROWS_SUMMED_TOGETHER", 7)
+    df = spark.range(100).selectExpr("id", "id % 9 AS v").repartition(3)
+    got = {r["id"]: r["t"] for r in ordering.running_totals(df, ["id"], "v", "t").collect()}
+    assert got == {i: sum(k % 9 for k in range(i)) for i in range(100)}
