@@ -45,8 +45,8 @@ def rhyming_lines(headword: DataFrame, small_rhyme: DataFrame) -> DataFrame:
     neighbours = F.arrays_zip(F.slice("ends", 1, pairs).alias("first_end"), F.slice("ends", 2, pairs).alias("second_end"))
     lines = (ends.select("headword_id", F.posexplode(neighbours).alias("place", "pair"))
              .select("headword_id", (F.col("place") + 1).alias("line_no"), "pair.first_end", "pair.second_end"))
-    readings = (_character_readings(headword, small_rhyme).groupBy("headword")
-                .agg(F.collect_set(F.struct("rhyme", "tone")).alias("readings")))
+    reading = F.concat(F.length("rhyme").cast("string"), F.lit(" "), "rhyme", "tone")  # texts are intersected by hash, structs are not
+    readings = _character_readings(headword, small_rhyme).groupBy("headword").agg(F.collect_set(reading).alias("readings"))
     met = lines.select("first_end", "second_end").distinct()
     shared = (met.join(readings.select(F.col("headword").alias("first_end"), F.col("readings").alias("one")), "first_end")
               .join(readings.select(F.col("headword").alias("second_end"), F.col("readings").alias("other")), "second_end")
