@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from rhymebook.llm.words import SPACE, describe, labelled_sample, mapper, mix, span_hashes, split_words, sums, window_hashes
 
-#: Labelled texts that a field is trained on, at most, and the lines in a training sequence; longer texts give several.
-SAMPLE_TEXTS, SEQUENCE_LINES = 4000, 64
+#: Labelled texts that a field is trained on, at most, the lines in a training sequence, and sequences of one text, at most:
+#: a longer text gives some from all over it.
+SAMPLE_TEXTS, SEQUENCE_LINES, TEXT_SEQUENCES = 4000, 64, 32
 LINE_FEATURES = 9
 #: A text needs this share of its words in content lines.
 CONTENT_SHARE = 0.5
@@ -89,7 +90,7 @@ def read_lines(texts: pa.Array) -> Lines:
     duplicate[filled] = _repeats(keys)[1]
 
     same = np.zeros(len(hashes), bool)
-    same[1:] = hashes[1:] == hashes[:-1]
+    same[1:] = (hashes[1:] == hashes[:-1]) & (owner[1:] == owner[:-1])
     size, several = np.maximum(np.diff(bounds), 1), np.maximum(line_words, 1)
     features = np.column_stack([
         np.ones(len(size)), *(np.minimum(10 * sums(kind[data], bounds) / size, 1) for kind in (_SYMBOL, _CAPITAL, _DIGIT, _SIGN)),
@@ -161,7 +162,7 @@ def _training_lines(batch: pa.RecordBatch) -> pa.RecordBatch:
     lines = read_lines(batch["text"])
     cuts = [range(a, b, SEQUENCE_LINES) for a, b in zip(lines.starts[:-1], lines.starts[1:], strict=True)]
     rows = [(label, lines.features[i : min(i + SEQUENCE_LINES, cut.stop)].ravel())
-            for label, cut in zip(batch["label"].to_pylist(), cuts, strict=True) for i in cut]
+            for label, cut in zip(batch["label"].to_pylist(), cuts, strict=True) for i in cut[:: -(-len(cut) // TEXT_SEQUENCES) or 1]]
     return pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int32()), pa.array([r[1] for r in rows], pa.list_(pa.float64()))],
                                       ["label", "features"])
 

@@ -12,13 +12,16 @@ be read back exactly.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 START, END = "<|im_start|>", "<|im_end|>\n"
 
 #: Layout of a record -> SQL for its turns, as array<struct<role, text>>, given the record as variant `record`.
-#: A layout is what schema_of_variant reports, without the types of plain values; fields are in alphabetical order.
+#: A layout is what schema_of_variant reports, without the types of plain values and without fields that no layout names;
+#: fields are in alphabetical order.
 MAPPINGS = {
     "OBJECT<messages: ARRAY<OBJECT<content, role>>>": """
         transform(variant_get(record, '$.messages', 'array<struct<role string, content string>>'),
@@ -43,16 +46,26 @@ MAPPINGS = {
 }
 
 
+_NAMES = "|".join(sorted({n for known in MAPPINGS for n in re.findall("[a-z]+", known)}))
+#: A field of another name, with what it holds if that holds nothing further, and the comma after it.
+_OTHER_FIELD = rf"(?<=<|, )(?!(?:{_NAMES})(?:[,>]|: ))[^,<>:]+(?:: (?:ARRAY|OBJECT)<[^<>]*>)?(?:, |(?=>))"
+#: Levels of fields inside other fields that are left out.
+_DEPTH = 4
+
+
 def layout(record: str | Column) -> Column:
-    """The nested field names of a variant."""
-    return F.regexp_replace(F.schema_of_variant(record), r": (?!ARRAY<|OBJECT<)[^,<>]+(?:\([^)]*\))?", "")
+    """The nested field names of a variant, without those that no known layout has, such as ids and sources."""
+    names = F.regexp_replace(F.schema_of_variant(record), r": (?!ARRAY<|OBJECT<)[^,<>(]+(?:\([^)]*\))?", "")
+    for _ in range(_DEPTH):
+        names = F.regexp_replace(F.regexp_replace(names, _OTHER_FIELD, ""), ", (?=>)|(?<=ARRAY<)(?:ARRAY|OBJECT)<>", "")
+    return names
 
 
 def canonical_turns(records: DataFrame) -> DataFrame:
     """Add `turns`, an array of (role, text), to records of any known layout.
 
     The variant column `record` holds the record; make it with parse_json from JSON text or with to_variant_object from
-    a struct. Ids and other columns stay beside it. A record that is null, has no messages or has an unknown layout
+    a struct. Other fields of a record don't matter. A record that is null, has no messages or has an unknown layout
     gets null turns; a null role or text becomes empty. A column `turns` of the input is replaced.
     """
     fingerprint = F.xxhash64(layout("record"))

@@ -82,8 +82,8 @@ def write_archives(records: DataFrame, folder: str) -> DataFrame:
     return reliable_checkpoint(records.mapInArrow(write, "path string"))
 
 
-def _read_record(stream) -> tuple[dict[str, str], bytes] | None:
-    """The next record's headers, by lower-case name, and its block; None at the end."""
+def _read_record(stream) -> tuple[bytes, dict[str, str], bytes] | None:
+    """The next record: its head, byte for byte, the last value of each header by lower-case name, and its block; None at the end."""
     line = stream.readline()
     while line in (b"\r\n", b"\n"):
         line = stream.readline()
@@ -91,15 +91,35 @@ def _read_record(stream) -> tuple[dict[str, str], bytes] | None:
         return None
     if not line.startswith(b"WARC/"):
         raise ValueError(f"no record begins here: {line[:60]!r}")
-    headers = {"version": line.decode().strip()}
+    head, headers = [line], {}
     while (line := stream.readline()).strip():
+        head.append(line)
         name, _, value = line.decode("utf-8", "replace").partition(":")
         headers[name.strip().lower()] = value.strip()
     size = int(headers["content-length"])
     block = stream.read(size)
     if len(block) < size:
         raise EOFError("the file ends inside a record")
-    return headers, block
+    return b"".join([*head, line]), headers, block
+
+
+def _payload(headers: dict[str, str], block: bytes) -> tuple[int, str, bytes]:
+    """Size, hexadecimal SHA-1 and bytes of a record's payload. A revisit's size and digest are those it states.
+
+    The payload of an HTTP message is its body, that of any other record the whole block.
+    """
+    http, payload = b"", block
+    if headers.get("content-type", "").startswith("application/http"):
+        http, _, payload = block.partition(b"\r\n\r\n")
+    stated = headers.get("warc-payload-digest", "").removeprefix("sha1:")
+    stated = stated.lower() if len(stated) == 40 else base64.b32decode(stated).hex() if len(stated) == 32 else None
+    if headers.get("warc-type") == "revisit":
+        sizes = [int(x.split(b":")[1]) for x in http.split(b"\r\n") if x.lower().startswith(b"content-length:")]
+        return (sizes or [len(payload)])[0], stated, payload
+    digest = hashlib.sha1(payload).hexdigest()
+    if stated and digest != stated:
+        raise ValueError(f"damaged payload: {headers.get('warc-record-id')}")
+    return len(payload), digest, payload
 
 
 def normalise(archives: DataFrame, folder: str) -> DataFrame:
@@ -117,9 +137,8 @@ def normalise(archives: DataFrame, folder: str) -> DataFrame:
             with store.open_input_stream(path, compression=None, buffer_size=1 << 20) as raw, \
                     store.open_output_stream(new, compression=None, buffer_size=1 << 20) as out, gzip.GzipFile(fileobj=raw) as stream:
                 while found := _read_record(stream):
-                    headers, block = found
-                    head = "".join(f"{k}: {v}\r\n" for k, v in headers.items() if k != "version")
-                    member = gzip.compress(f"{headers['version']}\r\n{head}\r\n".encode() + block + b"\r\n\r\n", 5, mtime=0)
+                    head, headers, block = found
+                    member = gzip.compress(head + block + b"\r\n\r\n", 5, mtime=0)
                     out.write(member)
                     rows.append((new, at, len(member), headers.get("warc-record-id"), headers.get("warc-type")))
                     at += len(member)
@@ -132,7 +151,8 @@ def normalise(archives: DataFrame, folder: str) -> DataFrame:
 def read_records(index: DataFrame, folder: str, payloads: bool = True) -> DataFrame:
     """Read indexed records, each from its own place. Payload size and digest (hexadecimal SHA-1) are of the full payload.
 
-    The payload of a stored page is checked against its digest; that of a revisit is null, as are all if payloads=False.
+    A payload is checked against the digest that its record states, if any. That of a revisit is null, as are all if
+    payloads=False. Records other than pages, such as `warcinfo`, are read alike.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,15 +165,11 @@ def read_records(index: DataFrame, folder: str, payloads: bool = True) -> DataFr
                     if place["path"] != opened:
                         file, opened = store.open_input_file(place["path"]), place["path"]
                     member = gzip.decompress(file.read_at(place["bytes"], place["offset"]))
-                    headers, block = _read_record(io.BytesIO(member))
-                    http, _, payload = block.partition(b"\r\n\r\n")
-                    size = next(int(x.split(b":")[1]) for x in http.split(b"\r\n") if x.lower().startswith(b"content-length:"))
-                    digest = base64.b32decode(headers["warc-payload-digest"].removeprefix("sha1:")).hex()
-                    stored = headers["warc-type"] == "response"
-                    if stored and (len(payload) != size or hashlib.sha1(payload).hexdigest() != digest):
-                        raise ValueError(f"damaged payload: {headers['warc-record-id']}")
-                    rows.append((headers["warc-record-id"], headers["warc-type"], size, digest, headers.get("warc-refers-to"),
-                                 payload if stored and payloads else None))
+                    _, headers, block = _read_record(io.BytesIO(member))
+                    size, digest, payload = _payload(headers, block)
+                    kind = headers.get("warc-type")
+                    rows.append((headers.get("warc-record-id"), kind, size, digest, headers.get("warc-refers-to"),
+                                 payload if kind != "revisit" and payloads else None))
                 types = [pa.string(), pa.string(), pa.int64(), pa.string(), pa.string(), pa.binary()]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)],
                                                  ["record_id", "record_type", "payload_bytes", "payload_digest", "refers_to", "payload"])

@@ -67,3 +67,32 @@ def test_top_k_is_exact(spark, monkeypatch):
         best = sorted(((-int(known[q] @ v), i) for i, v in known.items() if i != q))[:5]
         assert found[q] == {k: (i, -s) for k, (s, i) in enumerate(best, 1)}
     assert set(found) == {i for i in known if i % 50 == 0}
+
+
+def test_chat_records_with_other_fields(spark):
+    said = '[{"role": "user", "content": "a", "name": null}, {"role": "assistant", "content": "b", "name": "x"}]'
+    records = [f'{{"id": 3, "messages": {said}, "source": "web"}}', f'{{"a": {{"b": {{"role": 1.5, "d": [1]}}}}, "messages": {said}, "z": [{{"y": "1, 2"}}]}}',
+               '{"prompt": "a", "response": "b", "score": 0.5}', '{"id": 1, "prompt": "a", "response": "b"}']
+    frame = spark.createDataFrame([(r,) for r in records], "json string").select(F.parse_json("json").alias("record"))
+    assert [[tuple(t) for t in r["turns"]] for r in chat.canonical_turns(frame).collect()] == [[("user", "a"), ("assistant", "b")]] * 4
+
+
+def test_foreign_archives_keep_their_heads(spark, scratch):
+    info = b"software: made up for this test\r\n"
+    http = b"HTTP/1.1 200 OK\r\nContent-Type: text/plain\r\n\r\nhello"
+    heads = [b"WARC/1.0\r\nWARC-Type: warcinfo\r\nWARC-Record-ID: <urn:a>\r\nContent-Type: application/warc-fields\r\nContent-Length: %d\r\n\r\n" % len(info),
+             b"WARC/1.0\r\nWARC-Type:response\r\nWARC-Record-ID: <urn:b>\r\nwarc-concurrent-to: <urn:c>\r\nWARC-Concurrent-To: <urn:d>\r\n"
+             b"Content-Type: application/http; msgtype=response\r\nContent-Length: %d\r\n\r\n" % len(http)]
+    whole = [heads[0] + info + b"\r\n\r\n", heads[1] + http + b"\r\n\r\n"]
+    with gzip.open(f"{scratch}/foreign.warc.gz", "wb") as file:
+        file.write(b"".join(whole))
+    index = warc.normalise(spark.createDataFrame([(f"{scratch}/foreign.warc.gz",)], "path string"), f"file://{scratch}/single")
+    members = []
+    for place in index.orderBy("offset").collect():
+        with open(place["path"], "rb") as file:
+            file.seek(place["offset"])
+            members.append(gzip.decompress(file.read(place["bytes"])))
+    assert members == whole
+    found = {r["record_id"]: r for r in warc.read_records(index, f"file://{scratch}/single").collect()}
+    assert bytes(found["<urn:a>"]["payload"]) == info and bytes(found["<urn:b>"]["payload"]) == b"hello"
+    assert found["<urn:b>"]["payload_digest"] == hashlib.sha1(b"hello").hexdigest() and found["<urn:b>"]["payload_bytes"] == 5

@@ -198,3 +198,11 @@ def test_pipeline_runs_all_stages(spark, data_dir):
     assert found and {r["doc_id"] for r in found} <= set(known)
     whole = [r for r in found if r["token_ids"] == library.encode(known[r["doc_id"]])]
     assert len(whole) > len(found) / 2  # the others lost passages that other documents have
+
+
+def test_line_features_do_not_depend_on_other_texts():
+    import pyarrow as pa
+
+    texts = ["some words end", "end of it\nit is\n\nit is", "", "is that so\nend", "end"]
+    together = boilerplate.read_lines(pa.array(texts)).features
+    assert (together == np.concatenate([boilerplate.read_lines(pa.array([t])).features for t in texts])).all()
