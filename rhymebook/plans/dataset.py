@@ -59,6 +59,12 @@ def refuse_existing(spark: SparkSession, path: str) -> None:
         raise TargetExistsError(path)
 
 
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files and folders in a folder; none if it does not exist."""
+    fs, p = _fs_path(spark, folder)
+    return [status.getPath().getName() for status in fs.listStatus(p)] if fs.exists(p) else []
+
+
 def write_marker(spark: SparkSession, folder: str) -> None:
     """Write the completion marker of a publication; call after every table is written."""
     fs, p = _fs_path(spark, f"{folder.rstrip('/')}/{COMPLETE_MARKER}")
@@ -219,9 +225,14 @@ def export_views(spark: SparkSession, small_rhyme: DataFrame, headword: DataFram
 
 # ---------------------------------------------------------------------------
 # Merging successive small-rhyme loads into one current table.
+#
+# A table folder holds one folder per load, v1, v2 and so on, with that load's rows only, and snapshots, s5 for
+# instance, with the current rows after all folders of smaller numbers. A number is never used twice, so what a failed
+# write has left is never touched again; without its marker nobody reads it. One merge or compaction runs at a time.
 
 _ARRIVAL_ORDER = ["received_at", "source_file", "line_no"]
 UPSERT_COLUMNS = ["source_file", "line_no", *SMALL_RHYME_COLUMNS]
+_LOAD, _SNAPSHOT = "v", "s"
 
 
 def loadable_small_rhymes(rhyme_lines: DataFrame) -> DataFrame:
@@ -247,49 +258,67 @@ def latest_per_id(rows: DataFrame) -> DataFrame:
     return latest.select("r.*").select(*cols)
 
 
-def merge_small_rhymes(current: DataFrame | None, rhyme_lines: DataFrame) -> DataFrame:
-    """The current table after merging one more load: a later line replaces an earlier one with its id."""
-    incoming = loadable_small_rhymes(rhyme_lines).select("received_at", *UPSERT_COLUMNS)
-    rows = incoming if current is None else current.select("received_at", *UPSERT_COLUMNS).unionByName(incoming)
-    return latest_per_id(rows)
+def _numbers(names: list[str], kinds: str) -> list[int]:
+    return sorted(int(n[1:]) for n in names if n[:1] in kinds and n[1:].isdigit())
 
 
-def _versions(spark: SparkSession, table_dir: str, complete: bool = True) -> list[int]:
-    """Numbers of the version folders, in order; with ``complete=False`` also of merges that failed."""
-    fs, p = _fs_path(spark, table_dir)
-    if not fs.exists(p):
-        return []
-    out = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if name.startswith("v") and name[1:].isdigit() and (not complete or fs.exists(
-                spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), COMPLETE_MARKER))):
-            out.append(int(name[1:]))
-    return sorted(out)
+def _folder(table_dir: str, kind: str, number: int) -> str:
+    return f"{table_dir.rstrip('/')}/{kind}{number:08d}"
+
+
+def _publish(rows: DataFrame, table_dir: str, kind: str) -> None:
+    """Write rows as the next load or snapshot of a table, its marker last."""
+    spark = rows.sparkSession
+    used = _numbers(child_names(spark, table_dir), _LOAD + _SNAPSHOT)
+    folder = _folder(table_dir, kind, used[-1] + 1 if used else 1)
+    rows.sortWithinPartitions("small_rhyme_id").write.mode("errorifexists").parquet(folder)
+    write_marker(spark, folder)
 
 
 def current_small_rhymes(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    """The latest complete version of a merged small-rhyme table, or None when there is none."""
-    versions = _versions(spark, table_dir)
-    if not versions:
-        return None
-    return spark.read.parquet(f"{table_dir.rstrip('/')}/v{versions[-1]:08d}")
+    """The current row of each id, from the newest snapshot and the loads since; None before the first load.
+
+    Rows of the snapshot that no later load mentions are passed on as they are, without a shuffle while the later ids
+    are few enough for a broadcast.
+    """
+    names = child_names(spark, table_dir)
+
+    def newest_first(kind: str) -> list[int]:
+        return _numbers(names, kind)[::-1]
+
+    snapshot = next((n for n in newest_first(_SNAPSHOT) if is_complete(spark, _folder(table_dir, _SNAPSHOT, n))), 0)
+    since = [_folder(table_dir, _LOAD, n) for n in newest_first(_LOAD) if n > snapshot]
+    since = [folder for folder in since if is_complete(spark, folder)]
+    stored = spark.read.parquet(_folder(table_dir, _SNAPSHOT, snapshot)) if snapshot else None
+    if not since:
+        return stored
+    loads = spark.read.parquet(*since)
+    if stored is None:
+        return latest_per_id(loads)
+    ids = loads.select("small_rhyme_id").distinct()
+    again = stored.join(ids, "small_rhyme_id", "left_semi")
+    return latest_per_id(loads.unionByName(again)).unionByName(stored.join(ids, "small_rhyme_id", "left_anti"))
 
 
 def upsert_small_rhymes(spark: SparkSession, rhyme_lines: DataFrame, table_dir: str) -> DataFrame:
-    """Merge a load into the stored small-rhyme table by id and publish a new version.
+    """Merge a load into the stored small-rhyme table by id and return the current rows.
 
-    Each merge writes a complete new version folder and marks it complete last;
-    readers take the newest complete version, so a failed merge changes
-    nothing. Merging the same load again yields identical rows.
+    Only the load's own rows are written, one per id, whatever the size of the table. Readers see a load once its
+    marker exists, so a failed merge changes nothing. Merging the same load again yields identical rows.
+    """
+    _publish(latest_per_id(loadable_small_rhymes(rhyme_lines)), table_dir, _LOAD)
+    return current_small_rhymes(spark, table_dir)
+
+
+def compact_small_rhymes(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """Write the current rows as a snapshot, so that readers need no earlier load, and return them.
+
+    Earlier folders stay, for readers that have started on them.
     """
     current = current_small_rhymes(spark, table_dir)
-    merged = merge_small_rhymes(current, rhyme_lines)
-    versions = _versions(spark, table_dir, complete=False)  # never a folder that a failed merge has left
-    folder = f"{table_dir.rstrip('/')}/v{(versions[-1] + 1 if versions else 1):08d}"
-    merged.sortWithinPartitions("small_rhyme_id").write.mode("errorifexists").parquet(folder)
-    write_marker(spark, folder)
-    return spark.read.parquet(folder)
+    if current is not None:
+        _publish(current, table_dir, _SNAPSHOT)
+    return current_small_rhymes(spark, table_dir)
 
 
 REGISTER_VIEWS_SQL = """

@@ -110,13 +110,16 @@ def export_views(spark: SparkSession, root: str) -> DataFrame:
 
 def upsert_small_rhymes(spark: SparkSession, root: str) -> DataFrame:
     """Merge the landed small-rhyme lines into a new current table: first the files that came by the middle of the time
-    in which files arrived, then the others. These are merged once more, as after a restart, which changes no row."""
+    in which files arrived, then, after a compaction, the others. These are merged once more, as after a restart, which
+    changes no row."""
     table_dir = new_output_dir(spark, "small_rhyme_current")
     lines = load(spark, root, RHYME_LINES)
     middle = lines.agg(F.expr("timestamp_micros((unix_micros(min(received_at)) + unix_micros(max(received_at))) div 2)")).first()[0]
     early = F.col("received_at") <= F.lit(middle)
-    for part in (lines.where(early), lines.where(~early), lines.where(~early)):
-        current = dataset.upsert_small_rhymes(spark, part, table_dir)
+    dataset.upsert_small_rhymes(spark, lines.where(early), table_dir)
+    dataset.compact_small_rhymes(spark, table_dir)
+    for _ in range(2):
+        current = dataset.upsert_small_rhymes(spark, lines.where(~early), table_dir)
     return current.select(*dataset.UPSERT_COLUMNS)
 
 

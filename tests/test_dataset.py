@@ -86,9 +86,38 @@ def test_upsert_latest_line_wins_and_is_idempotent(spark, scratch):
 
 def test_the_last_load_is_merged_again(spark, data_dir):
     current = jobs.upsert_small_rhymes(spark, f"{data_dir}/sf0.001")
-    table, last = os.path.split(os.path.dirname(current.inputFiles()[0]))
-    assert last == "v00000003"
-    assert set(spark.read.parquet(f"{table}/v00000002").collect()) == set(spark.read.parquet(f"{table}/{last}").collect())
+    folders = {os.path.dirname(f) for f in current.inputFiles()}
+    assert sorted(map(os.path.basename, folders)) == ["s00000002", "v00000003", "v00000004"]
+    table = os.path.dirname(folders.pop())
+    assert set(spark.read.parquet(f"{table}/v00000003").collect()) == set(spark.read.parquet(f"{table}/v00000004").collect())
+
+
+def test_loads_store_their_own_rows_and_compaction_changes_none(spark, scratch):
+    table = os.path.join(scratch, "t")
+    assert dataset.compact_small_rhymes(spark, table) is None
+    loads = {"b": ["h", "1,端,,一,,東,平,德紅", "2,見,開,三,B,支,平,居宜", "2,見,開,三,A,支,平,居宜"],
+             "c": ["h", "3,來,合,一,,戈,平,落戈"],
+             "a": ["h", "1,透,,一,,東,平,他紅", "4,日,,二,,江,平,而江"],  # came late: older than the rows it meets
+             "d": ["h", "3,透,合,一,,戈,平,落戈", "x,端,,一,,東,平,德紅"]}
+    at = {name: f"2026-01-0{day} 00:00:00" for name, day in {"a": 1, "b": 2, "c": 3, "d": 4}.items()}
+    seen = {}
+
+    def rows(df):
+        return sorted((r["small_rhyme_id"], r["source_file"], r["line_no"]) for r in df.collect())
+
+    for number, (name, lines) in enumerate(loads.items(), 1):
+        for line_no, line in enumerate(lines[1:], 2):
+            if line[0] != "x":
+                seen[int(line[0])] = max(seen.get(int(line[0]), ("", 0)), (name, line_no))
+        expected = sorted((i, *place) for i, place in seen.items())
+        assert rows(dataset.upsert_small_rhymes(spark, lines_df(spark, {name: lines}, at), table)) == expected
+        load = max(n for n in os.listdir(table) if n[0] == "v")
+        assert {r["source_file"] for r in spark.read.parquet(f"{table}/{load}").collect()} == {name}
+        if number in (2, 3):
+            assert rows(dataset.compact_small_rhymes(spark, table)) == expected
+    newest = max(n for n in os.listdir(table) if n[0] == "s")
+    os.remove(f"{table}/{newest}/{dataset.COMPLETE_MARKER}")  # as if that compaction had failed
+    assert rows(dataset.current_small_rhymes(spark, table)) == expected
 
 
 def test_build_from_files(spark, scratch):
