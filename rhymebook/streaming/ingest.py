@@ -20,8 +20,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from rhymebook.operators import checks
-from rhymebook.plans.dataset import any_path
+from rhymebook.plans.dataset import any_path, child_names, is_complete, write_marker
 from rhymebook.sources.parse import SMALL_RHYME_COLUMNS, parse_headword_lines, parse_small_rhyme_lines
+from rhymebook.streaming import rollup
 
 LINES_SCHEMA = "source_file string, line_no bigint, line string, received_at timestamp"
 
@@ -49,6 +50,12 @@ def _write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(_batch_folder(root, batch_id))
 
 
+def _finished_batches(spark: SparkSession, root: str) -> int:
+    """The number of micro-batches in a folder whose batches carry markers, up to the last one with its marker."""
+    names = sorted((n for n in child_names(spark, root) if n.startswith("batch=")), reverse=True)
+    return next((int(n[6:]) + 1 for n in names if is_complete(spark, f"{root.rstrip('/')}/{n}")), 0)
+
+
 def _start(df: DataFrame, sink, checkpoint: str, available_now: bool, output_mode: str = "append") -> StreamingQuery:
     writer = df.writeStream.foreachBatch(sink).outputMode(output_mode).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -61,13 +68,41 @@ def _error_rules(parsed: DataFrame, row_findings) -> DataFrame:
     return parsed.withColumn("errors", F.array_sort(F.array_distinct(F.transform(findings, lambda x: x["rule"]))))
 
 
-def _route_small_rhymes(flagged: DataFrame, loaded_ids: DataFrame) -> DataFrame:
-    """Add status and reason to each line of a micro-batch, given the ids that earlier ones loaded."""
+# The ids loaded so far, in blocks of neighbouring ids. A block holds at most 65,536 ids, however large the table is.
+_IDS_SCHEMA = "small_rhyme_id bigint, block bigint"
+_BLOCK = "shiftright(small_rhyme_id, 16) AS block"
+
+
+def _ids_folder(table_dir: str) -> str:
+    return f"{table_dir.rstrip('/')}/ids"
+
+
+def _loaded_among(wanted: DataFrame, table_dir: str, batches: int) -> DataFrame:
+    """Those of the ids in `wanted` that the first `batches` micro-batches have loaded.
+
+    Reads only the blocks that the ids lie in. Their numbers, at most one per line of the micro-batch, pass through the
+    driver to select the files.
+    """
+    blocks = [r[0] for r in wanted.selectExpr(_BLOCK).distinct().collect()]
+    known = read_batches(wanted.sparkSession, _ids_folder(table_dir), _IDS_SCHEMA, rollup.folders(batches))
+    return known.where(F.col("block").isin(blocks)).select("small_rhyme_id").join(wanted, "small_rhyme_id", "left_semi")
+
+
+def _write_ids(ids: DataFrame, table_dir: str, batch_id: int) -> None:
+    """Write the ids that a micro-batch has loaded, with those of the folders that it takes in."""
+    folder = _batch_folder(_ids_folder(table_dir), batch_id)
+    known = read_batches(ids.sparkSession, _ids_folder(table_dir), _IDS_SCHEMA, rollup.taken_in(batch_id))
+    (ids.selectExpr("small_rhyme_id", _BLOCK).unionByName(known).repartition("block")
+     .write.mode("overwrite").partitionBy("block").parquet(folder))
+    write_marker(ids.sparkSession, folder)
+
+
+def _route_small_rhymes(flagged: DataFrame, table_dir: str, batch_id: int) -> DataFrame:
+    """Add status and reason to each line of a micro-batch, given the table that earlier ones loaded."""
     valid = flagged.where(F.size("errors") == 0)
     place = F.struct("received_at", "source_file", "line_no", "line")
     firsts = valid.groupBy("small_rhyme_id").agg(F.min(place).alias("first"))
-    # The batch's ids are the small side, so the loaded table is scanned but not shuffled.
-    loaded = loaded_ids.join(firsts.select("small_rhyme_id"), "small_rhyme_id", "left_semi").distinct()
+    loaded = _loaded_among(firsts.select("small_rhyme_id"), table_dir, batch_id)
     new = firsts.join(loaded, "small_rhyme_id", "left_anti")
     judged = valid.join(new, "small_rhyme_id", "left").withColumn(
         "status", F.when(F.col("first") == place, F.lit(LOADED)).otherwise(F.lit(DUPLICATE))).drop("first")
@@ -86,22 +121,26 @@ def ingest_small_rhymes(lines: DataFrame, table_dir: str, quarantine_dir: str, c
     to the table are not loaded again. Later valid lines of a loaded id are
     quarantined as ``duplicate``, invalid lines with their error rules. A line
     delivered twice in one batch counts once. A replayed batch looks only at
-    the batches before it, never at its own unfinished output.
+    the batches before it, never at its own unfinished output. The loaded ids
+    are also kept in blocks under ``table_dir/ids``, so that a micro-batch
+    looks up its ids without reading the table.
     """
-    spark = lines.sparkSession
     flagged = _error_rules(parse_small_rhyme_lines(lines), checks.small_rhyme_finding_columns(checks.ROW_RULES))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        earlier = read_batches(spark, table_dir, "small_rhyme_id bigint, batch bigint").where(F.col("batch") < batch_id)
-        routed = _route_small_rhymes(batch, earlier.select("small_rhyme_id")).persist()
+        batch.persist()
+        routed = _route_small_rhymes(batch, table_dir, batch_id).persist()
+        loaded = routed.where(F.col("status") == LOADED)
         try:
-            _write_batch(routed.where(F.col("status") == LOADED).select(*SMALL_RHYME_STREAM_COLUMNS, "received_at")
+            _write_batch(loaded.select(*SMALL_RHYME_STREAM_COLUMNS, "received_at")
                          .dropDuplicates(["small_rhyme_id"]), table_dir, batch_id)
             _write_batch(routed.where(F.col("status") != LOADED)
                          .select("source_file", "line_no", "line", "received_at", "status", "reason"),
                          quarantine_dir, batch_id)
+            _write_ids(loaded.select("small_rhyme_id").distinct(), table_dir, batch_id)
         finally:
             routed.unpersist()
+            batch.unpersist()
 
     return _start(flagged, sink, checkpoint, available_now)
 
@@ -132,16 +171,19 @@ def ingest_headwords(lines: DataFrame, table_dir: str, quarantine_dir: str, chec
     return _start(routed, sink, checkpoint, available_now)
 
 
-def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
+def read_batches(spark: SparkSession, root: str, schema: str, batches: list[int] | None = None) -> DataFrame:
     """All rows written by a streaming sink, across its batch folders; none before the first batch.
 
-    A column `batch` in the schema gives the number of the batch.
+    With `batches`, the rows in the folders of these batches, which must exist.
     """
-    if not any_path(spark, f"{root.rstrip('/')}/batch=*"):
+    if batches is None:
+        paths = [f"{root.rstrip('/')}/batch=*"] if any_path(spark, f"{root.rstrip('/')}/batch=*") else []
+    else:
+        paths = [_batch_folder(root, b) for b in batches]
+    if not paths:
         return spark.createDataFrame([], schema)
     fields = StructType.fromDDL(schema).names
-    return (spark.read.schema(schema).option("basePath", root).parquet(f"{root.rstrip('/')}/batch=*")
-            .select(*fields))
+    return spark.read.schema(schema).option("basePath", root).parquet(*paths).select(*fields)
 
 
 SMALL_RHYME_TABLE_SCHEMA = ("source_file string, line_no bigint, small_rhyme_id bigint, initial string, "
@@ -209,16 +251,24 @@ def validation_counts(rhyme_lines: DataFrame, headword_lines: DataFrame, output_
 
     A streaming aggregation keeps, per file, the row-level finding counts and
     the number of lines carrying each id; its state is checkpointed. In update
-    mode each micro-batch writes only the state rows it changed, tagged with
-    the batch id, to ``output_dir/batch=n``; :func:`current_validation_counts`
-    takes the latest row per key and derives the cross-file rules ('unique',
-    'reference') from it, whatever the arrival order of files.
+    mode each micro-batch writes the state rows it changed, tagged with the
+    batch id, to ``output_dir/batch=n``, together with the latest rows of the
+    earlier folders that it takes in (see :mod:`rhymebook.streaming.rollup`).
+    :func:`current_validation_counts` reads the few folders that hold all
+    others, takes the latest row per key and derives the cross-file rules
+    ('unique', 'reference') from it, whatever the arrival order of files.
     """
+    spark = rhyme_lines.sparkSession
     events = _validation_events(rhyme_lines, headword_lines)
     state = events.groupBy(*_STATE_KEY).agg(F.count(F.lit(1)).alias("n"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), output_dir, batch_id)
+        changes = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        earlier = rollup.taken_in(batch_id)
+        if earlier:
+            changes = _latest_state(changes.unionByName(read_batches(spark, output_dir, _STATE_SCHEMA, earlier)))
+        _write_batch(changes, output_dir, batch_id)
+        write_marker(spark, _batch_folder(output_dir, batch_id))
 
     return _start(state, sink, checkpoint, available_now, output_mode="update")
 
@@ -228,11 +278,14 @@ _STATE_SCHEMA = ("kind string, table_name string, source_file string, rule strin
                  "small_rhyme_id bigint, n bigint, batch_id bigint")
 
 
+def _latest_state(changes: DataFrame) -> DataFrame:
+    return changes.groupBy(*_STATE_KEY).agg(F.max_by("n", "batch_id").alias("n"), F.max("batch_id").alias("batch_id"))
+
+
 def current_validation_counts(spark: SparkSession, output_dir: str) -> DataFrame:
     """Findings per (table_name, source_file, rule, severity) after the batches written so far."""
-    changes = read_batches(spark, output_dir, _STATE_SCHEMA)
-    latest = changes.groupBy(*_STATE_KEY).agg(F.max_by("n", "batch_id").alias("n"))
-    return counts_from_state(latest)
+    newest = rollup.folders(_finished_batches(spark, output_dir))
+    return counts_from_state(_latest_state(read_batches(spark, output_dir, _STATE_SCHEMA, newest)))
 
 
 VALIDATION_COUNTS_SCHEMA = "table_name string, source_file string, rule string, severity string, findings bigint"
@@ -245,8 +298,8 @@ def orphan_alerts(headword_lines: DataFrame, small_rhyme_table_dir: str, alerts_
                   available_now: bool = True) -> StreamingQuery:
     """Raise an alert for each incoming entry whose small rhyme has not been loaded yet.
 
-    Each micro-batch of parsed entries is anti-joined with the ids loaded so
-    far by the small-rhyme ingestion; alerts are written per batch. An alert is
+    Each micro-batch of parsed entries is anti-joined with those of its ids
+    that the small-rhyme ingestion has loaded so far; alerts are written per batch. An alert is
     cleared when its small rhyme arrives later (see :func:`open_orphan_alerts`).
     """
     spark = headword_lines.sparkSession
@@ -256,11 +309,8 @@ def orphan_alerts(headword_lines: DataFrame, small_rhyme_table_dir: str, alerts_
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            # Look up only this batch's ids among the loaded ones: the batch side is
-            # the small one, so the loaded table is scanned but not shuffled.
-            wanted = batch.select("small_rhyme_id").distinct()
-            loaded = (read_batches(spark, small_rhyme_table_dir, SMALL_RHYME_TABLE_SCHEMA)
-                      .select("small_rhyme_id").join(wanted, "small_rhyme_id", "left_semi").distinct())
+            loaded = _loaded_among(batch.select("small_rhyme_id").distinct(), small_rhyme_table_dir,
+                                   _finished_batches(spark, _ids_folder(small_rhyme_table_dir)))
             alerts = batch.join(loaded, "small_rhyme_id", "left_anti").select(
                 "source_file", "line_no", "small_rhyme_id", "headword", "received_at")
             _write_batch(alerts, alerts_dir, batch_id)

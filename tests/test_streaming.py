@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from linetables import lines_df
-from rhymebook.streaming import ingest
+from rhymebook.streaming import ingest, rollup
 
 
 def land(lines, folder):
@@ -111,3 +111,35 @@ def test_alert_before_any_small_rhyme_and_its_end(spark, scratch):
     ingest.ingest_small_rhymes(ingest.read_landed_lines(spark, folders["rhymes"], 1), folders["table"], folders["bad"],
                                folders["c2"]).awaitTermination()
     assert ingest.open_orphan_alerts(spark, folders["alerts"], folders["table"]).count() == 0
+
+
+def test_few_folders_hold_all_batches():
+    held = {}
+    for batch in range(200):
+        earlier = rollup.taken_in(batch)
+        held[batch] = sorted([batch, *(b for e in earlier for b in held[e])])
+        now = rollup.folders(batch + 1)
+        assert sorted(b for f in now for b in held[f]) == list(range(batch + 1))  # each once
+        assert len(now) <= (batch + 1).bit_length()
+    assert rollup.folders(0) == []
+
+
+def test_many_batches_find_earlier_ids_and_read_few_counts(spark, scratch):
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    os.makedirs(landing)
+    far = [1, -70000, 2**40]  # ids of three blocks; each file brings one new id and the one of the file before
+    files = {f"f{i}": ["h", *(f"{far[j % 3] + j},端,,一,,東,平,德紅" for j in (i, i - 1) if j >= 0)] for i in range(6)}
+    land(lines_df(spark, files), landing)
+    lines = ingest.read_landed_lines(spark, landing, 1)
+    ingest.ingest_small_rhymes(lines, f"{out}/t", f"{out}/q", f"{out}/c").awaitTermination()
+    table = ingest.read_batches(spark, f"{out}/t", ingest.SMALL_RHYME_TABLE_SCHEMA)
+    assert sorted((r["small_rhyme_id"], r["source_file"]) for r in table.collect()) == sorted(
+        (far[i % 3] + i, f"f{i}") for i in range(6))
+    ids = ingest.read_batches(spark, f"{out}/t/ids", "small_rhyme_id bigint", rollup.folders(6))
+    assert sorted(r[0] for r in ids.collect()) == sorted(far[i % 3] + i for i in range(6))
+
+    ingest.validation_counts(lines, ingest.read_landed_lines(spark, landing, 1).where("false"), f"{out}/n",
+                             f"{out}/nc").awaitTermination()
+    counts = ingest.current_validation_counts(spark, f"{out}/n")
+    got = {r["source_file"]: r["findings"] for r in counts.where("rule = 'unique'").collect()}
+    assert got == {"f0": 1, "f1": 2, "f2": 2, "f3": 2, "f4": 2, "f5": 1}
