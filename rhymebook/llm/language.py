@@ -1,8 +1,8 @@
 """Tell the language of a text from its subwords.
 
-Each run of three bytes around the first byte of a letter, of any script, is a subword, hashed into a table of embeddings. A text is the average of its
-subwords' embeddings, and a linear softmax over it gives the languages. The model is trained by stochastic gradient
-descent on a sample of labelled texts. As everything after the average is linear, a trained model is one table of
+Each run of three bytes around the first byte of a letter, of any script, is a subword, hashed into a table of
+embeddings. A text is the average of its subwords' embeddings, and a linear softmax over it gives the languages. The
+model is trained by stochastic gradient descent on a sample of labelled texts. As everything after the average is linear, a trained model is one table of
 language scores per subword, and a text of any length is scored by adding up table rows.
 
 Scores are calibrated on texts kept out of training: a temperature makes them probabilities, and a text is rejected if
@@ -12,6 +12,7 @@ its probability is lower than that of every such text that was recognised correc
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
 from unicodedata import category
@@ -21,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rhymebook.llm.words import LOWER, describe, labelled_sample, mapper, sums, text_bytes
+from rhymebook.llm.words import LOWER, SLICE_BYTES, describe, labelled_sample, mapper, sums, text_bytes
 
 BUCKETS = 1 << 15
 DIMENSIONS = 16
@@ -59,20 +60,26 @@ def _letter_places(data: np.ndarray) -> np.ndarray:
     return np.flatnonzero(letter)
 
 
-def subwords(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The table row of each subword of each text, and where each text's subwords start."""
-    data, starts = text_bytes(texts)
-    data = LOWER[data]
-    codes = np.full(len(data) + 2, 0x20, np.uint32)
-    codes[1:-1] = _KEPT[data]
-    places = _letter_places(data)
-    before, after = codes[places], codes[places + 2]
-    first, last = np.searchsorted(places, starts[:-1]), np.searchsorted(places, starts[1:])
-    some = first < last
-    before[first[some][places[first[some]] == starts[:-1][some]]] = 0x20  # subwords do not reach over the end of a text
-    after[last[some][places[last[some] - 1] == starts[1:][some] - 1] - 1] = 0x20
-    code = (before << 16 | codes[places + 1] << 8 | after) * np.uint32(0x9E3779B1)
-    return code >> np.uint32(32 - BUCKETS.bit_length() + 1), np.append(first, len(places))
+def subwords(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The table row of each subword of each text, and where each text's subwords start.
+
+    They come in parts, for SLICE_BYTES of text at a time, so that a very long text needs no more memory than others.
+    """
+    data, text_starts = text_bytes(texts)
+    for low in range(0, max(len(data), 1), SLICE_BYTES):
+        high = min(low + SLICE_BYTES, len(data))
+        around = LOWER[data[max(low - 1, 0) : high + 3]]  # a byte before and the rest of the last letter
+        starts = np.clip(text_starts, low, high) - max(low - 1, 0)
+        edges = text_starts - max(low - 1, 0)
+        codes = np.full(len(around) + 2, 0x20, np.uint32)
+        codes[1:-1] = _KEPT[around]
+        places = _letter_places(around)
+        places = places[slice(*np.searchsorted(places, starts[[0, -1]]))]
+        before, after = codes[places], codes[places + 2]
+        before[np.isin(places, edges)] = 0x20  # subwords do not reach over the end of a text
+        after[np.isin(places + 1, edges)] = 0x20
+        code = (before << 16 | codes[places + 1] << 8 | after) * np.uint32(0x9E3779B1)
+        yield code >> np.uint32(32 - BUCKETS.bit_length() + 1), np.searchsorted(places, starts)
 
 
 @dataclass
@@ -84,9 +91,12 @@ class LanguageModel:
 
     def probabilities(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Language probabilities of each text, and whether it has any letter."""
-        rows, starts = subwords(texts)
-        counts = np.diff(starts)
-        mean = sums(self.scores[rows], starts) / np.maximum(counts, 1)[:, None]
+        counts, total = np.zeros(len(texts), np.int64), np.zeros((len(texts), len(self.languages)))
+        for rows, starts in subwords(texts):
+            counts += np.diff(starts)
+            for i in range(len(self.languages)):  # one by one, as a row of scores for each subword would take much memory
+                total[:, i] += sums(self.scores[:, i][rows], starts)
+        mean = total / np.maximum(counts, 1)[:, None]
         return softmax(mean + self.bias), counts > 0
 
 
@@ -96,8 +106,16 @@ def softmax(x: np.ndarray) -> np.ndarray:
 
 
 def _histograms(batch: pa.RecordBatch) -> pa.RecordBatch:
-    rows, starts = subwords(batch["text"])
-    found = [np.unique(rows[a:b], return_counts=True) for a, b in zip(starts[:-1], starts[1:], strict=True)]
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))] * len(batch)
+    for rows, starts in subwords(batch["text"]):
+        for i in np.flatnonzero(np.diff(starts)):
+            kinds, counts = np.unique(rows[starts[i] : starts[i + 1]], return_counts=True)
+            if len(found[i][0]):  # a text in several parts
+                both = np.concatenate((found[i][0], kinds))
+                counts = np.bincount(both, np.concatenate((found[i][1], counts)))
+                kinds = np.flatnonzero(counts)
+                counts = counts[kinds]
+            found[i] = kinds, counts
     return pa.RecordBatch.from_arrays(
         [batch["label"], pa.array([r.astype(np.int32) for r, _ in found], pa.list_(pa.int32())),
          pa.array([n.astype(np.int32) for _, n in found], pa.list_(pa.int32()))], ["label", "rows", "counts"])

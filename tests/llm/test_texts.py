@@ -140,13 +140,31 @@ def test_language(spark):
     assert {r["lang_pred"] for r in language.identify(docs, unknown).collect()} == {"und"}
 
 
+def test_language_of_a_very_long_text_needs_little_memory():
+    import tracemalloc
+
+    import pyarrow as pa
+
+    line = "Ein längerer Satz, 中文 и так далее. "
+    names = [f"l{i}" for i in range(50)]
+    scores = np.random.default_rng(3).normal(0, 1, (language.BUCKETS, len(names))).astype(np.float32)
+    model = language.LanguageModel(names, scores, np.zeros(len(names)), 0.0)
+    texts = pa.array([line * (20_000_000 // len(line.encode()))])
+    tracemalloc.start()
+    found, known = model.probabilities(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert known[0] and peak < 200e6
+    assert np.allclose(found[0], model.probabilities(pa.array([line * 100]))[0], atol=1e-3)
+
+
 def test_letters_of_all_scripts(spark):
     import unicodedata
 
     import pyarrow as pa
 
     points = [chr(i) for i in range(0x110000) if not 0xD800 <= i < 0xE000]
-    counts = np.diff(language.subwords(pa.array(points))[1])
+    counts = sum(np.diff(starts) for _, starts in language.subwords(pa.array(points)))
     assert [c for c, n in zip(points, counts) if (n > 0) != (unicodedata.category(c)[0] == "L")] == []
     scripts = {"tifinagh": "ⵜⴰⵎⴰⵣⵉⵖⵜ", "coptic": "ⲙⲛⲧⲣⲙⲛⲕⲏⲙⲉ", "glagolitic": "ⰳⰾⰰⰳⱁⰾⰻⱌⰰ"}
     rng = random.Random(4)
