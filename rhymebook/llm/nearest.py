@@ -2,14 +2,17 @@
 
 Vectors are dealt into shards of bounded size, and each shard builds a tree of balls: a centre and a radius that cover
 the vectors below. No vector in a ball has a larger inner product with a query than `query . centre + |query| * radius`.
-A shard opens balls in order of that bound and skips them for every query that already has enough better vectors. All
-queries first search one shard; the k-th scores found there are shared with all other shards, which so skip more.
+A shard opens balls in order of that bound and skips them for every query that already has enough better vectors.
+
+Each tree is built once and stays with its shard; the queries, in blocks, come to it. Every block first searches one
+shard; the k-th scores found there are shared with all other shards, which so skip more.
 """
 
 from __future__ import annotations
 
 import heapq
 import math
+import pickle
 from collections.abc import Iterator
 
 import numpy as np
@@ -50,15 +53,14 @@ def build_tree(vectors: np.ndarray) -> list[tuple[np.ndarray, float, np.ndarray
     return [tuple(b) for b in balls]
 
 
-def search(queries: np.ndarray, query_ids: np.ndarray, least: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int):
+def search(queries: np.ndarray, query_ids: np.ndarray, least: np.ndarray, balls: list[tuple], vectors: np.ndarray, ids: np.ndarray, k: int):
     """The k best vectors of each query: scores and ids, best first, ties to the smaller id; missing ones score -inf.
 
-    `ids` ascend. Vectors with the query's own id take no part, nor do scores below `least`.
+    `balls` is the tree of the vectors; `ids` ascend. Vectors with the query's own id take no part, nor do scores below `least`.
     """
     best = np.full((len(queries), k), -np.inf)
     found = np.full((len(queries), k), np.iinfo(np.int64).max)
     norms = np.sqrt((queries**2).sum(axis=1))
-    balls = build_tree(vectors)
     waiting = [(-np.inf, 0, np.arange(len(queries)))]
     while waiting:
         _, ball, rows_q = heapq.heappop(waiting)
@@ -83,6 +85,14 @@ def search(queries: np.ndarray, query_ids: np.ndarray, least: np.ndarray, vector
     return best, found
 
 
+def _with_tree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for i in range(batch.num_rows):
+            row = batch.slice(i, 1)
+            tree = pickle.dumps(build_tree(_matrix(row["vectors"], row["width"][0].as_py())))
+            yield pa.RecordBatch.from_arrays([*row.columns, pa.array([tree], pa.binary())], [*row.schema.names, "balls"])
+
+
 def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """The k vectors with the largest inner product for each query: query_id, rank from 1, vec_id and score.
 
@@ -90,45 +100,51 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     vectors of its own vec_id, and only with vectors as long as itself. Ties go to the smaller vec_id; a repeated row is
     one vector. Vectors that are null, empty or hold a null take no part. Fewer than k candidates give fewer rows.
     """
-    schema = "query_id long, vec_id long, score long"
-
     def packed(rows: DataFrame, size: int, name: str) -> DataFrame:
         rows = (rows.select("vec_id", "vector").where((F.size("vector") > 0) & F.forall("vector", lambda x: x.isNotNull()))
                 .distinct().withColumn("width", F.size("vector")))
         parts = max(1, math.ceil(rows.count() / size))
         part = F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")
         groups = rows.groupBy("width", part.alias(name)).agg(F.array_sort(F.collect_list(F.struct("vec_id", "vector"))).alias("rows"))
-        return groups.select("width", name, F.col("rows.vec_id").alias(f"{name}_ids"), F.flatten("rows.vector").alias(f"{name}_vectors"))
+        return groups.select("width", name, F.col("rows.vec_id").alias("ids"), F.flatten("rows.vector").alias("vectors"))
 
-    shards = reliable_checkpoint(packed(vectors, SHARD, "shard"))
+    shards = reliable_checkpoint(packed(vectors, SHARD, "shard").mapInArrow(
+        _with_tree, "width int, shard int, ids array<long>, vectors array<long>, balls binary"))
     blocks = reliable_checkpoint(packed(queries, BLOCK, "block"))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard = None
         for batch in batches:
             for i in range(batch.num_rows):
-                width = batch["width"][i].as_py()
-                ids, asked = (batch[c][i].values.to_numpy(zero_copy_only=False) for c in ("shard_ids", "block_ids"))
-                known, wanted = (_matrix(batch[c].slice(i, 1), width) for c in ("shard_vectors", "block_vectors"))
-                least = np.full(len(asked), -np.inf)
+                ids = batch["ids"][i].values.to_numpy(zero_copy_only=False)
+                rows = _matrix(batch["vectors"].slice(i, 1), batch["width"][i].as_py())
+                if batch["balls"][i].is_valid:  # a shard; the blocks that search it follow
+                    shard = pickle.loads(batch["balls"][i].as_py()), rows, ids.copy()
+                    continue
+                least = np.full(len(ids), -np.inf)
                 if batch["least"][i].is_valid:
                     shared = dict(batch["least"][i].as_py())
-                    least = np.array([shared.get(q, -np.inf) for q in asked.tolist()], float)
-                score, found = search(wanted, asked, least, known, ids, k)
+                    least = np.array([shared.get(q, -np.inf) for q in ids.tolist()], float)
+                score, found = search(rows, ids, least, *shard, k)
                 real = score > -np.inf
-                yield pa.RecordBatch.from_arrays([pa.array(np.repeat(asked, k)[real.ravel()]), pa.array(found[real]),
+                yield pa.RecordBatch.from_arrays([pa.array(np.repeat(ids, k)[real.ravel()]), pa.array(found[real]),
                                                   pa.array(score[real].astype(np.int64))], ["query_id", "vec_id", "score"])
 
-    # Every block meets every shard: the stated queries against all vectors. Shards are few and of bounded size.
-    numbers = blocks.select("width", "block").distinct()
-    first = shards.groupBy("width").agg(F.min("shard").alias("shard"))
-    none = F.lit(None).cast("map<bigint,bigint>")
-    pilot = reliable_checkpoint(shards.join(first, ["width", "shard"]).join(blocks, "width").withColumn("least", none)
-                                .repartition("width", "block").mapInArrow(find, schema))
+    def searched(pairs: DataFrame, blocks: DataFrame) -> DataFrame:
+        """What the blocks find in the shards that they are paired with. Each shard moves once, ahead of its blocks."""
+        known = shards.join(pairs, ["width", "shard"], "left_semi").withColumn("least", F.lit(None).cast("map<bigint,bigint>"))
+        asked = blocks.join(pairs, ["width", "block"]).drop("block").withColumn("balls", F.lit(None).cast("binary"))
+        return (known.unionByName(asked).repartition("width", "shard").sortWithinPartitions("width", "shard", F.col("balls").isNull())
+                .mapInArrow(find, "query_id long, vec_id long, score long"))
+
+    # Every block meets every shard: the stated queries against all vectors. Only numbers of shards and blocks are paired.
+    pairs = shards.select("width", "shard").join(blocks.select("width", "block"), "width")
+    first = pairs.groupBy("width", "block").agg(F.min_by("shard", F.xxhash64("shard", "block")).alias("shard"))
+    pilot = reliable_checkpoint(searched(first, blocks.withColumn("least", F.lit(None).cast("map<bigint,bigint>"))))
     enough = (pilot.groupBy("query_id").agg(F.count(F.lit(1)).alias("n"), F.min("score").alias("score")).where(F.col("n") == k)
-              .join(blocks.select("width", "block", F.explode("block_ids").alias("query_id")), "query_id")
+              .join(blocks.select("width", "block", F.explode("ids").alias("query_id")), "query_id")
               .groupBy("width", "block").agg(F.map_from_entries(F.collect_list(F.struct("query_id", "score"))).alias("least")))
-    rest = (shards.join(first, ["width", "shard"], "left_anti").join(numbers, "width").repartition("width", "shard", "block")
-            .join(blocks, ["width", "block"]).join(enough, ["width", "block"], "left").mapInArrow(find, schema))
+    rest = searched(pairs.join(first, ["width", "shard", "block"], "left_anti"), blocks.join(enough, ["width", "block"], "left"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return (pilot.unionByName(rest).withColumn("rank", rank).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

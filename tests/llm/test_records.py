@@ -55,6 +55,7 @@ def test_archives_round_trip(spark, scratch):
 
 def test_top_k_is_exact(spark, monkeypatch):
     monkeypatch.setattr(nearest, "SHARD", 200)
+    monkeypatch.setattr(nearest, "BLOCK", 6)
     rng = np.random.default_rng(4)
     vectors = [(i, v.tolist()) for i, v in enumerate(rng.normal(size=(900, 6)))]
     vectors += [(i, vectors[7][1]) for i in range(900, 960)] + [(2000, None), (2001, [1.0, None] * 3), (2002, [float("nan")] * 6), (2003, [1.0])]
