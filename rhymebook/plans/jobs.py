@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rhymebook.operators import checks, entries, homophones, landing, lateness, spellers, verse, views
+from rhymebook.operators import checks, entries, homophones, landing, lateness, matching, spellers, verse, views
 from rhymebook.plans import dataset, releases
 from rhymebook.plans.workspace import new_output_dir
 from rhymebook.sources import parse
@@ -238,6 +238,17 @@ def approx_homophone_counts(spark: SparkSession, root: str) -> DataFrame:
     return homophones.approx_homophone_counts(*_stored(spark, root))
 
 
+# --- other sources ------------------------------------------------------------------
+
+def match_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Match the stored small rhymes with the current ones of the landed lines."""
+    headword, small_rhyme = _stored(spark, root)
+    rhyme_lines, headword_lines = _landed(spark, root)
+    current = dataset.latest_per_id(dataset.loadable_small_rhymes(rhyme_lines))
+    entered = parse.parse_headword_lines(headword_lines).where("parse_error IS NULL AND small_rhyme_id IS NOT NULL")
+    return matching.match_sources(small_rhyme, headword, current, entered)
+
+
 # --- verse in the glosses -----------------------------------------------------------
 
 def rhyming_lines(spark: SparkSession, root: str) -> DataFrame:
