@@ -29,8 +29,7 @@ def parse_id(col: Column) -> Column:
     Surrounding spaces and one sign are accepted; '1.5', '1_0', 'x12' and
     full-width digits are not, nor values outside the 64-bit range.
     """
-    digits = F.regexp_extract(col, _INTEGER_TEXT, 1)
-    return F.when(digits != "", digits.try_cast("long"))
+    return F.regexp_extract(col, _INTEGER_TEXT, 1).try_cast("long")  # no match gives '', which is no number
 
 
 def empty_to_null(col: Column) -> Column:

@@ -2,8 +2,9 @@
 
 Landed files hold line rows (source_file, line_no, line, received_at). The
 file source takes new files oldest first by modification time, so landing
-processes must give each file its arrival time; ``maxFilesPerTrigger`` bounds
-the size of a micro-batch.
+processes must give each file its arrival time. A micro-batch takes files up to
+a number of bytes: every micro-batch has a fixed cost of some seconds, so many
+small files must not become many small micro-batches.
 
 Every sink is idempotent per micro-batch: batch ``n`` overwrites its own
 folder ``batch=n`` under each output, so a batch replayed after a crash
@@ -34,10 +35,16 @@ SMALL_RHYME_STREAM_COLUMNS = ["source_file", "line_no", *SMALL_RHYME_COLUMNS]
 HEADWORD_STREAM_COLUMNS = ["source_file", "line_no", "small_rhyme_id", "headword", "gloss"]
 
 
-def read_landed_lines(spark: SparkSession, path: str, max_files_per_trigger: int = 16) -> DataFrame:
-    """A stream of line rows from the Parquet files landing under ``path`` (globs allowed)."""
+def read_landed_lines(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+                      max_bytes_per_trigger: int = 256 * 1024 * 1024) -> DataFrame:
+    """A stream of line rows from the Parquet files landing under ``path`` (globs allowed).
+
+    A micro-batch takes ``max_files_per_trigger`` files if given, else files of ``max_bytes_per_trigger`` in all.
+    """
+    limit = (("maxBytesPerTrigger", max_bytes_per_trigger) if max_files_per_trigger is None
+             else ("maxFilesPerTrigger", max_files_per_trigger))
     return (spark.readStream.schema(LINES_SCHEMA)
-            .option("maxFilesPerTrigger", max_files_per_trigger)
+            .option(*limit)
             .option("maxFileAge", "36500d")  # late files are still new files
             .parquet(path))
 
@@ -56,8 +63,8 @@ def _finished_batches(spark: SparkSession, root: str) -> int:
     return next((int(n[6:]) + 1 for n in names if is_complete(spark, f"{root.rstrip('/')}/{n}")), 0)
 
 
-def _start(df: DataFrame, sink, checkpoint: str, available_now: bool, output_mode: str = "append") -> StreamingQuery:
-    writer = df.writeStream.foreachBatch(sink).outputMode(output_mode).option("checkpointLocation", checkpoint)
+def _start(df: DataFrame, sink, checkpoint: str, available_now: bool) -> StreamingQuery:
+    writer = df.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
@@ -202,24 +209,32 @@ _EVENT_HEADWORD_ID = "headword_id"
 
 
 def _validation_events(rhyme_lines: DataFrame, headword_lines: DataFrame) -> DataFrame:
-    """Per-line events: row-level findings, and each parsed id with the file it came from."""
-    rhymes = parse_small_rhyme_lines(rhyme_lines)
-    headwords = parse_headword_lines(headword_lines)
+    """Per-line events: row-level findings, and each parsed id with the file it came from.
+
+    All events of a line come from one pass over it.
+    """
+    def event(kind: str, rule, severity, small_rhyme_id):
+        return F.struct(F.lit(kind).alias("kind"), rule.cast("string").alias("rule"),
+                        severity.cast("string").alias("severity"), small_rhyme_id.cast("bigint").alias("small_rhyme_id"))
 
-    def findings(df: DataFrame) -> DataFrame:
-        return df.select(F.lit(_EVENT_FINDING).alias("kind"), "table_name", "source_file", "rule", "severity",
-                         F.lit(None).cast("bigint").alias("small_rhyme_id"))
+    def events(parsed: DataFrame, table_name: str, findings: list, id_kind: str) -> DataFrame:
+        none, own = F.lit(None), F.col("small_rhyme_id")
+        found = [F.when(f.isNotNull(), event(_EVENT_FINDING, f["rule"], f["severity"], none)) for f in findings]
+        ids = F.when(F.col("parse_error").isNull() & own.isNotNull(), event(id_kind, none, none, own))
+        return (parsed.select("source_file", F.explode(F.array(*found, ids)).alias("event"))
+                .where(F.col("event").isNotNull())
+                .select("event.kind", F.lit(table_name).alias("table_name"), "source_file", "event.rule",
+                        "event.severity", "event.small_rhyme_id"))
 
-    def ids(df: DataFrame, kind: str, table_name: str) -> DataFrame:
-        return (df.where(F.col("parse_error").isNull() & F.col("small_rhyme_id").isNotNull())
-                .select(F.lit(kind).alias("kind"), F.lit(table_name).alias("table_name"), "source_file",
-                        F.lit(None).cast("string").alias("rule"), F.lit(None).cast("string").alias("severity"),
-                        "small_rhyme_id"))
+    return events(parse_small_rhyme_lines(rhyme_lines), checks.SMALL_RHYMES,
+                  checks.small_rhyme_finding_columns(checks.ROW_RULES), _EVENT_RHYME_ID).unionByName(
+        events(parse_headword_lines(headword_lines), checks.HEADWORDS,
+               checks.headword_finding_columns(checks.ROW_RULES), _EVENT_HEADWORD_ID))
 
-    return (findings(checks.small_rhyme_row_findings(rhymes))
-            .unionByName(findings(checks.headword_row_findings(headwords)))
-            .unionByName(ids(rhymes, _EVENT_RHYME_ID, checks.SMALL_RHYMES))
-            .unionByName(ids(headwords, _EVENT_HEADWORD_ID, checks.HEADWORDS)))
+
+def _sum_events(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("kind", "table_name", "source_file", "rule", "severity", "small_rhyme_id").agg(
+        F.sum("n").alias("n"))
 
 
 def counts_from_state(state: DataFrame) -> DataFrame:
@@ -249,43 +264,34 @@ def validation_counts(rhyme_lines: DataFrame, headword_lines: DataFrame, output_
                       available_now: bool = True) -> StreamingQuery:
     """Keep running finding counts per (table_name, source_file, rule, severity).
 
-    A streaming aggregation keeps, per file, the row-level finding counts and
-    the number of lines carrying each id; its state is checkpointed. In update
-    mode each micro-batch writes the state rows it changed, tagged with the
-    batch id, to ``output_dir/batch=n``, together with the latest rows of the
-    earlier folders that it takes in (see :mod:`rhymebook.streaming.rollup`).
-    :func:`current_validation_counts` reads the few folders that hold all
-    others, takes the latest row per key and derives the cross-file rules
-    ('unique', 'reference') from it, whatever the arrival order of files.
+    Each micro-batch counts, per file, its own row-level findings and the lines
+    that carry each id, and writes these counts to ``output_dir/batch=n``,
+    added to those of the earlier folders that it takes in (see
+    :mod:`rhymebook.streaming.rollup`). Counts add up, so no micro-batch needs
+    the counts of all earlier ones.
+    :func:`current_validation_counts` adds up the few folders that hold all
+    others and derives the cross-file rules ('unique', 'reference') from the
+    sums, whatever the arrival order of files.
     """
     spark = rhyme_lines.sparkSession
-    events = _validation_events(rhyme_lines, headword_lines)
-    state = events.groupBy(*_STATE_KEY).agg(F.count(F.lit(1)).alias("n"))
+    events = _validation_events(rhyme_lines, headword_lines).withColumn("n", F.lit(1).cast("bigint"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        changes = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        earlier = rollup.taken_in(batch_id)
-        if earlier:
-            changes = _latest_state(changes.unionByName(read_batches(spark, output_dir, _STATE_SCHEMA, earlier)))
-        _write_batch(changes, output_dir, batch_id)
+        earlier = read_batches(spark, output_dir, _EVENT_COUNTS_SCHEMA, rollup.taken_in(batch_id))
+        _write_batch(_sum_events(batch.unionByName(earlier)), output_dir, batch_id)
         write_marker(spark, _batch_folder(output_dir, batch_id))
 
-    return _start(state, sink, checkpoint, available_now, output_mode="update")
-
-
-_STATE_KEY = ["kind", "table_name", "source_file", "rule", "severity", "small_rhyme_id"]
-_STATE_SCHEMA = ("kind string, table_name string, source_file string, rule string, severity string, "
-                 "small_rhyme_id bigint, n bigint, batch_id bigint")
+    return _start(events, sink, checkpoint, available_now)
 
 
-def _latest_state(changes: DataFrame) -> DataFrame:
-    return changes.groupBy(*_STATE_KEY).agg(F.max_by("n", "batch_id").alias("n"), F.max("batch_id").alias("batch_id"))
+_EVENT_COUNTS_SCHEMA = ("kind string, table_name string, source_file string, rule string, severity string, "
+                        "small_rhyme_id bigint, n bigint")
 
 
 def current_validation_counts(spark: SparkSession, output_dir: str) -> DataFrame:
     """Findings per (table_name, source_file, rule, severity) after the batches written so far."""
     newest = rollup.folders(_finished_batches(spark, output_dir))
-    return counts_from_state(_latest_state(read_batches(spark, output_dir, _STATE_SCHEMA, newest)))
+    return counts_from_state(_sum_events(read_batches(spark, output_dir, _EVENT_COUNTS_SCHEMA, newest)))
 
 
 VALIDATION_COUNTS_SCHEMA = "table_name string, source_file string, rule string, severity string, findings bigint"

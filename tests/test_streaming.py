@@ -143,3 +143,15 @@ def test_many_batches_find_earlier_ids_and_read_few_counts(spark, scratch):
     counts = ingest.current_validation_counts(spark, f"{out}/n")
     got = {r["source_file"]: r["findings"] for r in counts.where("rule = 'unique'").collect()}
     assert got == {"f0": 1, "f1": 2, "f2": 2, "f3": 2, "f4": 2, "f5": 1}
+
+
+def test_many_small_files_make_one_batch_of_counts(spark, scratch):
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    os.makedirs(landing)
+    land(lines_df(spark, {f"f{i:02d}": ["h", f"{i // 2},端,,一,,東,平,德紅"] for i in range(20)}), landing)
+    lines = ingest.read_landed_lines(spark, landing)
+    ingest.validation_counts(lines, ingest.read_landed_lines(spark, landing).where("false"), f"{out}/n",
+                             f"{out}/nc").awaitTermination()
+    assert os.listdir(f"{out}/n") == ["batch=000000000000"]
+    assert sorted((r["source_file"], r["rule"], r["findings"]) for r in ingest.current_validation_counts(
+        spark, f"{out}/n").collect()) == [(f"f{i:02d}", "unique", 1) for i in range(20)]
