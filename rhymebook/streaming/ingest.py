@@ -309,17 +309,16 @@ def orphan_alerts(headword_lines: DataFrame, small_rhyme_table_dir: str, alerts_
     cleared when its small rhyme arrives later (see :func:`open_orphan_alerts`).
     """
     spark = headword_lines.sparkSession
-    parsed = parse_headword_lines(headword_lines).where(
-        F.col("parse_error").isNull() & F.col("small_rhyme_id").isNotNull())
+    columns = ["source_file", "line_no", "small_rhyme_id", "headword", "received_at"]
+    parsed = parse_headword_lines(headword_lines).select(*columns)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            loaded = _loaded_among(batch.select("small_rhyme_id").distinct(), small_rhyme_table_dir,
+            entries = batch.where(F.col("small_rhyme_id").isNotNull())  # a line that cannot be parsed has no id
+            loaded = _loaded_among(entries.select("small_rhyme_id").distinct(), small_rhyme_table_dir,
                                    _finished_batches(spark, _ids_folder(small_rhyme_table_dir)))
-            alerts = batch.join(loaded, "small_rhyme_id", "left_anti").select(
-                "source_file", "line_no", "small_rhyme_id", "headword", "received_at")
-            _write_batch(alerts, alerts_dir, batch_id)
+            _write_batch(entries.join(loaded, "small_rhyme_id", "left_anti").select(*columns), alerts_dir, batch_id)
         finally:
             batch.unpersist()
 

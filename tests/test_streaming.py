@@ -155,3 +155,13 @@ def test_many_small_files_make_one_batch_of_counts(spark, scratch):
     assert os.listdir(f"{out}/n") == ["batch=000000000000"]
     assert sorted((r["source_file"], r["rule"], r["findings"]) for r in ingest.current_validation_counts(
         spark, f"{out}/n").collect()) == [(f"f{i:02d}", "unique", 1) for i in range(20)]
+
+
+def test_many_small_files_make_one_batch_of_alerts(spark, scratch):
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    os.makedirs(landing)
+    land(lines_df(spark, {f"h{i:02d}": ["h", f"{i},東,方", "x,東,方", "1,東"] for i in range(20)}), landing)
+    ingest.orphan_alerts(ingest.read_landed_lines(spark, landing), f"{out}/t", f"{out}/a", f"{out}/c").awaitTermination()
+    assert os.listdir(f"{out}/a") == ["batch=000000000000"]
+    alerts = ingest.open_orphan_alerts(spark, f"{out}/a", f"{out}/t")
+    assert sorted(r["small_rhyme_id"] for r in alerts.collect()) == list(range(20))
