@@ -75,11 +75,6 @@ def _error_rules(parsed: DataFrame, row_findings) -> DataFrame:
     return parsed.withColumn("errors", F.array_sort(F.array_distinct(F.transform(findings, lambda x: x["rule"]))))
 
 
-# The ids loaded so far, in blocks of neighbouring ids. A block holds at most 65,536 ids, however large the table is.
-_IDS_SCHEMA = "small_rhyme_id bigint, block bigint"
-_BLOCK = "shiftright(small_rhyme_id, 16) AS block"
-
-
 def _ids_folder(table_dir: str) -> str:
     return f"{table_dir.rstrip('/')}/ids"
 
@@ -87,20 +82,19 @@ def _ids_folder(table_dir: str) -> str:
 def _loaded_among(wanted: DataFrame, table_dir: str, batches: int) -> DataFrame:
     """Those of the ids in `wanted` that the first `batches` micro-batches have loaded.
 
-    Reads only the blocks that the ids lie in. Their numbers, at most one per line of the micro-batch, pass through the
-    driver to select the files.
+    The loaded ids are stored in order, so that only the files and row groups between the least and the greatest wanted
+    id are read.
     """
-    blocks = [r[0] for r in wanted.selectExpr(_BLOCK).distinct().collect()]
-    known = read_batches(wanted.sparkSession, _ids_folder(table_dir), _IDS_SCHEMA, rollup.folders(batches))
-    return known.where(F.col("block").isin(blocks)).select("small_rhyme_id").join(wanted, "small_rhyme_id", "left_semi")
+    least, greatest = wanted.agg(F.min("small_rhyme_id"), F.max("small_rhyme_id")).first()
+    known = read_batches(wanted.sparkSession, _ids_folder(table_dir), "small_rhyme_id bigint", rollup.folders(batches))
+    return known.where(F.col("small_rhyme_id").between(least, greatest)).join(wanted, "small_rhyme_id", "left_semi")
 
 
 def _write_ids(ids: DataFrame, table_dir: str, batch_id: int) -> None:
     """Write the ids that a micro-batch has loaded, with those of the folders that it takes in."""
     folder = _batch_folder(_ids_folder(table_dir), batch_id)
-    known = read_batches(ids.sparkSession, _ids_folder(table_dir), _IDS_SCHEMA, rollup.taken_in(batch_id))
-    (ids.selectExpr("small_rhyme_id", _BLOCK).unionByName(known).repartition("block")
-     .write.mode("overwrite").partitionBy("block").parquet(folder))
+    known = read_batches(ids.sparkSession, _ids_folder(table_dir), "small_rhyme_id bigint", rollup.taken_in(batch_id))
+    ids.unionByName(known).sort("small_rhyme_id").write.mode("overwrite").parquet(folder)
     write_marker(ids.sparkSession, folder)
 
 
@@ -129,7 +123,7 @@ def ingest_small_rhymes(lines: DataFrame, table_dir: str, quarantine_dir: str, c
     quarantined as ``duplicate``, invalid lines with their error rules. A line
     delivered twice in one batch counts once. A replayed batch looks only at
     the batches before it, never at its own unfinished output. The loaded ids
-    are also kept in blocks under ``table_dir/ids``, so that a micro-batch
+    are also kept in order under ``table_dir/ids``, so that a micro-batch
     looks up its ids without reading the table.
     """
     flagged = _error_rules(parse_small_rhyme_lines(lines), checks.small_rhyme_finding_columns(checks.ROW_RULES))

@@ -157,6 +157,18 @@ def test_many_small_files_make_one_batch_of_counts(spark, scratch):
         spark, f"{out}/n").collect()) == [(f"f{i:02d}", "unique", 1) for i in range(20)]
 
 
+def test_many_small_files_with_scattered_ids_make_one_batch_and_few_files(spark, scratch):
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    os.makedirs(landing)
+    land(lines_df(spark, {f"f{i:02d}": ["h", f"{i << 20},端,,一,,東,平,德紅"] for i in range(20)}), landing)
+    ingest.ingest_small_rhymes(ingest.read_landed_lines(spark, landing), f"{out}/t", f"{out}/q",
+                               f"{out}/c").awaitTermination()
+    assert ingest.read_batches(spark, f"{out}/t", "small_rhyme_id bigint").count() == 20
+    assert os.listdir(f"{out}/t/ids") == ["batch=000000000000"]
+    files = [n for _, _, names in os.walk(f"{out}/t/ids") for n in names if n.endswith(".parquet")]
+    assert len(files) <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_many_small_files_make_one_batch_of_alerts(spark, scratch):
     landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
     os.makedirs(landing)
