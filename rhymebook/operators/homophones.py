@@ -5,13 +5,12 @@ a small rhyme into all pairs of its characters:
 
 * components link each character to the smallest character of each of its
   small rhymes (a star per small rhyme) and run the iterative components job;
-* exact homophone counts give every character a dense id and every small
-  rhyme a set of fixed-size (32768-bit) bitmaps of its characters' ids; each
-  character ORs the bitmaps of its small rhymes and counts the bits. The work
-  is one bitmap per (character, small rhyme, id bucket), never one row per
-  pair of characters;
-* estimated homophone counts merge fixed-size cardinality sketches the same
-  way: one HyperLogLog sketch per small rhyme, merged per character.
+* exact homophone counts keep the characters met as bits of 64-bit words. Only
+  small rhymes of up to ``LARGE`` characters are expanded into pairs. Characters
+  that are in the same larger small rhymes meet the same characters there, so
+  these are gathered once for all of them;
+* estimated homophone counts merge fixed-size cardinality sketches:
+  one HyperLogLog sketch per small rhyme, merged per character.
 """
 
 from __future__ import annotations
@@ -28,6 +27,9 @@ from rhymebook.plans.workspace import reliable_checkpoint
 # 1.04 / sqrt(2**14) = 0.8%.
 SKETCH_LG_K = 14
 
+# The most characters of a small rhyme whose pairs are expanded.
+LARGE = 1024
+
 
 def _memberships(headword: DataFrame, small_rhyme: DataFrame) -> DataFrame:
     """Distinct (small_rhyme_id, headword) of 字頭全, non-empty headwords only."""
@@ -49,20 +51,44 @@ def homophone_components(headword: DataFrame, small_rhyme: DataFrame) -> DataFra
             .select(F.col("node").alias("headword"), "component", "component_size"))
 
 
-def homophone_pair_counts(headword: DataFrame, small_rhyme: DataFrame) -> DataFrame:
+def _as_bits(characters: DataFrame, key: str, char_id: str) -> DataFrame:
+    """The characters of each key as (key, word, bits): bit i of word w stands for character 64 * w + i."""
+    bit = F.expr(f"shiftleft(1L, cast({char_id} & 63 AS int))")
+    return characters.groupBy(key, F.shiftright(char_id, 6).alias("word")).agg(F.bit_or(bit).alias("bits"))
+
+
+def homophone_pair_counts(headword: DataFrame, small_rhyme: DataFrame, large: int = LARGE) -> DataFrame:
     """For each character, how many other characters share at least one reading with it.
 
-    Exact: the size of the union of the character sets of its small rhymes,
-    minus the character itself, from OR-ed bitmaps of dense character ids.
+    Exact: the characters met in small rhymes of more than ``large`` characters,
+    and those met only in others, minus the character itself.
     """
     members = _memberships(headword, small_rhyme)
-    ids = number_rows(members.select("headword").distinct(), ["headword"], "char_id")
-    keyed = members.join(ids, "headword")
-    bits = (keyed.groupBy("small_rhyme_id", F.bitmap_bucket_number("char_id").alias("bucket"))
-            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("char_id")).alias("bits")))
-    per_bucket = (keyed.select("headword", "small_rhyme_id").join(bits, "small_rhyme_id")
-                  .groupBy("headword", "bucket").agg(F.bitmap_count(F.bitmap_or_agg("bits")).alias("n")))
-    return per_bucket.groupBy("headword").agg((F.sum("n") - 1).alias("homophones"))
+    # Frequent characters get neighbouring numbers, so that they share words.
+    ids = number_rows(members.groupBy("headword").count(), [F.desc("count"), "headword"], "char_id").drop("count")
+    keyed = reliable_checkpoint(members.join(ids, "headword").select("small_rhyme_id", "char_id"))
+    large_ones = keyed.groupBy("small_rhyme_id").count().where(F.col("count") > large).select("small_rhyme_id")
+
+    in_large = keyed.join(large_ones, "small_rhyme_id", "left_semi")
+    placed = in_large.groupBy("char_id").agg(F.sort_array(F.collect_list("small_rhyme_id")).alias("places"))
+    groups = placed.groupBy("places").agg(F.min("char_id").alias("group"))
+    group_of = placed.join(groups, "places").select("char_id", "group")
+    met_by_group = (groups.select("group", F.explode("places").alias("small_rhyme_id"))
+                    .join(_as_bits(in_large, "small_rhyme_id", "char_id"), "small_rhyme_id")
+                    .groupBy("group", "word").agg(F.bit_or("bits").alias("met")))
+    met_in_large = group_of.join(met_by_group.groupBy("group").agg(F.sum(F.bit_count("met")).alias("n")), "group")
+
+    sets = (keyed.join(large_ones, "small_rhyme_id", "left_anti")
+            .groupBy("small_rhyme_id").agg(F.collect_list("char_id").alias("others")))
+    pairs = sets.select(F.explode("others").alias("char_id"), "others").select("char_id", F.explode("others").alias("other"))
+    only_in_others = F.col("bits").bitwiseAND(F.bitwise_not(F.coalesce("met", F.lit(0).cast("bigint"))))
+    met_elsewhere = (_as_bits(pairs, "char_id", "other").join(group_of, "char_id", "left")
+                     .join(met_by_group, ["group", "word"], "left")
+                     .select("char_id", F.bit_count(only_in_others).alias("n")))
+
+    counts = (met_in_large.select("char_id", "n").unionByName(met_elsewhere)
+              .groupBy("char_id").agg((F.sum("n") - 1).alias("homophones")))
+    return counts.join(ids, "char_id").select("headword", "homophones")
 
 
 HOMOPHONE_PAIR_COUNTS_SQL = """

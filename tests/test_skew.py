@@ -65,3 +65,24 @@ def test_hot_small_rhyme(spark, skewed):
             expected.setdefault(c, set()).update(chars)
     got = {r["headword"]: r["homophones"] for r in homophone_pair_counts(hw, sr).collect()}
     assert got == {c: len(s) - 1 for c, s in expected.items()}
+
+
+def test_homophones_over_several_large_small_rhymes(spark, skewed):
+    hw, sr, entries = _tables(spark)
+    got = [{r["headword"]: r["homophones"] for r in homophone_pair_counts(hw, sr, large).collect()}
+           for large in (0, 9, 1000)]  # all, some and none of the small rhymes are large
+    by_rhyme = {}
+    for _, sid, char, _ in entries:
+        if sid <= 300:
+            by_rhyme.setdefault(sid, set()).add(char)
+    expected = {c: len(set().union(*(s for s in by_rhyme.values() if c in s))) - 1 for c in set().union(*by_rhyme.values())}
+    assert got == [expected] * 3
+
+
+def test_memory_for_homophones_of_a_hot_small_rhyme(spark):
+    """Each of 3,000 characters meets all others; their pairs, or a bitmap for each, are never held."""
+    hw = spark.range(1, 3001).selectExpr("id AS headword_id", "1L AS small_rhyme_id", "concat('字', id) AS headword", "'' AS gloss")
+    counts = homophone_pair_counts(hw, spark.range(1, 2).selectExpr("id AS small_rhyme_id"))
+    assert [tuple(r) for r in counts.groupBy("homophones").count().collect()] == [(2999, 3000)]
+    plan = counts._jdf.queryExecution().optimizedPlan().toString()
+    assert "bitmap_or_agg" not in plan
