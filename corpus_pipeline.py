@@ -75,7 +75,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def encode_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Token ids of each document, with their number and digests."""
-    return pieces.encode(docs.select("doc_id", "text"), queries.tokenizer_model(), keep_text=False)
+    return pieces.encode(docs.select("doc_id", "text"), queries.tokenizer_model(), keep_text=False, forget=True)
 
 
 STAGES = [

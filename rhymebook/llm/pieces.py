@@ -184,6 +184,11 @@ class PieceCodec(dict):
             self[cut] = found
         return found
 
+    def forget(self) -> None:
+        """Free what is remembered of texts; the tokens stay."""
+        self.clear()
+        self.pairs.clear()
+
     def encode(self, text: str) -> tuple[int, str, str]:
         """The number of tokens of a text, their ids joined by commas, and the text decoded from them."""
         if not text:
@@ -205,11 +210,14 @@ def codec(model: bytes) -> PieceCodec:
     return _codecs[key]
 
 
-def encode(docs: DataFrame, model: bytes, ids: bool = True, keep_text: bool = True) -> DataFrame:
+def encode(docs: DataFrame, model: bytes, ids: bool = True, keep_text: bool = True, forget: bool = False) -> DataFrame:
     """Add the tokens of each whole text to documents with the column `text`; a null text has none.
 
     n_tokens; with ids=True also token_ids, an array; ids_sha256, of the decimal ids joined by commas; decoded_sha256,
     of the text decoded from the ids. Columns of these names in the input are replaced.
+
+    Workers remember encodings for later tasks. With `forget` each task frees them at its end: a little slower, but it
+    leaves more memory for other work of the session.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -220,5 +228,8 @@ def encode(docs: DataFrame, model: bytes, ids: bool = True, keep_text: bool = Tr
         lists = [pa.array([[int(i) for i in f[1].split(",") if i] for f in found], pa.list_(pa.int32()))] if ids else []
         return [pa.array([f[0] for f in found], pa.int64()), *lists, *digests]
 
+    def clear() -> None:
+        codec(shared.value).forget()
+
     added = "n_tokens long, " + "token_ids array<int>, " * ids + "ids_sha256 string, decoded_sha256 string"
-    return describe(docs, work, added, keep_text)
+    return describe(docs, work, added, keep_text, after=clear if forget else None)

@@ -20,7 +20,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rhymebook.llm.words import mapper, mix, split_words, sums, window_hashes
@@ -119,12 +119,16 @@ def _least_overlap(both: Column, percent: int) -> Column:
 
 
 def _members(sets: DataFrame, percent: int) -> DataFrame:
-    """A row for each set and each shingle under which it has to meet sets similar to it, with the shingle before."""
+    """A row for each set and each shingle under which it has to meet sets similar to it, with the shingle before.
+
+    Nearly all shingles belong to one set only, so what they cost is the shuffle that finds it out. A window counts them in
+    the one shuffle that also keeps their sets; a set has a shingle once, so no shingle has more rows than there are sets.
+    """
     needed = F.col("shingles") - F.ceil(F.col("shingles") * percent / 100) + 1
     about = sets.select("row", "set_id", "shingles", "bitmap", (F.size("rarest") - needed).alias("spare"))
     listed = sets.select("row", F.explode("rarest").alias("shingle"))
-    counts = listed.groupBy("shingle").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
-    shared = listed.join(counts, "shingle").groupBy("row").agg(F.array_sort(F.collect_list(F.struct("sets", "shingle"))).alias("all"))
+    counted = listed.withColumn("sets", F.count(F.lit(1)).over(Window.partitionBy("shingle"))).where("sets > 1")
+    shared = counted.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("sets", "shingle"))).alias("all"))
     # A shingle of one set only comes first in the order but finds no partner: it just uses up a place.
     places = F.greatest(F.size("all") - F.col("spare"), F.lit(0)).cast("int")
     return (shared.join(about, "row").withColumn("first", F.slice("all.shingle", F.lit(1), places))

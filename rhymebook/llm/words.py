@@ -6,6 +6,8 @@ hashed on the UTF-8 bytes of many texts at once, so no Python code runs per word
 
 from __future__ import annotations
 
+import ctypes
+import os
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -123,20 +125,34 @@ def slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Record
             at = end
 
 
-def mapper(work: Callable[[pa.RecordBatch], pa.RecordBatch], column: str = "text"):
-    """A function for mapInArrow that applies `work` to slices of bounded text size."""
+def give_back_memory() -> None:
+    """Return what is free to the system. A worker outlives its task, and the C library would keep it from all others."""
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None) if os.name == "posix" else None
+    if trim:
+        trim(0)
+
+
+def mapper(work: Callable[[pa.RecordBatch], pa.RecordBatch], column: str = "text", after: Callable[[], None] | None = None):
+    """A function for mapInArrow that applies `work` to slices of bounded text size, and calls `after` when a task ends."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, column):
-            yield work(part)
+        try:
+            for part in slices(batches, column):
+                yield work(part)
+        finally:
+            if after:
+                after()
+            give_back_memory()
 
     return run
 
 
-def describe(docs: DataFrame, work: Callable[[pa.RecordBatch], list], added: str, keep_text: bool = True) -> DataFrame:
+def describe(docs: DataFrame, work: Callable[[pa.RecordBatch], list], added: str, keep_text: bool = True,
+             after: Callable[[], None] | None = None) -> DataFrame:
     """Add columns that `work` finds for each slice of documents, as arrays in the order of the DDL schema `added`.
 
-    Columns of the same names in the input are replaced; `keep_text=False` leaves the texts out of the result.
+    Columns of the same names in the input are replaced; `keep_text=False` leaves the texts out of the result. `after` is
+    called when a task ends.
     """
     new = StructType.fromDDL(added)
     docs = docs.drop(*new.names)
@@ -147,7 +163,7 @@ def describe(docs: DataFrame, work: Callable[[pa.RecordBatch], list], added: str
         found = [x if isinstance(x, pa.Array) else pa.array(x, t) for x, t in zip(work(batch), types, strict=True)]
         return pa.RecordBatch.from_arrays([batch.column(c) for c in kept] + found, kept + new.names)
 
-    return docs.mapInArrow(mapper(whole), StructType([f for f in docs.schema if f.name in kept] + list(new)))
+    return docs.mapInArrow(mapper(whole, after=after), StructType([f for f in docs.schema if f.name in kept] + list(new)))
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, texts: int) -> DataFrame:

@@ -96,6 +96,14 @@ def test_similar_groups(spark, texts, words_each, percent):
     assert len(found) == len(texts)
 
 
+def test_shingles_are_shuffled_once(spark):
+    rows = [(i, i, 10, [10 * i, 10 * i + 1, 7], [0] * similar.BITMAP_LONGS) for i in range(1, 40)]
+    sets = spark.createDataFrame(rows, "row long, set_id long, shingles long, rarest array<long>, bitmap array<long>")
+    members = similar._members(sets, 80)
+    assert members._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(shingle") == 1
+    assert {(r["set_id"], r["shingle"]) for r in members.collect()} == {(i, 7) for i in range(1, 40)}
+
+
 def test_mix_is_near_its_targets(spark):
     rows = [(i, s, 1 + i % 50) for i, s in enumerate(["a"] * 3000 + ["b"] * 900 + ["c"] * 600 + [None] * 500)] + [(-1, "d", 0), (-2, "a", None)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, size long")
@@ -126,6 +134,13 @@ def test_pieces_match_the_library(spark, texts):
         assert found[doc_id]["decoded_sha256"] == hashlib.sha256(library.decode(ids).encode()).hexdigest()
 
 
+def test_pipeline_leaves_no_tokens_in_workers(spark, texts):
+    docs = frame(spark, texts).repartition(4)
+    corpus_pipeline.encode_texts(spark, docs, "").collect()
+    left = spark.sparkContext.parallelize(range(16), 16).map(lambda _: sum(len(c) + len(c.pairs) for c in pieces._codecs.values()))
+    assert left.sum() == 0
+
+
 def test_language(spark):
     rng = random.Random(5)
     sounds = {"aa": ["ba", "lo", "mi"], "bb": ["sch", "üng", "keit"], "cc": ["ción", "rr", "os"]}
