@@ -5,10 +5,12 @@ passage that repeats is a path of edges that come more than once. The graph is n
 ANCHOR words inside an edge, the one with the smallest hash is the edge's anchor, so equal edges have equal anchors, and
 neighbouring edges mostly share theirs. Edges in a row with one anchor are compacted into a stretch on the spot.
 
-Spark then gathers stretches by anchor. An anchor met once can't be in a repeated passage. Where all stretches of an
-anchor are equal, the path doesn't branch there: all but the first stretch repeat, whole. Where they differ, as at the
-ends of copied passages, the stretches are opened, by their coordinates in the source, into edges, which are compared one
-by one. Long copied passages so cost a few rows, whatever their number. Keys hold two independent 64-bit hashes.
+Passages that repeat inside one text are found right there. For the others Spark gathers stretches by anchor, in one shuffle.
+Of equal stretches all but the first repeat, whole. Different ones can still share edges, as at the ends of copied passages.
+An edge holds half of the words around its anchor, those before or those after it, so only stretches that have a half in
+common with another document are opened, by their coordinates in the source, into edges, which are compared one by one. Long
+copied passages so cost a few rows, whatever their number, and common phrases in different surroundings cost no edges. Keys
+hold two independent 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -16,16 +18,19 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rhymebook.llm.words import Words, describe, mapper, mix, split_words, sums, window_hashes
 from rhymebook.plans.workspace import reliable_checkpoint
 
 WINDOW, ANCHOR = 20, 6
+HALF = (WINDOW - ANCHOR) // 2
 
-STRETCH = "anchor long, path long, doc_id long, version int, start int, edges int, again boolean"
-EDGE = "anchor long, edge long, doc_id long, version int, start int, again boolean"
+#: `halves` holds a 32-bit hash of the HALF words before the anchor and one of those after it, 0 if no edge of the stretch
+#: has them. `place` is the first word of the stretch times WINDOW, plus its number of edges.
+STRETCH = "anchor long, path long, halves long, doc_id long, version int, place long"
+EDGE = "anchor long, edge long, doc_id long, version int, start int"
 
 
 class _Edges:
@@ -33,9 +38,9 @@ class _Edges:
 
     def __init__(self, texts: pa.Array):
         self.words = split_words(texts)
-        hashes, owner = self.words.hashes(), self.words.owner()
-        self.anchors = window_hashes(hashes, ANCHOR)
-        edges = window_hashes(hashes, WINDOW)
+        self.hashes, owner = self.words.hashes(), self.words.owner()
+        self.anchors = window_hashes(self.hashes, ANCHOR)
+        edges = window_hashes(self.hashes, WINDOW)
         least, place, size, whole = self.anchors, np.arange(len(self.anchors)), 1, WINDOW - ANCHOR + 1
         while size < whole and len(edges):  # the smallest of 1, 2, 4, ... neighbours; the first among equals
             step = min(size, whole - size)
@@ -47,6 +52,12 @@ class _Edges:
         self.edge, self.place, self.owner = edges[self.at], place[self.at], owner[self.at] if len(edges) else self.at
         self.start = self.at - self.words.starts[self.owner]
 
+    def heads(self) -> np.ndarray:
+        """Whether an edge is the first of a stretch."""
+        first = np.ones(len(self.at), bool)
+        first[1:] = (self.place[1:] != self.place[:-1]) | (self.at[1:] != self.at[:-1] + 1)
+        return first
+
 
 def _again(owner: np.ndarray, *keys: np.ndarray) -> np.ndarray:
     """Whether the keys came before in the same text."""
@@ -58,65 +69,88 @@ def _again(owner: np.ndarray, *keys: np.ndarray) -> np.ndarray:
     return later
 
 
+def _inside(found: _Edges) -> np.ndarray:
+    """Where edges start that came before in the same text. Their anchors did, too, so few edges must be compared."""
+    heads = found.heads()
+    _, number, count = np.unique(mix(found.owner[heads].astype(np.uint64)) ^ found.anchors[found.place[heads]], return_inverse=True, return_counts=True)
+    some = np.flatnonzero((count > 1)[number][np.cumsum(heads) - 1])
+    return found.at[some[_again(found.owner[some], found.edge[some], found.anchors[found.place[some]])]]
+
+
 def _stretches(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """The different stretches of each text."""
     found = _Edges(batch["text"])
-    first = np.ones(len(found.at), bool)
-    first[1:] = (found.place[1:] != found.place[:-1]) | (found.at[1:] != found.at[:-1] + 1)
-    heads = np.flatnonzero(first)
-    ends = np.append(heads[1:], len(first))
+    heads = np.flatnonzero(found.heads())
+    ends = np.append(heads[1:], len(found.at))
     # A stretch is shorter than an edge, so its first and last edge hold all of its words.
     path = mix(found.edge[heads] ^ mix(found.edge[ends - 1] + (ends - heads).astype(np.uint64))) if len(heads) else found.edge
-    anchor, owner = found.anchors[found.place[heads]], found.owner[heads]
-    rows = pa.array(owner)
+    new = ~_again(found.owner[heads], found.anchors[found.place[heads]], path)
+    heads, ends, path = heads[new], ends[new], path[new]
+    place, rows = found.place[heads], pa.array(found.owner[heads])
+    half, halves = window_hashes(found.hashes, HALF), np.zeros(len(heads), np.uint64)
+    for at, held, shift in ((place - HALF, place - HALF >= found.at[heads], 32),
+                            (place + ANCHOR, place + ANCHOR + HALF <= found.at[ends - 1] + WINDOW, 0)):
+        halves[held] |= (half[at[held]] >> np.uint64(32) | np.uint64(1)) << np.uint64(shift)
     return pa.RecordBatch.from_arrays(
-        [pa.array(anchor.view(np.int64)), pa.array(path.view(np.int64)), batch["doc_id"].take(rows), batch["version"].take(rows),
-         pa.array(found.start[heads].astype(np.int32)), pa.array((ends - heads).astype(np.int32)), pa.array(_again(owner, anchor, path))],
-        ["anchor", "path", "doc_id", "version", "start", "edges", "again"])
+        [pa.array(found.anchors[place].view(np.int64)), pa.array(path.view(np.int64)), pa.array(halves.view(np.int64)),
+         batch["doc_id"].take(rows), batch["version"].take(rows), pa.array(found.start[heads] * WINDOW + ends - heads, pa.int64())],
+        ["anchor", "path", "halves", "doc_id", "version", "place"])
+
+
+def _listed(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The number of its list for each value of all lists, and the values."""
+    return np.repeat(np.arange(len(lists)), pc.fill_null(pc.list_value_length(lists), 0)), lists.flatten().to_numpy(zero_copy_only=False)
 
 
 def _opened(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """The edges of the listed stretches of each text."""
-    batch = batch.filter(pc.greater(pc.list_value_length(batch["starts"]), 0))
+    """The different edges of each text in the stretches whose place counts no edges."""
+    owner, places = _listed(batch["places"])
+    opened = places % WINDOW == 0
+    texts, owner = np.unique(owner[opened], return_inverse=True)
+    batch = batch.take(pa.array(texts))
     found = _Edges(batch["text"])
-    starts = batch["starts"]
-    owner = np.repeat(np.arange(len(batch)), np.diff(np.asarray(starts.offsets)))
     wanted = np.zeros(len(found.words.begins) + 1, bool)
-    wanted[found.words.starts[owner] + starts.flatten().to_numpy(zero_copy_only=False)] = True
-    first = np.ones(len(found.at), bool)
-    first[1:] = (found.place[1:] != found.place[:-1]) | (found.at[1:] != found.at[:-1] + 1)
-    stretch = np.cumsum(first) - 1
-    kept = np.flatnonzero(wanted[found.at[np.flatnonzero(first)]][stretch]) if len(found.at) else stretch
-    anchor, edge, owner = found.anchors[found.place[kept]], found.edge[kept], found.owner[kept]
-    rows = pa.array(owner)
+    wanted[found.words.starts[owner] + places[opened] // WINDOW] = True
+    heads = found.heads()
+    kept = np.flatnonzero(wanted[found.at[heads]][np.cumsum(heads) - 1])
+    kept = kept[~_again(found.owner[kept], found.edge[kept], found.anchors[found.place[kept]])]
+    rows = pa.array(found.owner[kept])
     return pa.RecordBatch.from_arrays(
-        [pa.array(anchor.view(np.int64)), pa.array(edge.view(np.int64)), batch["doc_id"].take(rows), batch["version"].take(rows),
-         pa.array(found.start[kept].astype(np.int32)), pa.array(_again(owner, anchor, edge))],
-        ["anchor", "edge", "doc_id", "version", "start", "again"])
+        [pa.array(found.anchors[found.place[kept]].view(np.int64)), pa.array(found.edge[kept].view(np.int64)), batch["doc_id"].take(rows),
+         batch["version"].take(rows), pa.array(found.start[kept].astype(np.int32))],
+        ["anchor", "edge", "doc_id", "version", "start"])
+
+
+def _places(docs: DataFrame) -> DataFrame:
+    """The `places` of stretches of each text that a smaller doc_id has, too, or, without their edges, that may share some."""
+    stretches = (docs.select("doc_id", "version", "text").where(F.col("doc_id").isNotNull()).mapInArrow(mapper(_stretches), STRETCH)
+                 .repartition("anchor"))  # all windows below work on this one shuffle
+
+    def shared(*keys: Column) -> Column:
+        """Whether several documents have stretches with this anchor and these keys that don't repeat as a whole."""
+        same, new = Window.partitionBy("anchor", *keys), F.when(~F.col("whole"), F.col("doc_id"))
+        return F.min(new).over(same) < F.max(new).over(same)
+
+    before, after = F.shiftrightunsigned("halves", 32), F.col("halves").bitwiseAND(0xFFFFFFFF)
+    return (stretches.withColumn("whole", F.col("doc_id") > F.min("doc_id").over(Window.partitionBy("anchor", "path")))
+            .withColumn("met", shared()).where("whole OR met")  # most anchors end here
+            .withColumn("met", ((before != 0) & shared(before)) | ((after != 0) & shared(after))).where("whole OR met")
+            .withColumn("place", F.when(F.col("whole"), F.col("place")).otherwise(F.col("place") - F.col("place") % WINDOW))
+            .groupBy("doc_id", "version").agg(F.collect_list("place").alias("places")))
 
 
-def _with_spans(docs: DataFrame) -> DataFrame:
-    """Add `spans`, the repeated stretches as (start, edges), and `edges`, the starts of other repeated edges.
+def _with_repeats(docs: DataFrame) -> DataFrame:
+    """Add `places`, and `edges`, the starts of edges in opened stretches that a smaller doc_id has, too.
 
-    A run of `edges` edges from word `start` covers edges + WINDOW - 1 words. `docs` has doc_id, version (a hash of the
-    text) and text. An edge repeats if a smaller doc_id has it, or the same text has it further up.
+    `docs` has doc_id, version (a hash of the text) and text.
     """
-    stretches = docs.select("doc_id", "version", "text").where(F.col("doc_id").isNotNull()).mapInArrow(mapper(_stretches), STRETCH)
-    anchors = (stretches.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.min("path").alias("low"), F.max("path").alias("high"),
-                                               F.min("doc_id").alias("first"))
-               .where("n > 1").select("anchor", "first", (F.col("low") != F.col("high")).alias("branches")))
-    opened = F.col("branches") & ~F.col("again")
-    met = reliable_checkpoint(
-        stretches.drop("path").join(anchors, "anchor").where("again OR branches OR doc_id > first").groupBy("doc_id", "version")
-        .agg(F.collect_list(F.when(opened, F.col("start"))).alias("starts"),  # nulls are left out of lists
-             F.collect_list(F.when(~opened, F.struct("start", "edges"))).alias("spans")))
-    # All three uses of `marked` read one shuffle of the texts. Columns or rows must not be left out before mapInArrow, as
-    # Spark would then shuffle the texts anew for each use.
-    marked = docs.join(met, ["doc_id", "version"], "left")
-    edges = marked.mapInArrow(mapper(_opened), EDGE)
-    firsts = edges.groupBy("anchor", "edge").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("first")).where("n > 1").drop("n")
-    later = (edges.join(firsts, ["anchor", "edge"]).where("again OR doc_id > first")
+    # Both uses of `marked` read one shuffle of the texts. Columns or rows must not be left out before mapInArrow, as Spark
+    # would then shuffle the texts anew for each use.
+    marked = docs.join(reliable_checkpoint(_places(docs)), ["doc_id", "version"], "left")
+    later = (marked.mapInArrow(mapper(_opened), EDGE)
+             .withColumn("first", F.min("doc_id").over(Window.partitionBy("anchor", "edge"))).where("doc_id > first")
              .groupBy("doc_id", "version").agg(F.collect_list("start").alias("edges")))
-    return marked.drop("starts").join(later, ["doc_id", "version"], "left")
+    return marked.join(later, ["doc_id", "version"], "left")
 
 
 def _strings(data: np.ndarray, inside: np.ndarray, text_starts: np.ndarray) -> pa.Array:
@@ -159,20 +193,22 @@ def remove_repeats(docs: DataFrame, one_space: bool = False) -> DataFrame:
     A null text has no words. Rows with one doc_id are not compared with each other, nor are rows without doc_id with any
     others. Columns of these names in the input are replaced.
     """
-    docs = docs.drop("starts", "spans", "edges").withColumn("version", F.hash("text"))
+    docs = docs.drop("places", "edges").withColumn("version", F.hash("text"))
 
     def work(batch: pa.RecordBatch) -> list:
-        words = split_words(batch["text"])
+        found = _Edges(batch["text"])
+        words = found.words
+        again = _inside(found)
+        owner, places = _listed(batch["places"])
+        whole = places % WINDOW > 0
+        text, start = _listed(batch["edges"])
+        first = np.concatenate((again, words.starts[owner[whole]] + places[whole] // WINDOW, words.starts[text] + start))
+        edges = np.ones(len(first), np.int64)
+        edges[len(again) : len(again) + whole.sum()] = places[whole] % WINDOW
         change = np.zeros(len(words.begins) + 1, np.int64)
-        for column in ("spans", "edges"):
-            listed = batch[column]
-            first = words.starts[np.repeat(np.arange(len(batch)), pc.fill_null(pc.list_value_length(listed), 0))]
-            parts = listed.flatten()
-            start, edges = (parts, 1) if column == "edges" else (parts.field("start"), parts.field("edges").to_numpy(zero_copy_only=False))
-            first = first + start.to_numpy(zero_copy_only=False)
-            np.add.at(change, first, 1)
-            np.add.at(change, first + edges + WINDOW - 1, -1)
+        np.add.at(change, first, 1)
+        np.add.at(change, first + edges + WINDOW - 1, -1)
         kept = np.cumsum(change)[:-1] == 0
         return [pa.array(words.counts, pa.int64()), pa.array(sums(~kept, words.starts), pa.int64()), (_joined if one_space else _cut)(words, kept)]
 
-    return describe(_with_spans(docs), work, "n_words long, n_removed long, kept_text string").drop("version", "spans", "edges")
+    return describe(_with_repeats(docs), work, "n_words long, n_removed long, kept_text string").drop("version", "places", "edges")

@@ -53,6 +53,19 @@ def test_remove_repeats(spark, texts):
     assert [r["n_removed"] for r in passages.remove_repeats(frame(spark, [(None, "a " * 9)] * 2)).collect()] == [0, 0]
 
 
+def test_passages_are_shuffled_once(spark, texts):
+    docs = frame(spark, texts).withColumn("version", F.hash("text"))
+    for found in (passages.remove_repeats(docs), passages._places(docs)):
+        assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(anchor") == 1
+
+
+def test_common_phrases_open_no_stretches(spark):
+    rng = random.Random(9)
+    phrase, *others = (" ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(n)) for n in (12, *[40] * 60))
+    docs = frame(spark, [(i, f"{a} {phrase} {b}") for i, (a, b) in enumerate(zip(others[:30], others[30:]))]).withColumn("version", F.hash("text"))
+    assert passages._places(docs).count() == 0
+
+
 def test_cut_passages_leave_white_space(spark):
     passage = " ".join(f"w{i}" for i in range(25))
     rows = [(1, passage, 0), (2, f"def f():\n\treturn  1\n\n{passage}\n\n    last  line\n", 0), (3, "a\n b", 4)]
