@@ -129,8 +129,14 @@ def train(docs: DataFrame, labels: DataFrame, sample_texts: int = SAMPLE_TEXTS,
     """
     sample = labelled_sample(docs.select("doc_id", "text"), labels, sample_texts).select("text", F.col("label").cast("string"))
     found = sample.mapInArrow(mapper(_histograms), "label string, rows array<int>, counts array<int>").orderBy("label", "rows", "counts").toArrow()
-    texts = [(r, c / c.sum()) for r, c in zip(map(np.array, found["rows"].to_pylist()), map(np.array, found["counts"].to_pylist()), strict=True) if len(r)]
-    names = [x for x, r in zip(found["label"].to_pylist(), found["rows"].to_pylist(), strict=True) if r]
+    texts, names = [], []
+    for batch in found.to_batches():  # as numpy views of the batch: a Python number for each subword would take ten times the memory
+        lists = [(column.offsets.to_numpy(), column.values.to_numpy()) for column in (batch["rows"], batch["counts"])]
+        for i, name in enumerate(batch["label"].to_pylist()):
+            rows, counts = (values[starts[i] : starts[i + 1]] for starts, values in lists)
+            if len(rows):
+                texts.append((rows, counts))
+                names.append(name)
     languages = sorted(set(names))
     if not languages:
         return LanguageModel([], np.zeros((BUCKETS, 0)), np.zeros(0), 0.0)
@@ -143,7 +149,8 @@ def train(docs: DataFrame, labels: DataFrame, sample_texts: int = SAMPLE_TEXTS,
     for epoch in range(epochs):
         rate = 2.0 * (1 - epoch / epochs)
         for i in random.permutation(learned):
-            rows, share = texts[i]
+            rows, counts = texts[i]
+            share = counts / counts.sum()
             mean = share @ vectors[rows]
             error = softmax(mean @ weights + bias)
             error[truth[i]] -= 1
@@ -153,7 +160,7 @@ def train(docs: DataFrame, labels: DataFrame, sample_texts: int = SAMPLE_TEXTS,
             vectors[rows] -= rate * np.minimum(50 * share, 1)[:, None] * back
     table = vectors @ weights
     checked = checked if len(checked) else learned
-    raw = np.array([texts[i][1] @ table[texts[i][0]] for i in checked]).reshape(-1, len(languages)) + bias
+    raw = np.array([counts / counts.sum() @ table[rows] for rows, counts in map(texts.__getitem__, checked)]).reshape(-1, len(languages)) + bias
     loss = {t: -np.log(softmax(raw / t)[np.arange(len(raw)), truth[checked]] + 1e-12).mean() for t in np.geomspace(0.25, 8, 21)}
     heat = min(loss, key=loss.get)
     p = softmax(raw / heat)

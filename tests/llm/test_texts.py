@@ -186,6 +186,19 @@ def test_language_of_a_very_long_text_needs_little_memory():
     assert np.allclose(found[0], model.probabilities(pa.array([line * 100]))[0], atol=1e-3)
 
 
+def test_language_training_needs_little_memory(spark):
+    import tracemalloc
+
+    rng = random.Random(4)
+    rows = [(i, "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=20_000)), "aabb"[i % 4 :][:1]) for i in range(80)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, label string")
+    tracemalloc.start()
+    language.train(docs, docs.select("doc_id", "label"), epochs=1)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 25e6  # 80 texts with about 11,000 different subwords each
+
+
 def test_letters_of_all_scripts(spark):
     import unicodedata
 
