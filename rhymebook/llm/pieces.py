@@ -7,7 +7,8 @@ anew, tries shorter tokens if they don't fit, and steps back if none does. A bit
 the rest can't be encoded, so each is tried once and the time is in proportion to the text.
 
 No token holds a space but at its start, and characters outside the vocabulary become single bytes. Texts are cut there,
-and the encodings of short cuts are remembered.
+and the encodings of short cuts are remembered. Most cuts are single words: those not met before are merged many at a time,
+in numpy arrays with a row for each.
 """
 
 from __future__ import annotations
@@ -16,7 +17,9 @@ import hashlib
 import heapq
 import re
 import ahocorasick
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from rhymebook.llm.words import describe
@@ -24,14 +27,26 @@ from rhymebook.llm.words import describe
 SPACE = "▁"
 NORMAL, BYTE = 1, 6
 #: What a worker remembers at a time: cuts, of up to so many characters, and pairs of tokens. Together about 80 MB.
-CUTS, LONGEST_CUT, PAIRS = 200_000, 48, 200_000
+CUTS, LONGEST_CUT, PAIRS = 300_000, 48, 200_000
+#: Cuts of up to so many characters are merged together, so many at a time.
+WORD, WORDS = 16, 8192
 #: Texts of up to so many characters are merged without a heap.
 SHORT = 40
 NO_TOKEN = float("-inf")
+#: Tables of joins have a place for each of so many bits of a hash.
+JOIN_BITS = 18
+
+
+def _place(keys: np.ndarray, table: int) -> np.ndarray:
+    """The place of each key in one of the tables of joins."""
+    return ((keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15 + 0x632BE5AC * 2 * table)) >> np.uint64(64 - JOIN_BITS)).view(np.int64)
 
 
 class PieceCodec(dict):
-    """A model's tokens. As a dict: a cut of text -> (ids joined by commas, decoded text)."""
+    """A model's tokens. As a dict: a cut of text -> its ids joined by commas.
+
+    Nearly all cuts are decoded as they were. Others are not remembered; `changed` has what they become in the texts at hand.
+    """
 
     def __init__(self, model: bytes):
         from sentencepiece import sentencepiece_model_pb2
@@ -57,6 +72,31 @@ class PieceCodec(dict):
         for piece in sorted(self.scores, key=len):
             self.shorter[piece] = next((piece[:n] for n in range(len(piece) - 1, 0, -1) if piece[:n] in self.scores), "")
         self.pairs: dict[int, bool] = {}
+        self.changed: dict[str, str] = {}
+        self._prepare_words(len(spec.pieces))
+
+    def _prepare_words(self, tokens: int) -> None:
+        """Tables for merging words together. The number after the last token stands for no token."""
+        self.none, ids = tokens, self.ids
+        self.symbols = np.full(0x110000, self.none, np.int32)
+        for piece in self.scores:
+            if len(piece) == 1:
+                self.symbols[ord(piece)] = ids[piece]
+        self.symbols[ord(" ")] = self.symbols[ord(SPACE)]
+        joins = np.array([(ids[p[:i]] * (tokens + 1) + ids[p[i:]], ids[p]) for p in self.scores for i in range(1, len(p))
+                          if p[:i] in ids and p[i:] in ids], np.int64).reshape(-1, 2)
+        # Tables with a place for each hash: what finds its place taken in the first one goes on to the next.
+        self.joins = []
+        while len(joins):
+            keys, ids_at = np.full(1 << JOIN_BITS, -1), np.full(1 << JOIN_BITS, self.none, np.int32)
+            places = _place(joins[:, 0], len(self.joins))
+            keys[places], ids_at[places] = joins.T
+            self.joins.append((keys, ids_at))
+            joins = joins[keys[places] != joins[:, 0]]
+        ranks = np.full(tokens + 1, -1, np.int32)  # a better score has a higher rank, no join has -1
+        ranks[list(ids.values())] = np.unique([self.scores[p] for p in ids], return_inverse=True)[1]
+        self.ranks = ranks
+        self.decimals, self.shown_pieces = pa.array(map(str, range(tokens))), pa.array(self.shown, pa.string())
 
     def merge(self, text: str) -> list[str]:
         """Join neighbours, best score first and leftmost among equals, until no two form a token."""
@@ -102,6 +142,65 @@ class PieceCodec(dict):
             consider(left)
         return [p for p in parts if p]
 
+    def _joined(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The token that each two neighbours form, if any."""
+        keys = left.astype(np.int64) * (self.none + 1) + right
+        found = np.full(len(keys), self.none, np.int32)
+        for number, (taken, ids) in enumerate(self.joins):
+            places = _place(keys, number)
+            hits = np.flatnonzero(taken[places] == keys)
+            found[hits] = ids[places[hits]]
+        return found
+
+    def _merge_words(self, symbols: np.ndarray) -> np.ndarray:
+        """`merge` for a row of symbols for each word: each round makes the best join of every word that has one."""
+        words, width = symbols.shape[0], symbols.shape[1] + 2  # with an empty place at both ends
+        parts = np.full((words, width), self.none, np.int32)
+        parts[:, 1:-1] = symbols
+        joins = np.full((words, width), self.none, np.int32)
+        pairs = np.nonzero(parts[:, 1:] != self.none)
+        joins[pairs] = self._joined(parts[pairs], parts[:, 1:][pairs])
+        ranks = self.ranks[joins]
+        after = np.tile(np.arange(1, width + 1), (words, 1))
+        before = after - 2
+        flat_parts, flat_joins, flat_ranks, flat_after, flat_before = (x.reshape(-1) for x in (parts, joins, ranks, after, before))
+        rows = np.arange(words)
+        while len(rows):
+            best = ranks[rows].argmax(axis=1)  # the leftmost among equals
+            open_ = ranks[rows, best] >= 0
+            rows = rows[open_]
+            start = rows * width
+            left = start + best[open_]
+            right = start + flat_after[left]
+            following, previous = start + flat_after[right], start + flat_before[left]
+            flat_parts[left], flat_parts[right], flat_ranks[right] = flat_joins[left], self.none, -1
+            flat_after[left], flat_before[following] = following - start, left - start
+            for one, other in ((previous, left), (left, following)):
+                flat_joins[one] = self._joined(flat_parts[one], flat_parts[other])
+                flat_ranks[one] = self.ranks[flat_joins[one]]
+        return parts
+
+    def remember(self, cuts: set[str]) -> None:
+        """Encode the words among cuts that are new, all together. Others are left to be encoded one by one."""
+        new = cuts - self.keys()
+        if len(self) + len(new) > CUTS:
+            self.clear()
+            new = cuts
+        short = [c for c in new if len(c) <= WORD]
+        for at in range(0, len(short), WORDS):
+            words = short[at : at + WORDS]
+            symbols = self.symbols[np.array(words, f"U{WORD}").view(np.uint32).reshape(-1, WORD)]
+            known = (symbols != self.none).sum(axis=1) == np.fromiter(map(len, words), int, len(words))
+            known &= symbols[:, 1] != self.symbols[ord(SPACE)]  # several spaces
+            parts = self._merge_words(symbols[known])
+            found = parts != self.none
+            starts = pa.array(np.append(0, found.sum(axis=1).cumsum()), pa.int32())
+            ids, decoded = (pc.binary_join(pa.ListArray.from_arrays(starts, names.take(pa.array(parts[found]))), by)
+                            for names, by in ((self.decimals, ","), (self.shown_pieces, "")))
+            words = np.array(words, object)[known]
+            same = pc.equal(decoded, pa.array(words, pa.string())).to_numpy(zero_copy_only=False).astype(bool)
+            self.update(zip(words[same].tolist(), ids.to_numpy(zero_copy_only=False)[same].tolist(), strict=True))
+
     def fits(self, pair: int, left: str, right: str) -> bool:
         """Whether merging the joint text gives these two tokens; for an empty left, this one token."""
         if len(self.pairs) >= PAIRS:
@@ -174,13 +273,12 @@ class PieceCodec(dict):
                 parts.append(self.shown[i])
         return "".join(parts)
 
-    def __missing__(self, cut: str) -> tuple[str, str]:
+    def __missing__(self, cut: str) -> str:
         ids = self.encode_cut(cut.replace(" ", SPACE))
-        decoded = self.decode(ids)
-        found = ",".join(map(str, ids)), cut if decoded == cut else decoded  # one string in memory, not two
-        if len(cut) <= LONGEST_CUT:
-            if len(self) >= CUTS:
-                self.clear()
+        found, decoded = ",".join(map(str, ids)), self.decode(ids)
+        if decoded != cut:
+            self.changed[cut] = decoded
+        elif len(cut) <= LONGEST_CUT and len(self) < CUTS:
             self[cut] = found
         return found
 
@@ -189,13 +287,17 @@ class PieceCodec(dict):
         self.clear()
         self.pairs.clear()
 
-    def encode(self, text: str) -> tuple[int, str, str]:
-        """The number of tokens of a text, their ids joined by commas, and the text decoded from them."""
-        if not text:
-            return 0, "", ""
-        cuts = [self[c] for c in _CUT.findall(" " + text)]
-        ids = ",".join([c[0] for c in cuts])
-        return ids.count(",") + 1, ids, "".join([c[1] for c in cuts])[1:]
+    def encode(self, texts: list[str]) -> list[tuple[int, str, str]]:
+        """For each text the number of its tokens, their ids joined by commas, and the text decoded from them."""
+        cuts = [_CUT.findall(" " + t) if t else [] for t in texts]
+        self.remember(set().union(*cuts))
+        encoded = []
+        for each in cuts:
+            ids = ",".join(map(self.__getitem__, each))
+            decoded = "".join([self.changed.get(c, c) for c in each] if self.changed else each)
+            encoded.append((ids.count(",") + bool(ids), ids, decoded[1:]))
+        self.changed.clear()
+        return encoded
 
 
 _CUT = re.compile(f"[ {SPACE}]+[^ {SPACE}\n]*|\n+|[^ {SPACE}\n]+")
@@ -223,7 +325,7 @@ def encode(docs: DataFrame, model: bytes, ids: bool = True, keep_text: bool = Tr
 
     def work(batch: pa.RecordBatch) -> list:
         known = codec(shared.value)
-        found = [known.encode(t or "") for t in batch["text"].to_pylist()]
+        found = known.encode([t or "" for t in batch["text"].to_pylist()])
         digests = [pa.array([hashlib.sha256(f[k].encode()).hexdigest() for f in found]) for k in (1, 2)]
         lists = [pa.array([[int(i) for i in f[1].split(",") if i] for f in found], pa.list_(pa.int32()))] if ids else []
         return [pa.array([f[0] for f in found], pa.int64()), *lists, *digests]

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from rhymebook.llm import boilerplate, language, mixing, passages, pieces, quality, similar
+from rhymebook.llm import boilerplate, language, mixing, passages, pieces, quality, queries, similar
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -147,6 +147,21 @@ def test_pieces_match_the_library(spark, texts):
         assert found[doc_id]["decoded_sha256"] == hashlib.sha256(library.decode(ids).encode()).hexdigest()
 
 
+def test_new_words_are_merged_together(monkeypatch):
+    import sentencepiece
+
+    model, alone = queries.tokenizer_model(), []
+    one_by_one = pieces.PieceCodec.encode_cut
+    monkeypatch.setattr(pieces.PieceCodec, "encode_cut", lambda self, cut: alone.append(cut) or one_by_one(self, cut))
+    rng = random.Random(8)
+    words = ["".join(rng.choices("aaabeehinnorstt'É", k=rng.randint(1, 15))) for _ in range(5000)]
+    texts = [" ".join(words), "", "aaaaaaaaaaa  two \x00 \x00a a\x00\n▁b 中文 🙂 x▁▁y\n\n" + words[0], " ", "\x00", words[1] + "\x00"]
+    library = sentencepiece.SentencePieceProcessor(model_proto=model)
+    ids = [library.encode(t) for t in texts]
+    assert pieces.PieceCodec(model).encode(texts) == [(len(i), ",".join(map(str, i)), library.decode(i)) for i in ids]
+    assert len(alone) < 20
+
+
 def test_pipeline_leaves_no_tokens_in_workers(spark, texts):
     docs = frame(spark, texts).repartition(4)
     corpus_pipeline.encode_texts(spark, docs, "").collect()
